@@ -22,8 +22,7 @@ ISO_LAYOUT = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?
 DAY_FIRST_LAYOUT = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
+DIGIT_RUNS = r"(\d+)"
 
 
 def _int(s: Column) -> Column:
@@ -41,22 +40,25 @@ def _build(year, month, day, hour, minute, second) -> Column:
     return F.when(valid_clock, ts)
 
 
+def _digits(c: Column) -> Column:
+    """The digit runs of the text, in order (one regex pass)."""
+    return F.regexp_extract_all(c, F.lit(DIGIT_RUNS), 1)
+
+
 def parse_survey_date(c) -> Column:
-    """Text (already trimmed) to TIMESTAMP_NTZ, null when it does not parse."""
+    """Text (already trimmed) to TIMESTAMP_NTZ, null when it does not parse.
+
+    Two ``rlike`` checks pick the layout; one ``regexp_extract_all`` yields
+    the numbers, which ``try_make_timestamp_ntz`` validates as a calendar
+    time."""
     c = col_of(c)
-    iso = _build(
-        _part(c, ISO_LAYOUT, 1), _part(c, ISO_LAYOUT, 2), _part(c, ISO_LAYOUT, 3),
-        _part(c, ISO_LAYOUT, 4), _part(c, ISO_LAYOUT, 5), _part(c, ISO_LAYOUT, 6),
-    )
-    dmy = _build(
-        _part(c, DAY_FIRST_LAYOUT, 4), _part(c, DAY_FIRST_LAYOUT, 3), _part(c, DAY_FIRST_LAYOUT, 1),
-        _part(c, DAY_FIRST_LAYOUT, 5), _part(c, DAY_FIRST_LAYOUT, 6), _part(c, DAY_FIRST_LAYOUT, 7),
-    )
-    return (
-        F.when(c.rlike(ISO_LAYOUT), iso)
-        .when(c.rlike(DAY_FIRST_LAYOUT), dmy)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    n = _digits(c)
+    iso = c.rlike(ISO_LAYOUT)
+    dmy = c.rlike(DAY_FIRST_LAYOUT)
+    year = F.when(iso, F.get(n, 0)).otherwise(F.get(n, 2))
+    day = F.when(iso, F.get(n, 2)).otherwise(F.get(n, 0))
+    built = _build(year, F.get(n, 1), day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
+    return F.when(iso | dmy, built).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
 def month_start(ts) -> Column:
@@ -74,14 +76,11 @@ NOTE_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 def parse_note_date(c) -> Column:
     """Front-matter date text to TIMESTAMP_NTZ (UTC wall clock), or null."""
     c = col_of(c)
-    d = _build(_part(c, NOTE_DATE, 1), _part(c, NOTE_DATE, 2), _part(c, NOTE_DATE, 3),
-               F.lit(""), F.lit(""), F.lit(""))
-    dt = _build(*(_part(c, NOTE_DATETIME, i) for i in range(1, 7)))
-    us = _build(_part(c, NOTE_US_DATE, 3), _part(c, NOTE_US_DATE, 1), _part(c, NOTE_US_DATE, 2),
-                F.lit(""), F.lit(""), F.lit(""))
-    return (
-        F.when(c.rlike(NOTE_DATE), d)
-        .when(c.rlike(NOTE_DATETIME), dt)
-        .when(c.rlike(NOTE_US_DATE), us)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    n = _digits(c)
+    ymd = c.rlike(NOTE_DATE) | c.rlike(NOTE_DATETIME)
+    us = c.rlike(NOTE_US_DATE)
+    year = F.when(ymd, F.get(n, 0)).otherwise(F.get(n, 2))
+    month = F.when(ymd, F.get(n, 1)).otherwise(F.get(n, 0))
+    day = F.when(ymd, F.get(n, 2)).otherwise(F.get(n, 1))
+    built = _build(year, month, day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
+    return F.when(ymd | us, built).otherwise(F.lit(None).cast("timestamp_ntz"))
