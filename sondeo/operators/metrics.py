@@ -80,6 +80,19 @@ def kpi_summary_from_validated(v: DataFrame) -> DataFrame:
     )
 
 
+def kpi_from_layers(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The same scorecard from already written clean and quarantine layers:
+    one union and one aggregate, no join."""
+    rows = clean.select(
+        F.lit("").alias("_quarantine_reason"), F.col(spec.DATE).alias("_fecha_ts"), F.col(spec.SCORE).alias("satisfaccion_num")
+    ).unionByName(
+        quarantine.select(
+            "_quarantine_reason", F.lit(None).cast("timestamp_ntz").alias("_fecha_ts"), F.lit(None).cast("bigint").alias("satisfaccion_num")
+        )
+    )
+    return kpi_summary_from_validated(rows)
+
+
 def score_label(c: str = spec.SCORE) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(spec.NONRESPONSE_LABEL))
 
