@@ -16,6 +16,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sondeo.functions.dates import parse_note_date
 from sondeo.functions.slugs import last_segment, simple_slug, slugify_path, slugify_tag
@@ -28,10 +29,18 @@ FRONT_MATTER = r"(?s)^(---|\+\+\+)\n(.*?\n)?\1[ \t]*(?:\n|\z)"
 COMMENT_SPAN = r"(?s)%%.*?%%"
 NON_SPACE_RUN = "[^" + _regex_class(UNICODE_WHITESPACE)[1:-1] + "]+"
 
-FRONT_MATTER_SCHEMA = (
-    "title string, tags array<string>, aliases array<string>, draft boolean, publish boolean, "
-    "description string, created string, modified string, published string, permalink string"
-)
+FRONT_MATTER_SCHEMA = T.StructType([
+    T.StructField("title", T.StringType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("aliases", T.ArrayType(T.StringType())),
+    T.StructField("draft", T.BooleanType()),
+    T.StructField("publish", T.BooleanType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("created", T.StringType()),
+    T.StructField("modified", T.StringType()),
+    T.StructField("published", T.StringType()),
+    T.StructField("permalink", T.StringType()),
+])
 FRONT_MATTER_FIELDS = [
     "title", "tags", "aliases", "draft", "publish", "description", "created", "modified", "published", "permalink",
 ]

@@ -224,24 +224,24 @@ def build_site_index(spark: SparkSession, base: str) -> DataFrame:
     return site_index_rows(load_vault(spark, base))
 
 
-def _search_docs(v: Vault) -> DataFrame:
+def search_fields(v: Vault) -> DataFrame:
     return v.published.select("slug", F.col("fm.title").alias("title"), F.col("body").alias("content"), "all_tags")
 
 
 def build_search_index(spark: SparkSession, base: str) -> DataFrame:
-    return search.build_search_index(_search_docs(load_vault(spark, base)))
+    return search.build_search_index(search_fields(load_vault(spark, base)))
 
 
 def search_documents(spark: SparkSession, base: str) -> DataFrame:
     v = load_vault(spark, base)
-    docs = _search_docs(v)
+    docs = search_fields(v)
     parsed = search.parse_queries(read_table(spark, base, "search_queries"))
     return search.search(search.build_search_index(docs), parsed, docs.select("slug", "all_tags"))
 
 
 def search_snippets(spark: SparkSession, base: str) -> DataFrame:
     v = load_vault(spark, base)
-    docs = _search_docs(v)
+    docs = search_fields(v)
     parsed = search.parse_queries(read_table(spark, base, "search_queries"))
     hits = search.search(search.build_search_index(docs), parsed, docs.select("slug", "all_tags"))
     return search.snippets(hits, parsed, docs.select("slug", "content"))

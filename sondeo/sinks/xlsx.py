@@ -36,7 +36,7 @@ def _escape_text(s: str) -> str:
     def repl(m: re.Match) -> str:
         t = m.group(0)
         if t.startswith("_x"):
-            return "_x005F" + t[1:]
+            return "_x005F_" + t[1:]
         return f"_x{ord(t):04X}_"
 
     return escape(_ILLEGAL_XML.sub(repl, s))
