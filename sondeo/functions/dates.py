@@ -45,20 +45,32 @@ def _digits(c: Column) -> Column:
     return F.regexp_extract_all(c, F.lit(DIGIT_RUNS), 1)
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda-bound
+    variable), so an expensive expression used many times in ``body`` is
+    not recomputed per use."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse_survey_date(c) -> Column:
     """Text (already trimmed) to TIMESTAMP_NTZ, null when it does not parse.
 
-    Two ``rlike`` checks pick the layout; one ``regexp_extract_all`` yields
-    the numbers, which ``try_make_timestamp_ntz`` validates as a calendar
-    time."""
+    Two ``rlike`` checks pick the layout and one ``regexp_extract_all``
+    yields the numbers, each evaluated once per row; ``try_make_timestamp_ntz``
+    validates them as a calendar time."""
     c = col_of(c)
-    n = _digits(c)
-    iso = c.rlike(ISO_LAYOUT)
-    dmy = c.rlike(DAY_FIRST_LAYOUT)
-    year = F.when(iso, F.get(n, 0)).otherwise(F.get(n, 2))
-    day = F.when(iso, F.get(n, 2)).otherwise(F.get(n, 0))
-    built = _build(year, F.get(n, 1), day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
-    return F.when(iso | dmy, built).otherwise(F.lit(None).cast("timestamp_ntz"))
+    parts = F.struct(
+        c.rlike(ISO_LAYOUT).alias("iso"), c.rlike(DAY_FIRST_LAYOUT).alias("dmy"), _digits(c).alias("n")
+    )
+
+    def build(p: Column) -> Column:
+        n, iso = p["n"], p["iso"]
+        year = F.when(iso, F.get(n, 0)).otherwise(F.get(n, 2))
+        day = F.when(iso, F.get(n, 2)).otherwise(F.get(n, 0))
+        built = _build(year, F.get(n, 1), day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
+        return F.when(iso | p["dmy"], built)
+
+    return _let(parts, build).cast("timestamp_ntz")
 
 
 def month_start(ts) -> Column:
@@ -76,11 +88,16 @@ NOTE_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 def parse_note_date(c) -> Column:
     """Front-matter date text to TIMESTAMP_NTZ (UTC wall clock), or null."""
     c = col_of(c)
-    n = _digits(c)
-    ymd = c.rlike(NOTE_DATE) | c.rlike(NOTE_DATETIME)
-    us = c.rlike(NOTE_US_DATE)
-    year = F.when(ymd, F.get(n, 0)).otherwise(F.get(n, 2))
-    month = F.when(ymd, F.get(n, 1)).otherwise(F.get(n, 0))
-    day = F.when(ymd, F.get(n, 2)).otherwise(F.get(n, 1))
-    built = _build(year, month, day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
-    return F.when(ymd | us, built).otherwise(F.lit(None).cast("timestamp_ntz"))
+    parts = F.struct(
+        (c.rlike(NOTE_DATE) | c.rlike(NOTE_DATETIME)).alias("ymd"), c.rlike(NOTE_US_DATE).alias("us"), _digits(c).alias("n")
+    )
+
+    def build(p: Column) -> Column:
+        n, ymd = p["n"], p["ymd"]
+        year = F.when(ymd, F.get(n, 0)).otherwise(F.get(n, 2))
+        month = F.when(ymd, F.get(n, 1)).otherwise(F.get(n, 0))
+        day = F.when(ymd, F.get(n, 2)).otherwise(F.get(n, 1))
+        built = _build(year, month, day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
+        return F.when(ymd | p["us"], built)
+
+    return _let(parts, build).cast("timestamp_ntz")

@@ -41,21 +41,19 @@ def trim_unicode(c) -> Column:
 
 
 @functools.lru_cache(maxsize=1)
-def _accent_fold_tables() -> tuple[str, str, str]:
-    """(from, to, mark_class) built from the running Python's Unicode data.
-
-    ``from``/``to`` map every code point whose NFD form, without its
-    non-spacing marks (category Mn), is a single different character.
-    ``mark_class`` is a regex class of all Mn code points, used to drop
-    marks that arrive already decomposed.
-    """
+def _accent_fold_tables() -> tuple[str, str]:
+    """(from, to) for one ``translate`` built from the running Python's
+    Unicode data: every code point whose NFD form without its non-spacing
+    marks (category Mn) is one different character maps to it, and every
+    Mn code point is listed after the mapped ones with no counterpart, which
+    makes ``translate`` delete it (marks that arrive already decomposed)."""
     src, dst, marks = [], [], []
     for cp in range(0x110000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
         if unicodedata.category(ch) == "Mn":
-            marks.append(cp)
+            marks.append(ch)
             continue
         folded = "".join(
             c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn"
@@ -63,26 +61,16 @@ def _accent_fold_tables() -> tuple[str, str, str]:
         if folded != ch and len(folded) == 1:
             src.append(ch)
             dst.append(folded)
-    ranges = []
-    start = prev = marks[0]
-    for cp in marks[1:]:
-        if cp == prev + 1:
-            prev = cp
-            continue
-        ranges.append((start, prev))
-        start = prev = cp
-    ranges.append((start, prev))
-    mark_class = "[" + "".join(
-        f"\\x{{{a:x}}}" if a == b else f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in ranges
-    ) + "]"
-    return "".join(src), "".join(dst), mark_class
+    return "".join(src) + "".join(marks), "".join(dst)
 
 
 def strip_accents(c) -> Column:
-    """NFD, then drop non-spacing marks: 'ñ' -> 'n', 'É' -> 'E'; 'ß', 'ø' stay."""
-    src, dst, mark_class = _accent_fold_tables()
-    folded = F.translate(col_of(c), src, dst)
-    return F.regexp_replace(folded, mark_class, "")
+    """NFD, then drop non-spacing marks: 'ñ' -> 'n', 'É' -> 'E'; 'ß', 'ø' stay.
+
+    One ``translate`` with a literal table: a per-character map lookup in
+    generated code, no regular expression."""
+    src, dst = _accent_fold_tables()
+    return F.translate(col_of(c), src, dst)
 
 
 def normalize_text(c) -> Column:
