@@ -20,14 +20,13 @@ from pyspark.sql import types as T
 
 from sondeo.functions.dates import parse_note_date
 from sondeo.functions.slugs import last_segment, simple_slug, slugify_path, slugify_tag
-from sondeo.functions.text import UNICODE_WHITESPACE, _regex_class, col_of, trim_unicode
+from sondeo.functions.text import NON_SPACE_RUN, col_of, trim_unicode
 
 IGNORED_FOLDERS = ["private", "templates", ".obsidian"]
 
 # A leading '---' (YAML) or '+++' (TOML) block; group 2 is its content.
 FRONT_MATTER = r"(?s)^(---|\+\+\+)\n(.*?\n)?\1[ \t]*(?:\n|\z)"
 COMMENT_SPAN = r"(?s)%%.*?%%"
-NON_SPACE_RUN = "[^" + _regex_class(UNICODE_WHITESPACE)[1:-1] + "]+"
 
 FRONT_MATTER_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()),

@@ -13,13 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeo.corpus.documents import NON_SPACE_RUN
-from sondeo.functions.text import UNICODE_WHITESPACE, _regex_class, col_of, trim_unicode
+from sondeo.functions.dates import _let
+from sondeo.functions.text import NON_SPACE_RUN, WHITESPACE_RUN, col_of, trim_unicode
 
 FIELD_ORDER = {"title": 0, "content": 1, "tags": 2}
 HITS_PER_FIELD = 8
 PREFIX_KEY = 2
-WHITESPACE_RUN = _regex_class(UNICODE_WHITESPACE) + "+"
 
 
 def tokens(text) -> Column:
@@ -52,7 +51,7 @@ def parse_queries(queries: DataFrame) -> DataFrame:
     q = trim_unicode("query")
     hashed = q.startswith("#")
     rest = trim_unicode(F.substring(q, 2, 1_000_000))
-    has_space = rest.rlike(_regex_class(UNICODE_WHITESPACE))
+    has_space = rest.rlike(WHITESPACE_RUN)
     tag_part = F.regexp_extract(rest, r"^(\S+)", 1)
     words_part = F.regexp_replace(rest, r"^\S+\s+", "")
     tag_only = hashed & ~has_space
@@ -95,11 +94,12 @@ def search(index: DataFrame, parsed: DataFrame, doc_tags: DataFrame) -> DataFram
         F.count_distinct("term_idx").alias("_matched"),
         F.min(F.when(F.col("term_idx") == 0, F.col("first_pos"))).alias("_pos"),
     ).where(F.col("_matched") == F.col("_n_terms"))
-    tagged = doc_tags.select("slug", F.explode("all_tags").alias("_tag"))
-    filtered = per_doc.join(
-        tagged, (per_doc["slug"] == tagged["slug"]) & (per_doc["tag_filter"] == tagged["_tag"]), "left_semi"
-    )
-    per_doc = per_doc.where(F.col("tag_filter").isNull()).unionByName(filtered)
+    # '#tag words' queries keep documents carrying the tag: one left join
+    # (a null filter never matches and is kept as is).
+    tagged = doc_tags.select(F.col("slug").alias("_tslug"), F.explode("all_tags").alias("_tag"))
+    per_doc = per_doc.join(
+        tagged, (per_doc["slug"] == tagged["_tslug"]) & (per_doc["tag_filter"] == tagged["_tag"]), "left"
+    ).where(F.col("tag_filter").isNull() | F.col("_tag").isNotNull()).drop("_tslug", "_tag")
     w = Window.partitionBy("query_id", "field").orderBy("_pos", "slug")
     top = per_doc.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= HITS_PER_FIELD)
     order = F.create_map(*[x for k, v in FIELD_ORDER.items() for x in (F.lit(k), F.lit(v))])
@@ -117,22 +117,49 @@ SNIPPET_WORDS = 60
 HIGHLIGHT = '<span class="highlight">$1</span>'
 
 
+def _best_window_start(words: Column, terms: Column) -> Column:
+    """Start of the 30-word window with the most matching words, the last
+    one on ties. Only two kinds of start can be that window: a matching
+    word's position (the count drops right after it) and the last possible
+    start, so only those are scored, over the short list of match
+    positions."""
+    n = F.size(words)
+    last_start = F.greatest(n - SNIPPET_WINDOW, F.lit(0))
+    positions = F.filter(
+        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+        lambda i: (i < n) & F.exists(terms, lambda t: F.lower(F.element_at(words, i + 1)).startswith(t)),
+    )
+
+    def score(pos: Column) -> Column:
+        starts = F.concat(F.filter(pos, lambda p: p <= last_start), F.array(last_start))
+        best = F.aggregate(
+            starts,
+            F.struct(F.lit(-1).alias("c"), F.lit(0).alias("s")),
+            lambda acc, st: F.when(
+                F.size(F.filter(pos, lambda p: (p >= st) & (p < st + SNIPPET_WINDOW))) >= acc["c"],
+                F.struct(F.size(F.filter(pos, lambda p: (p >= st) & (p < st + SNIPPET_WINDOW))).alias("c"), st.alias("s")),
+            ).otherwise(acc),
+        )
+        return best["s"]
+
+    return _let(positions, score)
+
+
 def snippets(hits: DataFrame, parsed: DataFrame, content: DataFrame) -> DataFrame:
     """Excerpt around the densest 30-word run of term matches per hit of a
-    query that searches content. ``content``: (slug, content)."""
+    query that searches content. ``content``: (slug, content).
+
+    Each hit is one row carrying its document's words and its query's terms;
+    the excerpt is computed within that row with higher-order functions, so
+    there is no explode, window or shuffle beyond the two joins that bring
+    the words and terms to the hit."""
     content_queries = parsed.where(F.col("field") == "content").select("query_id", "terms")
     base = hits.select("query_id", "slug").join(content_queries, "query_id", "inner")
-    base = base.join(content.select("slug", F.split(trim_unicode("content"), WHITESPACE_RUN).alias("_w0")), "slug", "inner")
-    base = base.withColumn("words", F.filter("_w0", lambda w: w != "")).drop("_w0")
-    exploded = base.select("query_id", "slug", "terms", F.size("words").alias("_n"), F.posexplode("words").alias("_i", "_word"))
-    match = F.exists("terms", lambda t: F.lower(F.col("_word")).startswith(t)).cast("int")
-    w = Window.partitionBy("query_id", "slug").orderBy("_i").rowsBetween(0, SNIPPET_WINDOW - 1)
-    scored = exploded.withColumn("_cnt", F.sum(match).over(w))
-    scored = scored.where(F.col("_i") <= F.greatest(F.col("_n") - SNIPPET_WINDOW, F.lit(0)))
-    best = scored.groupBy("query_id", "slug").agg(F.max(F.struct("_cnt", "_i")).alias("_b"))
-    out = base.join(best, ["query_id", "slug"], "inner")
-    start = F.greatest(F.col("_b._i") - SNIPPET_WINDOW, F.lit(0))
-    out = out.withColumn("_start", start).withColumn("_n", F.size("words"))
+    words = F.filter(F.split(trim_unicode("content"), WHITESPACE_RUN), lambda w: w != "")
+    base = base.join(content.select("slug", words.alias("words")), "slug", "inner")
+    best = _best_window_start(F.col("words"), F.col("terms"))
+    start = F.greatest(best - SNIPPET_WINDOW, F.lit(0))
+    out = base.withColumn("_start", start).withColumn("_n", F.size("words"))
     excerpt = F.slice("words", F.col("_start") + 1, SNIPPET_WORDS)
 
     def highlight(word: Column) -> Column:

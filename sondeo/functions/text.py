@@ -24,11 +24,10 @@ UNICODE_WHITESPACE = (
 )
 
 
-def _regex_class(chars: str) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
-
-
-WHITESPACE_CLASS = _regex_class(UNICODE_WHITESPACE)
+# The same set as a fast regex class: Java's Unicode White_Space property
+# (\s under (?U)) plus the four separators \x1c-\x1f that Python adds.
+WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
+NON_SPACE_RUN = r"(?U)[^\s\x{1c}-\x{1f}]+"
 
 
 def col_of(c) -> Column:

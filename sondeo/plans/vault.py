@@ -7,7 +7,9 @@ Each job takes ``(spark, base)`` where ``base`` holds ``notes.parquet``
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,18 @@ GRAPH_DEPTH = 1
 
 @dataclass
 class Vault:
-    """The frames most vault jobs share, built lazily from one notes table."""
+    """The frames most vault jobs share, built lazily from one notes table.
+
+    Parsing (front matter, comments, code masking, tags) is the expensive
+    per-document step and most jobs use its result in several branches
+    (links, tags, titles, dates), so the parsed frame is persisted once per
+    vault: every branch of a plan then reads the same cached partitions,
+    which Spark recomputes from the notes table if an executor is lost.
+    """
 
     notes: DataFrame
     history: DataFrame
+    _parsed: DataFrame | None = field(default=None, repr=False)
 
     @property
     def docs(self) -> DataFrame:
@@ -35,7 +45,10 @@ class Vault:
     @property
     def parsed(self) -> DataFrame:
         """Documents with front matter, comment-free body, masked text and tags."""
-        return links.with_tags(links.parse_text(documents.with_front_matter(self.docs)))
+        if self._parsed is None:
+            parsed = links.with_tags(links.parse_text(documents.with_front_matter(self.docs)))
+            self._parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._parsed
 
     @property
     def published(self) -> DataFrame:

@@ -3,6 +3,7 @@ the collected inputs of the sf0.01 vault."""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict, deque
 
 import pytest
@@ -144,15 +145,35 @@ def test_index_positions(vault):
         assert toks.index(r.token) == r.first_pos and toks.count(r.token) == r.n
 
 
-def test_snippet_shape(spark, sf01, vault):
+def _brute_snippet(content: str, terms: list[str]) -> str:
+    words = content.split()
+    n = len(words)
+    hit = [1 if any(w.lower().startswith(t) for t in terms) else 0 for w in words]
+    best_start, best_count = 0, -1
+    for s in range(0, max(n - 30, 0) + 1):
+        c = sum(hit[s:s + 30])
+        if c >= best_count:
+            best_start, best_count = s, c
+    start = max(best_start - 30, 0)
+    out = []
+    for w in words[start:start + 60]:
+        found = [t for t in terms if t in w.lower()]
+        if found:
+            w = re.sub("(?i)(" + re.escape(found[0]) + ")", r'<span class="highlight">\1</span>', w)
+        out.append(w)
+    return ("..." if start > 0 else "") + " ".join(out) + ("..." if start + 60 < n else "")
+
+
+def test_snippets_match_brute_force(spark, sf01, vault):
     docs = search_fields(vault)
     queries = read_table(spark, sf01, "search_queries")
     parsed = search.parse_queries(queries)
     hits = search.search(search.build_search_index(docs), parsed, docs.select("slug", "all_tags"))
-    snips = search.snippets(hits, parsed, docs.select("slug", "content"))
-    rows = snips.collect()
-    assert rows
-    for r in rows:
-        words = r.snippet.removeprefix("...").removesuffix("...").split(" ")
-        assert len([w for w in words if w]) <= 60 + r.snippet.count("<span")
-    assert snips.select("query_id", "slug").distinct().count() == len(rows)
+    got = {(r.query_id, r.slug): r.snippet for r in search.snippets(hits, parsed, docs.select("slug", "content")).collect()}
+    content = {r.slug: r.content for r in docs.select("slug", "content").collect()}
+    terms = {r.query_id: r.terms for r in parsed.where("field = 'content'").collect()}
+    expected = {
+        (r.query_id, r.slug): _brute_snippet(content[r.slug], terms[r.query_id])
+        for r in hits.collect() if r.query_id in terms
+    }
+    assert got == expected
