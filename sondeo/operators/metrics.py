@@ -154,6 +154,29 @@ def channel_monthly_trend(clean: DataFrame) -> DataFrame:
     )
 
 
+def store_monthly_trend(clean: DataFrame) -> DataFrame:
+    """Monthly count and mean score per normalised store (null store is its
+    own group): the store view of the monthly trend."""
+    return (
+        clean.groupBy(month_start(spec.DATE).alias("mes"), "tienda")
+        .agg(F.count(F.lit(1)).alias("encuestas"), _rounded_mean().alias("media_satisf"))
+        .orderBy("mes", "tienda")
+    )
+
+
+def quarantine_reasons_by_batch(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per ingest batch and single reason code (a row with
+    two reasons counts under both), to find drops whose quality degrades."""
+    codes = F.explode(F.split(F.col("_quarantine_reason"), ";")).alias("causa")
+    return (
+        quarantine.select("_batch_id", "_ingest_ts", codes)
+        .groupBy("_batch_id", "causa")
+        .agg(F.max("_ingest_ts").alias("_ingest_ts"), F.count(F.lit(1)).alias("n"))
+        .select("_batch_id", "_ingest_ts", "causa", "n")
+        .orderBy("_batch_id", F.desc("n"), "causa")
+    )
+
+
 def store_scorecard(clean: DataFrame) -> DataFrame:
     agg = clean.groupBy("tienda").agg(
         F.count(F.lit(1)).alias("encuestas"),

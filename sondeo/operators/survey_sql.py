@@ -151,6 +151,17 @@ SELECT valor, count(*) AS n, count(DISTINCT _batch_id) AS n_lotes FROM v
 WHERE ({_parse_date('valor')}) IS NULL GROUP BY valor"""
 
 
+STORE_MONTHLY_TREND = f"""WITH {VALIDATED_CTE}
+SELECT CAST(date_trunc('month', fecha) AS DATE) AS mes, tienda, count(*) AS encuestas,
+       round_even(avg(satisfaccion) * 100, 0) / 100 AS media_satisf
+FROM clean GROUP BY 1, 2"""
+
+QUARANTINE_REASONS_BY_BATCH = f"""WITH {VALIDATED_CTE}
+SELECT _batch_id, max(_ingest_ts) AS _ingest_ts, causa, count(*) AS n
+FROM validated, unnest(string_split(reason, ';')) AS t(causa)
+WHERE reason <> '' GROUP BY _batch_id, causa"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "clean_responses": CLEAN_RESPONSES,
@@ -161,4 +172,6 @@ def reference_sql() -> dict[str, str]:
         "kpi_summary": KPI_SUMMARY,
         "exact_duplicate_rows": EXACT_DUPLICATE_ROWS,
         "unparseable_dates": UNPARSEABLE_DATES,
+        "store_monthly_trend": STORE_MONTHLY_TREND,
+        "quarantine_reasons_by_batch": QUARANTINE_REASONS_BY_BATCH,
     }

@@ -95,6 +95,14 @@ def store_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return metrics.store_scorecard(_clean(spark, base))
 
 
+def store_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.store_monthly_trend(_clean(spark, base))
+
+
+def quarantine_reasons_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.quarantine_reasons_by_batch(responses.quarantine_responses(_raw(spark, base)))
+
+
 def agent_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return metrics.agent_scorecard(_clean(spark, base))
 
