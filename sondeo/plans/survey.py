@@ -9,16 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sondeo import spec
 from sondeo.operators import audits, metrics, responses
 from sondeo.session import read_table
 
+# Columns every layer computation needs: the key and the version order.
+_BASE = [spec.KEY, *spec.VERSION_ORDER]
+# The date and score, which every KPI reads.
+_KPI = [spec.DATE, spec.SCORE, *_BASE]
 
-def _raw(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "survey_raw")
 
+def _raw(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The raw layer, pruned to ``columns`` when given. Last-write-wins keeps
+    whole rows in its aggregate, where Spark cannot prune unused columns, so
+    jobs that read a few columns select them before deduplication (the wide
+    free-text comment is then never read)."""
+    raw = read_table(spark, base, "survey_raw")
+    return raw.select(*columns) if columns else raw
 
-def _clean(spark: SparkSession, base: str) -> DataFrame:
-    return responses.clean_responses(_raw(spark, base))
+
+def _clean(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    return responses.clean_responses(_raw(spark, base, columns))
 
 
 def clean_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -52,63 +63,63 @@ def normalize_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_counts(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.record_counts_from_validated(responses.validated_responses(_raw(spark, base)))
+    return metrics.record_counts_from_validated(responses.validated_responses(_raw(spark, base, _KPI)))
 
 
 def period_covered(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.period_covered(_clean(spark, base))
+    return metrics.period_covered(_clean(spark, base, _KPI))
 
 
 def nonresponse_rate(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.nonresponse_rate(_clean(spark, base))
+    return metrics.nonresponse_rate(_clean(spark, base, _KPI))
 
 
 def mean_score(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.mean_score(_clean(spark, base))
+    return metrics.mean_score(_clean(spark, base, _KPI))
 
 
 def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.kpi_summary_from_validated(responses.validated_responses(_raw(spark, base)))
+    return metrics.kpi_summary_from_validated(responses.validated_responses(_raw(spark, base, _KPI)))
 
 
 def score_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.score_distribution(_clean(spark, base))
+    return metrics.score_distribution(_clean(spark, base, _KPI))
 
 
 def score_distribution_by_channel(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.score_distribution_by_channel(_clean(spark, base))
+    return metrics.score_distribution_by_channel(_clean(spark, base, [*_KPI, "canal"]))
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.monthly_trend(_clean(spark, base))
+    return metrics.monthly_trend(_clean(spark, base, _KPI))
 
 
 def monthly_trend_change(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.monthly_trend_change(_clean(spark, base))
+    return metrics.monthly_trend_change(_clean(spark, base, _KPI))
 
 
 def channel_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.channel_monthly_trend(_clean(spark, base))
+    return metrics.channel_monthly_trend(_clean(spark, base, [*_KPI, "canal"]))
 
 
 def store_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.store_scorecard(_clean(spark, base))
+    return metrics.store_scorecard(_clean(spark, base, [*_KPI, "tienda"]))
 
 
 def store_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.store_monthly_trend(_clean(spark, base))
+    return metrics.store_monthly_trend(_clean(spark, base, [*_KPI, "tienda"]))
 
 
 def quarantine_reasons_by_batch(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.quarantine_reasons_by_batch(responses.quarantine_responses(_raw(spark, base)))
+    return metrics.quarantine_reasons_by_batch(responses.quarantine_responses(_raw(spark, base, [*_KPI, "_batch_id"])))
 
 
 def agent_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.agent_scorecard(_clean(spark, base))
+    return metrics.agent_scorecard(_clean(spark, base, [*_KPI, "agente"]))
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.quarantine_summary(responses.quarantine_responses(_raw(spark, base)))
+    return metrics.quarantine_summary(responses.quarantine_responses(_raw(spark, base, _KPI)))
 
 
 def null_counts(spark: SparkSession, base: str) -> DataFrame:
