@@ -36,8 +36,10 @@ def with_response_key(raw: DataFrame) -> DataFrame:
 
 
 def _winner_struct(columns: list[str]) -> Column:
-    ordered = spec.VERSION_ORDER + [c for c in columns if c not in spec.VERSION_ORDER]
-    return F.struct(*[F.col(c) for c in ordered])
+    """Version order, then the fixed tie-break columns, then anything else."""
+    ties = [c for c in spec.TIE_BREAK if c in columns]
+    rest = [c for c in columns if c not in spec.VERSION_ORDER and c not in spec.TIE_BREAK]
+    return F.struct(*[F.col(c) for c in [*spec.VERSION_ORDER, *ties, *rest]])
 
 
 def latest_per_key(raw: DataFrame) -> DataFrame:

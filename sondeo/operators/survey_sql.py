@@ -57,7 +57,9 @@ _COLS = [
     "fecha", "id_respuesta", "canal", "producto", "satisfaccion", "comentario", "tienda", "agente", "edad", "ticket",
     "_source_file", "_ingest_ts", "_batch_id", "_row_no",
 ]
-_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in _COLS if c not in ("_ingest_ts", "_source_file", "_row_no"))
+_TIE_ORDER = ["fecha", "id_respuesta", "satisfaccion", "canal", "producto", "tienda", "agente",
+              "comentario", "edad", "ticket", "_batch_id"]
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_ORDER)
 
 VALIDATED_CTE = f"""
 keyed AS (

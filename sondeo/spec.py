@@ -18,6 +18,12 @@ RAW_COLUMNS = SURVEY_COLUMNS + LINEAGE
 CATEGORY_COLUMNS = ["canal", "producto", "tienda", "agente"]
 # Last write wins: the latest row of a key has the greatest value of these.
 VERSION_ORDER = ["_ingest_ts", "_source_file", "_row_no"]
+# Rows equal in VERSION_ORDER (two files with one name in one run) are
+# told apart by these columns, in this order, so every job picks the same
+# winner; jobs that read fewer columns read a prefix that covers the date,
+# key and score, which is all the KPIs depend on.
+TIE_BREAK = ["fecha", "id_respuesta", "satisfaccion", "canal", "producto", "tienda", "agente",
+             "comentario", "edad", "ticket", "_batch_id"]
 
 KEY = "id_respuesta"
 DATE = "fecha"
