@@ -149,10 +149,45 @@ def target_slug(target) -> Column:
     return slugify_path(t)
 
 
-def resolve_link_rows(links: DataFrame, known: DataFrame) -> DataFrame:
-    """Internal links and embeds with ``target_slug`` (shortest-name rule) and
-    ``existe``. Keeps the occurrence columns."""
+def normalize_segments(path) -> Column:
+    """Resolve '.', '..' and empty segments of a '/'-path ('..' at the top
+    stays at the top)."""
+    parts = F.split(col_of(path), "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda acc, seg: F.when(seg == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
+        .when((seg == ".") | (seg == ""), acc)
+        .otherwise(F.concat(acc, F.array(seg))),
+    )
+    return F.array_join(kept, "/")
+
+
+STRATEGIES = ("shortest", "absolute", "relative")
+
+
+def resolve_link_rows(links: DataFrame, known: DataFrame, strategy: str = "shortest") -> DataFrame:
+    """Internal links and embeds with ``target_slug`` and ``existe``; keeps the
+    occurrence columns.
+
+    ``shortest``: a target without '/' that is the last segment of exactly
+    one known slug resolves to that slug, anything else is read from the
+    vault root. ``absolute``: every target is read from the root.
+    ``relative``: targets are read from the linking document's folder, with
+    '.' and '..' resolved.
+    """
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}")
     internal = links.where(F.col("kind").isin("internal", "embed")).withColumn("_raw_slug", target_slug("target"))
+    if strategy != "shortest":
+        if strategy == "relative":
+            folder = F.regexp_extract(slugify_path("path"), r"^(.*)/[^/]*$", 1)
+            resolved = internal.withColumn("target_slug", normalize_segments(F.concat_ws("/", folder, slugify_path("target"))))
+        else:
+            resolved = internal.withColumn("target_slug", F.col("_raw_slug"))
+        flags = known.select(F.col("slug").alias("_known"), F.lit(True).alias("_exists"))
+        out = resolved.drop("_raw_slug").join(flags, F.col("target_slug") == flags["_known"], "left")
+        return out.withColumn("existe", F.coalesce("_exists", F.lit(False))).drop("_known", "_exists")
     unique_names = (
         known.groupBy(last_segment("slug").alias("_name"))
         .agg(F.count(F.lit(1)).alias("_holders"), F.min("slug").alias("_unique_slug"))

@@ -72,6 +72,21 @@ def run_survey_batch(files: DataFrame, ingest_ts, out_dir: str) -> dict[str, str
     return paths
 
 
+def convert_drops_to_workbooks(files: DataFrame, ingest_ts, out_dir: str) -> DataFrame:
+    """Every accepted CSV drop, typed for export and written as workbooks
+    (rows and column profile), in one job over all files; returns the
+    manifest."""
+    typed = responses.normalize_export(drops.ingest_drop_files(files, ingest_ts))
+    return workbooks.export_batch_workbooks(typed, out_dir)
+
+
+def convert_csv_drops(spark: SparkSession, base: str) -> DataFrame:
+    """The CSV files of the drop folder converted to workbooks in a fresh
+    folder under the checkpoint root; returns the manifest."""
+    files = _files(spark, base)
+    return convert_drops_to_workbooks(files, drops.run_clock(files), work_dir(spark, "converted"))
+
+
 def survey_batch_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole batch into a fresh folder under the checkpoint root and
     return the clean layer it wrote."""

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from sondeo.corpus import documents, graph, links, render, search, site
 from sondeo.functions.slugs import simple_slug
-from sondeo.session import read_table
+from sondeo.session import read_table, work_dir
+from sondeo.sinks.site import publish_site
 
 SITE_URL = "https://example.com"
+SITE_INDEX_SCHEMA = "slug string, file_path string, title string, links array<string>, tags array<string>, content string"
 GRAPH_SEED = "index"
 GRAPH_DEPTH = 1
 
@@ -233,8 +235,27 @@ def site_index_rows(v: Vault, parsed: DataFrame | None = None) -> DataFrame:
     )
 
 
+def build_site(v: Vault, out_dir: str, site_url: str = SITE_URL) -> dict[str, str]:
+    """Whole site build into ``out_dir``: content index, sitemap, feed, tag
+    and folder listings of the published documents."""
+    published = v.published
+    dated = v.dated(published)
+    tagged = dated.join(published.select("path", "all_tags"), "path", "inner")
+    return publish_site(
+        out_dir,
+        index=site_index_rows(v),
+        sitemap=site.sitemap_rows(dated, site_url),
+        feed=site.rss_feed(dated),
+        tags=site.tag_index(tagged),
+        folders=site.folder_tree(dated),
+    )
+
+
 def build_site_index(spark: SparkSession, base: str) -> DataFrame:
-    return site_index_rows(load_vault(spark, base))
+    """Build the site into a fresh folder under the checkpoint root and return
+    the content index it wrote."""
+    paths = build_site(load_vault(spark, base), work_dir(spark, "site"))
+    return spark.read.schema(SITE_INDEX_SCHEMA).json(paths["content_index"])
 
 
 def search_fields(v: Vault) -> DataFrame:

@@ -167,3 +167,17 @@ def test_site_views(vault):
     assert index["index"].tags == ["portada", "Calidad-de-datos", "tag/sub"]
     aliases = {(r.alias_slug, r.slug) for r in links.alias_redirects(published).collect()}
     assert aliases == {("home", "index"), ("old-home", "index")}
+
+
+def test_link_strategies(spark, vault):
+    known = links.known_slugs(vault.notes, vault.aliases())
+    rows = spark.createDataFrame(
+        [("b/c.md", 0, "wiki", "../a", None, None, "internal", None),
+         ("b/c.md", 1, "wiki", "Resumen", None, None, "internal", None),
+         ("b/c.md", 2, "wiki", "./d", None, None, "internal", None)],
+        "path string, pos int, syntax string, target string, anchor string, alias string, kind string, embed_type string",
+    )
+    rel = {r.pos: (r.target_slug, r.existe) for r in links.resolve_link_rows(rows, known, "relative").collect()}
+    assert rel == {0: ("a", True), 1: ("b/Resumen", True), 2: ("b/d", True)}
+    absolute = {r.pos: (r.target_slug, r.existe) for r in links.resolve_link_rows(rows, known, "absolute").collect()}
+    assert absolute[1] == ("Resumen", False) and absolute[2] == ("d", False)
