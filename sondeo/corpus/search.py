@@ -18,7 +18,7 @@ from sondeo.functions.text import NON_SPACE_RUN, WHITESPACE_RUN, col_of, trim_un
 
 FIELD_ORDER = {"title": 0, "content": 1, "tags": 2}
 HITS_PER_FIELD = 8
-PREFIX_KEY = 2
+PREFIX_KEY = 4
 
 
 def tokens(text) -> Column:
@@ -79,10 +79,12 @@ def search(index: DataFrame, parsed: DataFrame, doc_tags: DataFrame) -> DataFram
     terms = parsed.select("query_id", "field", "tag_filter", F.size("terms").alias("_n_terms"),
                           F.posexplode("terms").alias("term_idx", "term"))
     vocab = index.select("field", "token").distinct()
-    # Each token under its 1- and 2-character prefixes, so a term of any
-    # length finds its bucket by equality.
+    # Each token under its prefixes of 1..PREFIX_KEY characters, so a term
+    # of any length finds its bucket by equality, and a term of PREFIX_KEY or
+    # more characters only meets tokens that share that many characters.
     vocab_keys = vocab.select(
-        "field", "token", F.explode(F.array_distinct(F.array(F.substring("token", 1, 1), _key(F.col("token"))))).alias("_k")
+        "field", "token",
+        F.explode(F.array_distinct(F.array(*[F.substring("token", 1, i) for i in range(1, PREFIX_KEY + 1)]))).alias("_k"),
     )
     matched = terms.join(
         vocab_keys, (terms["field"] == vocab_keys["field"]) & (_key(terms["term"]) == vocab_keys["_k"]), "inner"
