@@ -13,6 +13,8 @@ keep their spelling) or TOML with ``tomllib``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +113,8 @@ def _as_text(v) -> str | None:
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
+    if isinstance(v, (dt.date, dt.time)):
+        return v.isoformat()
     if isinstance(v, (list, dict)):
         return None
     return str(v)
