@@ -91,6 +91,9 @@ def search(index: DataFrame, parsed: DataFrame, doc_tags: DataFrame) -> DataFram
     ).where(F.col("token").startswith(F.col("term"))).select(
         terms["query_id"], terms["field"], "tag_filter", "_n_terms", "term_idx", "token"
     )
+    # A few matched tokens fan out to many postings: spread them first so the
+    # fan-out runs in parallel even when AQE packs them into one partition.
+    matched = matched.repartition(matched.sparkSession.sparkContext.defaultParallelism)
     hits = matched.join(index.select("field", "token", "slug", "first_pos"), ["field", "token"], "inner")
     per_doc = hits.groupBy("query_id", "field", "slug", "tag_filter", "_n_terms").agg(
         F.count_distinct("term_idx").alias("_matched"),
@@ -159,6 +162,9 @@ def snippets(hits: DataFrame, parsed: DataFrame, content: DataFrame) -> DataFram
     base = hits.select("query_id", "slug").join(content_queries, "query_id", "inner")
     words = F.filter(F.split(trim_unicode("content"), WHITESPACE_RUN), lambda w: w != "")
     base = base.join(content.select("slug", words.alias("words")), "slug", "inner")
+    # Few rows, much CPU each: spread the hits over the cores before the
+    # per-row work, whatever size AQE would give the joined partitions.
+    base = base.repartition(base.sparkSession.sparkContext.defaultParallelism)
     best = _best_window_start(F.col("words"), F.col("terms"))
     start = F.greatest(best - SNIPPET_WINDOW, F.lit(0))
     out = base.withColumn("_start", start).withColumn("_n", F.size("words"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sondeo.corpus import documents, graph, links, render, search, site
 from sondeo.functions.slugs import simple_slug
-from sondeo.session import read_table, work_dir
+from sondeo.session import read_table, spread, work_dir
 from sondeo.sinks.site import publish_site
 
 SITE_URL = "https://example.com"
@@ -48,8 +48,13 @@ class Vault:
     def parsed(self) -> DataFrame:
         """Documents with front matter, comment-free body, masked text and tags."""
         if self._parsed is None:
-            parsed = links.with_tags(links.parse_text(documents.with_front_matter(self.docs)))
-            self._parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+            docs = documents.scan_corpus(spread(self.notes))
+            parsed = links.with_tags(links.parse_text(documents.with_front_matter(docs)))
+            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+            # Fill the cache once, before several query stages ask for it at
+            # the same time and each parse the vault on their own.
+            parsed.count()
+            self._parsed = parsed
         return self._parsed
 
     @property

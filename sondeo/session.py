@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Text jobs spend CPU per row, not per byte: let AQE keep small shuffle
+    # outputs in several partitions instead of merging them into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -29,6 +32,15 @@ def build_session(master: str | None = None, app_name: str = "sondeo", conf: dic
     return builder.getOrCreate()
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``partitions`` tasks (default: the
+    cluster's cores) when it arrives in fewer, so CPU-heavy per-row work
+    (parsing text, sniffing files) runs in parallel. Inputs that already have
+    that many partitions are returned as they are, without a shuffle."""
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A Parquet table ``<base>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeo import spec
+from sondeo.session import spread
 
 ROW_COLUMNS = spec.SURVEY_COLUMNS
 PARSED_SCHEMA = (
@@ -135,7 +136,7 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 def parse_drop_files(files: DataFrame) -> DataFrame:
     """Audit and data rows of every CSV file, tagged by ``_kind``."""
-    return csv_files(files).select("path", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return spread(csv_files(files).select("path", "content")).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def file_name(path) -> F.Column:
