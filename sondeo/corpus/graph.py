@@ -40,17 +40,19 @@ def neighbourhood(nodes: DataFrame, edges: DataFrame, seed: str, depth: int) ->
     adjacency = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()
-    visited = nodes.where(F.col("node") == seed).select("node", F.lit(0).alias("dist")).checkpoint()
-    frontier = visited
+    frontier = nodes.where(F.col("node") == seed).select("node", F.lit(0).alias("dist")).checkpoint()
+    # ``visited`` is a union of checkpointed hops, so its lineage stays short
+    # without checkpointing it again.
+    visited = frontier
     hop = 0
     while depth < 0 or hop < depth:
         step = frontier.join(adjacency, frontier["node"] == adjacency["src"], "inner").select(F.col("dst").alias("node"))
-        step = step.distinct().join(visited, "node", "left_anti")
+        step = step.distinct().join(visited.select("node"), "node", "left_anti")
         hop += 1
         step = step.select("node", F.lit(hop).alias("dist")).checkpoint()
         if step.isEmpty():
             break
-        visited = visited.unionByName(step).checkpoint()
+        visited = visited.unionByName(step)
         frontier = step
     return visited
 
