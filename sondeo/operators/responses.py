@@ -80,7 +80,11 @@ def version_history(raw: DataFrame) -> DataFrame:
         .select(F.col(KEY_COL).alias("_k"), "_n").alias("c")
     )
     multi = keyed.join(counts, F.col(f"r.{KEY_COL}").eqNullSafe(F.col("c._k")), "inner").select("r.*", "c._n")
-    numbered = number_rows(multi, [KEY_COL], spec.VERSION_ORDER, out_col="_version")
+    # Same order as last-write-wins (version order, then the tie-break
+    # columns), so the highest version is the kept row; only exact copies
+    # remain tied, and they may be numbered either way.
+    order = [*spec.VERSION_ORDER, *[c for c in spec.TIE_BREAK if c in multi.columns]]
+    numbered = number_rows(multi, [KEY_COL], order, out_col="_version")
     return numbered.select(
         KEY_COL,
         F.col("_version").cast("int").alias("version"),

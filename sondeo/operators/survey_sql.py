@@ -164,6 +164,64 @@ FROM validated, unnest(string_split(reason, ';')) AS t(causa)
 WHERE reason <> '' GROUP BY _batch_id, causa"""
 
 
+_RAW_COLS = ", ".join(_COLS)
+_KEYED_RANKED = f"""
+keyed AS (SELECT *, nullif({_trim('id_respuesta')}, '') AS clave FROM survey_raw),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY clave ORDER BY _ingest_ts DESC, _source_file DESC, _row_no DESC, {_TIE_BREAK}) AS rn,
+    count(*) OVER (PARTITION BY clave) AS n_versiones
+  FROM keyed
+)"""
+
+LATEST_RESPONSE_PER_KEY = f"""WITH {_KEYED_RANKED}
+SELECT {_RAW_COLS}, clave, n_versiones FROM ranked WHERE rn = 1"""
+
+EVICTED_RESPONSES = f"""WITH {_KEYED_RANKED},
+winners AS (SELECT clave, _batch_id AS lote_ganador FROM ranked WHERE rn = 1)
+SELECT {', '.join('r.' + c for c in _COLS)}, r.clave, w.lote_ganador
+FROM ranked r JOIN winners w ON r.clave IS NOT DISTINCT FROM w.clave WHERE r.rn > 1"""
+
+RESPONSE_VERSION_HISTORY = f"""WITH {_KEYED_RANKED}
+SELECT clave, CAST(n_versiones - rn + 1 AS INTEGER) AS version, _batch_id, _ingest_ts, _row_no, fecha, satisfaccion,
+       rn = 1 AS es_ultima
+FROM ranked WHERE n_versiones >= 2"""
+
+BATCH_QUALITY_SUMMARY = f"""WITH {VALIDATED_CTE},
+received AS (SELECT _batch_id, max(_ingest_ts) AS _ingest_ts, count(*) AS filas FROM survey_raw GROUP BY _batch_id),
+per_batch AS (SELECT _batch_id, count(*) AS ganadoras, count(*) FILTER (WHERE reason = '') AS limpias,
+                count(*) FILTER (WHERE reason <> '') AS cuarentena FROM validated GROUP BY _batch_id)
+SELECT r._batch_id, r._ingest_ts, r.filas, coalesce(k.ganadoras, 0) AS ganadoras, coalesce(k.limpias, 0) AS limpias,
+       coalesce(k.cuarentena, 0) AS cuarentena, r.filas - coalesce(k.ganadoras, 0) AS desplazadas
+FROM received r LEFT JOIN per_batch k USING (_batch_id)"""
+
+LATE_RESPONSES_BY_BATCH = f"""WITH p AS (
+  SELECT _batch_id, _ingest_ts, {_parse_date(_trim('fecha'))} AS d FROM survey_raw
+)
+SELECT _batch_id, max(_ingest_ts) AS _ingest_ts, count(*) AS filas, count(d) AS con_fecha,
+       count(*) FILTER (WHERE CAST(d AS DATE) < CAST(date_trunc('month', _ingest_ts) - INTERVAL 1 MONTH AS DATE)) AS tardias,
+       CAST(min(d) AS DATE) AS fecha_min
+FROM p GROUP BY _batch_id"""
+
+CATEGORY_NORMALIZATION_MAP = f"""WITH long AS (
+  SELECT 'canal' AS columna, canal AS valor FROM survey_raw UNION ALL
+  SELECT 'producto', producto FROM survey_raw UNION ALL
+  SELECT 'tienda', tienda FROM survey_raw UNION ALL
+  SELECT 'agente', agente FROM survey_raw
+),
+counts AS (SELECT columna, valor, count(*) AS n, lower(strip_accents({_trim('valor')})) AS normalizado
+           FROM long WHERE valor IS NOT NULL GROUP BY columna, valor)
+SELECT columna, valor, normalizado, n, count(*) OVER (PARTITION BY columna, normalizado) AS n_variantes FROM counts"""
+
+SCORE_PARSE_AUDIT = f"""WITH v AS (SELECT {_trim('satisfaccion')} AS valor, count(*) AS n FROM survey_raw GROUP BY 1),
+c AS (SELECT *, {_number('valor')} AS num, lower(strip_accents(valor)) AS norm FROM v)
+SELECT valor,
+  CASE WHEN valor IS NULL THEN 'nulo' WHEN norm IN {_TOKENS} THEN 'nsnc' WHEN num IS NULL THEN 'no_numerico'
+       WHEN num <> floor(num) THEN 'no_entera' WHEN num < 1 OR num > 10 THEN 'fuera_rango' ELSE 'valido' END AS resultado,
+  CASE WHEN norm IN {_TOKENS} THEN NULL ELSE num END AS valor_num, n
+FROM c"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "clean_responses": CLEAN_RESPONSES,
@@ -176,4 +234,11 @@ def reference_sql() -> dict[str, str]:
         "unparseable_dates": UNPARSEABLE_DATES,
         "store_monthly_trend": STORE_MONTHLY_TREND,
         "quarantine_reasons_by_batch": QUARANTINE_REASONS_BY_BATCH,
+        "latest_response_per_key": LATEST_RESPONSE_PER_KEY,
+        "evicted_responses": EVICTED_RESPONSES,
+        "response_version_history": RESPONSE_VERSION_HISTORY,
+        "batch_quality_summary": BATCH_QUALITY_SUMMARY,
+        "late_responses_by_batch": LATE_RESPONSES_BY_BATCH,
+        "category_normalization_map": CATEGORY_NORMALIZATION_MAP,
+        "score_parse_audit": SCORE_PARSE_AUDIT,
     }
