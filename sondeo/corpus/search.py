@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeo.functions.dates import _let
+from sondeo.functions.binding import let
 from sondeo.functions.text import NON_SPACE_RUN, WHITESPACE_RUN, col_of, trim_unicode
 
 FIELD_ORDER = {"title": 0, "content": 1, "tags": 2}
@@ -147,7 +147,7 @@ def _best_window_start(words: Column, terms: Column) -> Column:
         )
         return best["s"]
 
-    return _let(positions, score)
+    return let(positions, score)
 
 
 def snippets(hits: DataFrame, parsed: DataFrame, content: DataFrame) -> DataFrame:

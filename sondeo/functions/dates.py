@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sondeo.functions.binding import let
 from sondeo.functions.text import col_of
 
 # yyyy-M-d, optionally followed by ' ' or 'T' and H:mm or H:mm:ss.
@@ -45,13 +46,6 @@ def _digits(c: Column) -> Column:
     return F.regexp_extract_all(c, F.lit(DIGIT_RUNS), 1)
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda-bound
-    variable), so an expensive expression used many times in ``body`` is
-    not recomputed per use."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def parse_survey_date(c) -> Column:
     """Text (already trimmed) to TIMESTAMP_NTZ, null when it does not parse.
 
@@ -70,7 +64,7 @@ def parse_survey_date(c) -> Column:
         built = _build(year, F.get(n, 1), day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
         return F.when(iso | p["dmy"], built)
 
-    return _let(parts, build).cast("timestamp_ntz")
+    return let(parts, build).cast("timestamp_ntz")
 
 
 def month_start(ts) -> Column:
@@ -100,4 +94,4 @@ def parse_note_date(c) -> Column:
         built = _build(year, month, day, F.get(n, 3), F.get(n, 4), F.get(n, 5))
         return F.when(ymd | p["us"], built)
 
-    return _let(parts, build).cast("timestamp_ntz")
+    return let(parts, build).cast("timestamp_ntz")
