@@ -14,6 +14,7 @@ keep their spelling) or TOML with ``tomllib``.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -142,13 +143,48 @@ def _first(data: dict, *keys):
     return None
 
 
+def _unquote(v: str) -> str:
+    v = v.strip()
+    if len(v) >= 2 and v[0] == v[-1] and v[0] in "\"'":
+        return v[1:-1]
+    return v
+
+
+def _simple_yaml(block: str) -> dict:
+    """The plain forms of a YAML header, read line by line: ``key: value``,
+    inline ``[a, b]`` lists, ``- item`` block lists and quoted scalars, all
+    kept as text. Used when a strict YAML parser rejects a header that a
+    YAML 1.2 reader accepts (a '?' followed by a space inside a plain
+    scalar, for example)."""
+    data: dict = {}
+    key = None
+    for line in block.splitlines():
+        item = re.match(r"^\s+-\s*(.*)$", line)
+        if item and key is not None:
+            current = data.get(key)
+            data[key] = (current if isinstance(current, list) else []) + [_unquote(item.group(1))]
+            continue
+        pair = re.match(r"^([^\s:#][^:]*?)\s*:(?:\s+(.*))?$", line)
+        if not pair:
+            continue
+        key, value = pair.group(1), (pair.group(2) or "").strip()
+        if value.startswith("[") and value.endswith("]"):
+            data[key] = [_unquote(x) for x in re.findall(r'"[^"]*"|\'[^\']*\'|[^,]+', value[1:-1]) if x.strip()]
+        else:
+            data[key] = _unquote(value) if value else None
+    return data
+
+
 def _parse_header(kind: str, block: str) -> dict:
     data: dict = {}
     try:
         if kind == "---":
             import yaml
 
-            loaded = yaml.load(block or "", Loader=yaml.BaseLoader)
+            try:
+                loaded = yaml.load(block or "", Loader=yaml.BaseLoader)
+            except yaml.YAMLError:
+                loaded = _simple_yaml(block or "")
         elif kind == "+++":
             import tomllib
 

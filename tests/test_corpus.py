@@ -48,6 +48,7 @@ texto de a [[index]] #x/y
     "private/x.md": "privado [[a]]",
     "img.png": None,
     "docs/x.md": "---\ntitle: X\ndraft: \"true\"\n---\n## sec\ncontenido",
+    "e/Pregunta.md": "---\ntitle: ¿Por qué? 7\naliases: [¿por qué? 7, otra]\ntags: a, b\n---\ntexto",
 }
 
 
@@ -93,7 +94,7 @@ def test_slug_vectors(spark):
 
 def test_scan_and_front_matter(vault):
     docs = {r.path: r for r in vault.docs.collect()}
-    assert set(docs) == {"index.md", "a.md", "b/c.md", "b/d.md", "b/Resumen.md", "e/Resumen.md", "docs/x.md"}
+    assert set(docs) == {"index.md", "a.md", "b/c.md", "b/d.md", "b/Resumen.md", "e/Resumen.md", "docs/x.md", "e/Pregunta.md"}
     fm = {r.path: r for r in documents.extract_frontmatter(vault.docs).collect()}
     assert fm["index.md"].title == "Inicio"
     assert fm["index.md"].tags == ["portada", "Calidad-de-datos"]
@@ -103,6 +104,9 @@ def test_scan_and_front_matter(vault):
     assert fm["b/c.md"].draft is False
     assert fm["b/d.md"].draft is True and fm["docs/x.md"].draft is True
     assert fm["b/Resumen.md"].title == "Resumen" and fm["b/Resumen.md"].tags == []
+    # A plain scalar with '? ' inside a flow list is valid YAML 1.2.
+    assert fm["e/Pregunta.md"].title == "¿Por qué? 7" and fm["e/Pregunta.md"].aliases == ["¿por qué? 7", "otra"]
+    assert fm["e/Pregunta.md"].tags == ["a", "b"]
 
 
 def test_comments_tags_and_words(vault):
@@ -158,6 +162,7 @@ def test_site_views(vault):
     dated = site.dated_titles(published, vault.dates(now=NOW))
     tree = {r.folder: r for r in site.folder_tree(dated).collect()}
     assert set(tree) == {"", "b", "e"}
+    assert tree["e"].n_hijos == 2
     assert tree[""].n_hijos == 3 and tree[""].has_index is True and tree[""].parent is None
     assert tree["b"].depth == 1 and tree["b"].n_hijos == 2 and tree["b"].has_index is False
     crumbs = site.breadcrumbs(published).where(F.col("path") == "b/c.md").orderBy("pos").collect()
@@ -166,7 +171,7 @@ def test_site_views(vault):
     assert index["index"].links == ["a", "b/c", "missing", "Resumen", "docs/x", "img.png"]
     assert index["index"].tags == ["portada", "Calidad-de-datos", "tag/sub"]
     aliases = {(r.alias_slug, r.slug) for r in links.alias_redirects(published).collect()}
-    assert aliases == {("home", "index"), ("old-home", "index")}
+    assert aliases == {("home", "index"), ("old-home", "index"), ("¿por-qué-7", "e/Pregunta"), ("otra", "e/Pregunta")}
 
 
 def test_link_strategies(spark, vault):
