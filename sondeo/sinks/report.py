@@ -96,6 +96,11 @@ def summary_report_lines(kpi: DataFrame, distribution: DataFrame, trend: DataFra
         _table(6, ["causa", "n"], reasons, [F.col("causa"), F.col("n").cast("string")],
                [F.desc("n"), F.col("causa")], NO_QUARANTINE),
     ]
+    # A blank line closes every section, so headings, lists and tables stay
+    # separate blocks for Markdown renderers.
+    parts.append(_lines(0, kpi, [""]).select(
+        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("section"), F.lit(10_000).alias("line_no"), "line"
+    ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
