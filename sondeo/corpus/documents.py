@@ -243,9 +243,11 @@ def extract_frontmatter(docs: DataFrame) -> DataFrame:
     return f.select("path", *[F.col(f"fm.{c}").alias(c) for c in FRONT_MATTER_FIELDS if c != "permalink"])
 
 
-def published_documents(docs_fm: DataFrame) -> DataFrame:
-    """Documents whose front matter does not mark them as drafts."""
-    return docs_fm.where(~F.col("fm.draft"))
+def published_documents(docs_fm: DataFrame, explicit: bool = False) -> DataFrame:
+    """Documents to publish: by default every document whose front matter
+    does not mark it as a draft; with ``explicit``, only documents whose
+    front matter sets ``publish`` (``true`` or ``"true"``)."""
+    return docs_fm.where(F.col("fm.publish") if explicit else ~F.col("fm.draft"))
 
 
 def latest_commits(history: DataFrame) -> DataFrame:

@@ -209,3 +209,10 @@ def test_normalize_markup(spark):
         "$$a=b$$",
     ]
     assert df.select(documents.normalize_markup("t", hugo=False)).first()[0] == text.replace("%%oculto%%", "")
+
+
+def test_publish_modes(vault):
+    drafts_dropped = {r.path for r in documents.published_documents(vault.parsed).collect()}
+    assert "b/d.md" not in drafts_dropped and "a.md" in drafts_dropped
+    explicit = {r.path for r in documents.published_documents(vault.parsed, explicit=True).collect()}
+    assert explicit == set()
