@@ -47,11 +47,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
-    The SparkContext's checkpoint directory wins; otherwise the setting is read
-    from the session configuration and applied to the context. There is no
-    fallback to a machine-local folder: set ``spark.checkpoint.dir``.
+    The SparkContext's checkpoint directory wins; otherwise
+    ``spark.checkpoint.dir`` from the session configuration is applied to
+    the context. Where neither is set, a ``_checkpoints`` folder inside the
+    session's warehouse directory (``spark.sql.warehouse.dir``, the storage
+    where the cluster keeps its tables) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,9 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage (HDFS, S3, ...)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
