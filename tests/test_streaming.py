@@ -96,3 +96,62 @@ def test_note_stream_equals_hand_application(spark, sf001, scratch):
     store = run_note_stream(spark, notes, landing, state)
     got = {r.path: (r.text, r.modified_ts) for r in store.read("vault").collect()}
     assert got == _apply_events_by_hand(notes.collect(), events.collect())
+
+
+def test_incremental_site_rebuild_equals_full_build(spark, sf001, scratch):
+    from sondeo.plans.streams import site_hook
+    from sondeo.plans.vault import Vault, site_index_rows
+
+    notes = read_table(spark, sf001, "notes")
+    history = read_table(spark, sf001, "note_history")
+    events = read_table(spark, sf001, "note_events")
+    landing = os.path.join(scratch, "events")
+    os.makedirs(landing)
+    ids = sorted(r[0] for r in events.select("event_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    _stage(events.where(F.col("event_id") < cut), landing, "slice_0")
+    _stage(events.where(F.col("event_id") >= cut), landing, "slice_1")
+    store = run_note_stream(
+        spark, notes, landing, os.path.join(scratch, "state"), max_files_per_trigger=1,
+        on_vault=site_hook(history, "https://example.com"),
+    )
+    incremental = store.read("index")
+    full = site_index_rows(Vault(store.read("vault"), history))
+
+    def bag(df):
+        return Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
+
+    assert bag(incremental) == bag(full)
+    assert store.published() == 1
+
+
+def test_affected_tags_and_folders_by_hand(spark, sf001):
+    import re
+
+    from sondeo.streaming.vault import affected_tags_and_folders
+    from sondeo.plans.vault import Vault
+
+    notes = read_table(spark, sf001, "notes")
+    events = read_table(spark, sf001, "note_events")
+    got = {(r.kind, r.name) for r in affected_tags_and_folders(notes, events).collect()}
+    best = {}
+    for e in events.collect():
+        if e.path not in best or (e.event_ts, e.event_id) > (best[e.path].event_ts, best[e.path].event_id):
+            best[e.path] = e
+    changed = set(best)
+    old = Vault(notes.where(F.col("path").isin(list(changed))), notes.limit(0)).parsed
+    new_rows = [(p, e.text, e.event_ts) for p, e in best.items() if e.kind != "delete"]
+    new_notes = spark.createDataFrame(new_rows, "path string, text string, modified_ts timestamp_ntz")
+    new = Vault(new_notes, notes.limit(0)).parsed
+    expected = set()
+    for r in old.select("all_tags").collect() + new.select("all_tags").collect():
+        for t in r.all_tags:
+            parts = t.split("/")
+            expected |= {("tag", "/".join(parts[:i])) for i in range(1, len(parts) + 1)}
+    for p in changed:
+        slug = re.sub(r"\.md$", "", p)
+        slug = re.sub(r"[\t\n\x0b\f\r \xa0]", "-", slug).replace("&", "-and-").replace("%", "-percent")
+        slug = re.sub(r"[?#]", "", slug)
+        parts = slug.split("/")
+        expected |= {("folder", "/".join(parts[:i])) for i in range(1, len(parts))}
+    assert got == expected
