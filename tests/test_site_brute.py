@@ -9,6 +9,7 @@ import unicodedata
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sondeo.corpus import site
 from sondeo.plans.vault import load_vault
@@ -113,3 +114,54 @@ def test_natural_order_listing(vault_parts):
             expected[(folder, child)] = (is_folder, i)
     got = {(r.folder, r.child): (r.is_folder, r.orden) for r in site.natural_order_listing(published, tree).collect()}
     assert got == expected
+
+
+def test_breadcrumbs(vault_parts):
+    published, _, docs, _ = vault_parts
+    paths = {r.slug: r.path for r in published.select("slug", "path").collect()}
+    expected = {}
+    for slug, (_, title) in docs.items():
+        if slug == "index":
+            continue
+        path = paths[slug]
+        expected[(path, 0)] = ("index", "Home")
+        parts = slug.split("/")
+        for i in range(1, len(parts)):
+            folder = "/".join(parts[:i])
+            crumb = folder + "/index"
+            name = docs[crumb][1] if crumb in docs else parts[i - 1].replace("-", " ")
+            expected[(path, i)] = (crumb, name)
+        expected[(path, len(parts))] = (slug, title)
+    got = {(r.path, r.pos): (r.slug, r.nombre) for r in site.breadcrumbs(published).collect()}
+    assert got == expected
+
+
+def test_inline_tags_with_a_second_regex_engine(spark, sf01):
+    import regex
+
+    from sondeo.corpus import links
+
+    v = load_vault(spark, sf01)
+    chars = r"[\p{L}\p{M}\p{Nd}\p{So}\p{Sk}_\-\u200d\ufe0f]"
+    tag = regex.compile(r"(?m)(?:^|(?<= ))#(" + chars + r"+(?:/" + chars + r"+)*)")
+    js_ws = regex.compile(r"[\t\n\x0b\f\r \xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]")
+
+    def slug(t):
+        t = js_ws.sub("-", t).replace("&", "-and-").replace("%", "-percent")
+        return regex.sub(r"[?#]", "", t)
+
+    expected = {}
+    for r in v.parsed.select("path", "masked", F.col("fm.tags").alias("fm_tags")).collect():
+        inline = []
+        for t in tag.findall(r.masked):
+            if regex.fullmatch(r"[0-9/]+", t):
+                continue
+            s = slug(t)
+            if s not in inline:
+                inline.append(s)
+        for t in r.fm_tags:
+            expected[(r.path, t)] = "frontmatter"
+        for t in inline:
+            expected.setdefault((r.path, t), "inline")
+    got = {(r.path, r.tag): r.source for r in links.extract_tags(v.parsed).collect()}
+    assert got == expected
