@@ -188,17 +188,23 @@ def discover_drop_files(files: DataFrame) -> DataFrame:
 
 
 def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A drop folder on storage as a files table (path relative to ``root``).
-    CSV text is decoded as UTF-8; workbooks keep no text (read them with
-    :mod:`sondeo.sources.xlsx`)."""
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    rel = F.regexp_replace(F.col("path"), "^.*?" + root.rstrip("/").split("://")[-1].replace(".", r"\.") + "/?", "")
+    """A drop folder on storage as a files table, ``path`` relative to
+    ``root``. CSV text is decoded as UTF-8; workbooks keep no text (read them
+    with :mod:`sondeo.sources.xlsx`)."""
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    # binaryFile gives qualified URIs (file:/..., hdfs://host/...): keep what
+    # follows the root folder's own path, matched literally.
+    root_path = root.rstrip("/").split("://", 1)[-1]
+    root_path = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
+    start = F.instr(F.col("path"), F.lit(root_path + "/"))
+    rel = F.expr(f"substring(path, instr(path, '{(root_path + '/').replace(chr(39), chr(39) * 2)}') + {len(root_path) + 1})")
     text = F.when(F.col("path").endswith(".csv"), F.decode("content", "UTF-8"))
-    return raw.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", text.alias("content"))
+    return raw.where(start > 0).select(
+        rel.alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length",
+        text.alias("content"),
+    )
 
 
 def run_clock(files: DataFrame):

@@ -104,3 +104,22 @@ def test_discover(files):
     assert "d/book.xlsx" in found and found["d/book.xlsx"].kind == "xlsx"
     assert "d/~$book.xlsx" not in found and "d/notes.txt" not in found
     assert found["d/semi.csv"].batch_id == "semi" and found["d/semi.csv"].file_name == "semi.csv"
+
+
+def test_read_drop_folder_from_storage(spark, scratch):
+    import os
+
+    # Made-up drop folder with a CSV in a sub-folder and an Excel lock file.
+    os.makedirs(os.path.join(scratch, "drops", "2025", "11"))
+    with open(os.path.join(scratch, "drops", "2025", "11", "lote 1.csv"), "w", encoding="utf-8") as f:
+        f.write(_csv(";"))
+    with open(os.path.join(scratch, "drops", "~$lote.xlsx"), "wb") as f:
+        f.write(b"lock")
+    files = drops.read_drop_folder(spark, os.path.join(scratch, "drops"))
+    found = {r.path: r for r in files.collect()}
+    assert set(found) == {"2025/11/lote 1.csv", "~$lote.xlsx"}
+    assert found["~$lote.xlsx"].content is None
+    rows = drops.ingest_drop_files(files, RUN).collect()
+    assert [r._source_file for r in rows] == ["lote 1.csv", "lote 1.csv"]
+    assert [r.id_respuesta for r in rows] == ["R1", "R2"]
+    assert [r.path for r in drops.discover_drop_files(files).collect()] == ["2025/11/lote 1.csv"]
