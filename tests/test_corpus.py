@@ -216,3 +216,27 @@ def test_publish_modes(vault):
     assert "b/d.md" not in drafts_dropped and "a.md" in drafts_dropped
     explicit = {r.path for r in documents.published_documents(vault.parsed, explicit=True).collect()}
     assert explicit == set()
+
+
+def test_transclusions(spark):
+    from sondeo.corpus import render
+
+    # A made-up two-note vault.
+    notes = spark.createDataFrame(
+        [
+            ("p.md", "# P\nIntro\n## A\ntexto a ^blk1\n### A1\nsub\n## B\nb text", dt.datetime(2025, 1, 1)),
+            ("q.md", "![[p]] ![[p#A]] ![[p#^blk1]] ![[p#Nope]] ![[missing]]", dt.datetime(2025, 1, 1)),
+        ],
+        "path string, text string, modified_ts timestamp_ntz",
+    )
+    v = Vault(notes, spark.createDataFrame([], "commit_id string, path string, commit_ts timestamp_ntz"))
+    rows = render.resolve_transclusions(v.resolved_rows(), links.parse_text(v.docs)).orderBy("pos").collect()
+    got = [(r.target_slug, r.anchor, r.mode, r.content) for r in rows]
+    body = "# P\nIntro\n## A\ntexto a ^blk1\n### A1\nsub\n## B\nb text"
+    assert got == [
+        ("p", None, "page", body),
+        ("p", "A", "section", "## A\ntexto a ^blk1\n### A1\nsub"),
+        ("p", "^blk1", "block", "texto a"),
+        ("p", "Nope", "unresolved", None),
+        ("missing", None, "unresolved", None),
+    ]
