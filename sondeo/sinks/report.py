@@ -30,8 +30,10 @@ NO_QUARANTINE = "_No hay registros en cuarentena._"
 
 
 def _na(c: Column, fmt: str | None = None) -> Column:
+    """The value as text, or 'NA' when it is null (format_string would
+    print 'null')."""
     text = c.cast("string") if fmt is None else F.format_string(fmt, c)
-    return F.coalesce(text, F.lit("NA"))
+    return F.when(c.isNull(), F.lit("NA")).otherwise(text)
 
 
 def _lines(section: int, source: DataFrame, lines: list[Column | str]) -> DataFrame:
