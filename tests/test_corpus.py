@@ -240,3 +240,27 @@ def test_transclusions(spark):
         ("p", "Nope", "unresolved", None),
         ("missing", None, "unresolved", None),
     ]
+
+
+def test_descriptions(spark):
+    from sondeo.corpus import render
+
+    # Made-up notes: one with a front-matter description, one with short
+    # sentences, one with a single very long sentence.
+    short = " ".join(f"Frase {i} con <b> & texto." for i in range(20))
+    long = "palabra " * 80
+    notes = spark.createDataFrame(
+        [
+            ("a.md", "---\ndescription: Hecho a mano\n---\nCuerpo.", dt.datetime(2025, 1, 1)),
+            ("b.md", "# T\n" + short, dt.datetime(2025, 1, 1)),
+            ("c.md", long, dt.datetime(2025, 1, 1)),
+        ],
+        "path string, text string, modified_ts timestamp_ntz",
+    )
+    v = Vault(notes, spark.createDataFrame([], "commit_id string, path string, commit_ts timestamp_ntz"))
+    got = {r.path: r.description for r in render.describe_documents(v.parsed).collect()}
+    assert got["a.md"] == "Hecho a mano"
+    b = got["b.md"]
+    assert b.startswith("T Frase 0 con &amp; texto. Frase 1") and b.endswith("texto.")
+    assert 150 <= len(b.replace("&amp;", "&")) < 200
+    assert got["c.md"].endswith("...") and len(got["c.md"]) == 303
