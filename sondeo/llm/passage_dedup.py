@@ -60,9 +60,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
     """``row`` (all columns but the text), ``n_words``, ``n_removed`` and ``text``: the words that stay, joined by one space."""
     marks = marked_windows(docs, word_units, window, anchor, F.col("low") < F.col("high"), lowest_rank(window), F.col("low"))
 
-    def cut(column, starts):
+    def cut(column, spans):
         words = word_units(column)
-        gone = removed(starts, words.bounds, window)
+        gone = removed(spans, words.bounds, window)
         sizes = np.diff(words.bounds)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         lengths = words.end - words.first + 1
@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
         return None, [sizes, np.bincount(owner[gone], minlength=len(sizes)), pa.array([x[:-1].tobytes() for x in left], pa.binary()).cast(pa.string())]
 
     fields = [("n_words", T.LongType()), ("n_removed", T.LongType()), ("text", T.StringType())]
-    return over_texts(with_marks(docs, marks), cut, fields, ["doc"], also=["starts"]).select(F.col("row.doc").alias("row"), "n_words", "n_removed", "text")
+    return over_texts(with_marks(docs, marks), cut, fields, ["doc"], also=["spans"]).select(F.col("row.doc").alias("row"), "n_words", "n_removed", "text")
 
 
 def passage_report(spark: SparkSession, base: str) -> DataFrame:

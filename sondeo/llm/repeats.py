@@ -29,9 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sondeo.llm.texts import Rolling, covered, over_texts
+from sondeo.llm.texts import Rolling, mix, over_texts
 
 HOT_RUNS = 10_000
+#: Windows from ``begin`` to before ``stop`` of a string go from documents above ``rank``.
+LIMITS = "array<struct<begin: long, stop: long, rank: long>>"
 #: The rank of documents without an id: after all others.
 LAST = (1 << 63) - 1
 
@@ -79,6 +81,11 @@ def anchored_runs(units: Units, window: int, anchor: int) -> tuple[np.ndarray, .
     return owner[starts], starts - units.bounds[owner[starts]], valid[ends] - valid[starts], 1 + again[ends] - again[starts], least[starts].astype(np.int64)
 
 
+def in_text(bucket: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """One number for a bucket in a text."""
+    return mix(mix(bucket.astype(np.uint64)) ^ text.astype(np.uint64))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Add what tells documents apart: ``rank`` (the id) and ``print`` (a hash of the text). Rows equal in both are treated alike."""
     return docs.withColumn("rank", F.coalesce("doc_id", F.lit(LAST))).withColumn("print", F.xxhash64("text"))
@@ -98,7 +105,7 @@ def marked_windows(
     alone: Column,
     hot_runs: int = HOT_RUNS,
 ) -> DataFrame:
-    """The first units (``starts``) of the windows to remove, per ``rank`` and ``print``.
+    """The windows to remove, as ``spans`` of their first units, per ``rank`` and ``print``.
 
     ``may_repeat`` selects buckets by ``n`` (occurrences of the anchor), ``low`` and ``high`` (ranks
     in them). ``compare`` gets the bucket, lowest rank, number of occurrences, number of
@@ -109,25 +116,32 @@ def marked_windows(
     texts = keyed(docs.select("doc_id", "text")).select("rank", "print", "text")
 
     def find(column):
-        text, first, count, anchors, bucket = anchored_runs(units(column), window, anchor)
-        return text, [bucket, first, count, anchors]
+        text, _, _, anchors, bucket = anchored_runs(units(column), window, anchor)
+        return text, [bucket, anchors]
 
     places = [("bucket", T.LongType()), ("first", T.LongType()), ("count", T.LongType()), ("anchors", T.LongType())]
-    runs = over_texts(texts, find, places, ["rank", "print"]).select("row.*", *[n for n, _ in places])
+    runs = over_texts(texts, find, places[:1] + places[3:], ["rank", "print"]).select("row.*", "bucket", "anchors")
     buckets = runs.groupBy("bucket").agg(F.sum("anchors").alias("n"), F.min("rank").alias("low"), F.max("rank").alias("high"))
     shared = buckets.where(may_repeat).select("bucket", (F.col("n") > hot_runs).alias("hot"))
     wanted = (
-        runs.join(shared.hint("shuffle_hash"), "bucket")
+        runs.select("rank", "print", "bucket")
+        .join(shared.hint("shuffle_hash"), "bucket")
         .groupBy("rank", "print")
-        .agg(F.collect_set(F.struct("bucket", "first", "count", "anchors", "hot")).alias("runs"))
+        .agg(F.collect_set(F.struct("bucket", "hot")).alias("buckets"))
     )
 
     def pack(column, chosen):
         found = units(column)
-        per_text = np.diff(chosen.offsets.to_numpy())
+        text, first, count, anchors, bucket = anchored_runs(found, window, anchor)
         values = chosen.flatten()
-        bucket, first, count, anchors, hot = (values.field(i).to_numpy(zero_copy_only=False) for i in range(5))
-        text = np.repeat(np.arange(len(per_text)), per_text)
+        owner = np.repeat(np.arange(len(column)), np.diff(chosen.offsets.to_numpy()))
+        known = in_text(values.field(0).to_numpy(), owner)
+        order = np.argsort(known)
+        keys = in_text(bucket, text)
+        near = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
+        pick = known[near] == keys
+        hot = values.field(1).to_numpy(zero_copy_only=False)[near][pick]
+        text, first, count, anchors, bucket = (x[pick] for x in (text, first, count, anchors, bucket))
         at = found.bounds[text] + first
         cool = np.flatnonzero(~hot)
         strings = [found.data[found.first[a] : found.end[b]].tobytes() for a, b in zip(at[cool], at[cool] + count[cool] + window - 2, strict=True)]
@@ -146,7 +160,7 @@ def marked_windows(
         return np.concatenate(rows), [*map(np.concatenate, (into, *rest)), pa.array(strings, pa.binary())]
 
     packed = over_texts(
-        texts.join(wanted.hint("shuffle_hash"), ["rank", "print"]), pack, [*places, ("packed", T.BinaryType())], ["rank", "print"], also=["runs"]
+        texts.join(wanted.hint("shuffle_hash"), ["rank", "print"]), pack, [*places, ("packed", T.BinaryType())], ["rank", "print"], also=["buckets"]
     ).select("row.*", *[n for n, _ in places], "packed")
 
     strings = packed.groupBy("bucket", "count", "anchors", "packed").agg(F.min("rank").alias("low"), F.count(F.lit(1)).alias("n"))
@@ -156,17 +170,18 @@ def marked_windows(
         strings.where(~single)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "low")
-        .mapInArrow(by_bucket(compare), "packed binary, limits array<long>")
+        .mapInArrow(by_bucket(compare), f"packed binary, limits {LIMITS}")
         .select(*digest("packed"), "limits")
-        .unionByName(strings.where(single).select(*digest("packed"), F.array("alone").alias("limits")))
+        .unionByName(strings.where(single).select(*digest("packed"), F.array(F.struct(F.lit(0).alias("begin"), F.lit(1).alias("stop"), F.col("alone").alias("rank"))).cast(LIMITS).alias("limits")))
     )
     found = packed.select("rank", "print", "first", *digest("packed")).join(verdicts, ["d1", "d2"])
-    starts = F.filter(F.transform("limits", lambda x, i: F.when(x < F.col("rank"), F.col("first") + i)), lambda x: x.isNotNull())
+    lost = F.filter("limits", lambda x: x["rank"] < F.col("rank"))
+    spans = F.transform(lost, lambda x: F.struct((F.col("first") + x["begin"]).alias("begin"), (F.col("first") + x["stop"]).alias("stop")))
     return (
-        found.select("rank", "print", starts.alias("starts"))
-        .where(F.size("starts") > 0)
+        found.select("rank", "print", spans.alias("spans"))
+        .where(F.size("spans") > 0)
         .groupBy("rank", "print")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
 
 
@@ -182,8 +197,15 @@ def by_bucket(compare: Callable) -> Callable:
         limits = np.repeat(table.column("alone").to_numpy(), count)
         if not only.all():
             limits[np.repeat(~only, count)] = compare(*(c[~only] for c in columns), table.column("packed").filter(pa.array(~only)).to_pylist())
-        offsets = np.concatenate([[0], np.cumsum(columns[3])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(limits))
+        # Neighbouring windows with the same limit make one entry.
+        begin = np.cumsum(count) - count
+        new = np.append(True, limits[1:] != limits[:-1])
+        new[begin] = True
+        at = np.flatnonzero(new)
+        string = np.searchsorted(begin, at, "right") - 1
+        fields = [at - begin[string], np.append(at[1:], len(limits)) - begin[string], limits[at]]
+        offsets = np.append(np.searchsorted(at, begin), len(at)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(map(pa.array, fields), ["begin", "stop", "rank"]))
         yield from pa.table([table.column("packed"), lists], ["packed", "limits"]).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,14 +227,24 @@ def by_bucket(compare: Callable) -> Callable:
 
 
 def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add the ``starts`` of each document's marked windows to its row, kept whole in ``doc``, and its text."""
-    rows = keyed(docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc")))
-    return rows.join(marks.hint("shuffle_hash"), ["rank", "print"], "left").select("doc", "text", "starts")
+    """The ``text`` of each document, its other columns in ``doc``, and the ``spans`` of its marked windows.
+
+    The id is taken from ``rank``: where there are no further columns, Spark
+    then shuffles the texts once for this join and the one that packs runs.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    more = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("more")] if others else []
+    rows = keyed(docs.select("doc_id", "text", *more)).select("rank", "print", "text", *(["more"] if others else []))
+    own = {"doc_id": F.nullif("rank", F.lit(LAST)).alias("doc_id")}
+    doc = F.struct(*[own.get(c, F.col(f"more.`{c}`").alias(c) if others else None) for c in docs.columns if c != "text"])
+    return rows.join(marks.hint("shuffle_hash"), ["rank", "print"], "left").select(doc.alias("doc"), "text", "spans")
 
 
-def removed(starts: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:
+def removed(spans: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:
     """Which units lie in a marked window."""
-    flags = np.zeros(int(bounds[-1]), np.int64)
-    offsets = starts.offsets.to_numpy()
-    flags[np.repeat(bounds[:-1], np.diff(offsets)) + starts.flatten().to_numpy()] = 1
-    return covered(flags, window)
+    values = spans.flatten()
+    text = np.repeat(bounds[:-1], np.diff(spans.offsets.to_numpy()))
+    edges = np.zeros(int(bounds[-1]) + 1, np.int64)
+    np.add.at(edges, text + values.field("begin").to_numpy(), 1)
+    np.add.at(edges, text + values.field("stop").to_numpy() + window - 1, -1)
+    return np.cumsum(edges)[:-1] > 0

@@ -74,9 +74,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, anchor: i
     alone = F.when(F.col("n") > 1, F.lit(EVERYONE)).otherwise(F.lit(LAST))
     marks = marked_windows(docs, byte_units, window, anchor, F.col("n") > 1, repeated_suffixes(window), alone)
 
-    def cut(column, starts):
+    def cut(column, spans):
         units = byte_units(column)
-        gone = removed(starts, units.bounds, window)
+        gone = removed(spans, units.bounds, window)
         total = np.concatenate([[0], np.cumsum(gone)])
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -87,7 +87,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, anchor: i
         return None, [np.diff(units.bounds), np.diff(total[units.bounds]), np.diff(runs[units.bounds]), pa.array(left, pa.binary())]
 
     fields = [("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())]
-    found = over_texts(with_marks(docs, marks), cut, fields, ["doc"], also=["starts"])
+    found = over_texts(with_marks(docs, marks), cut, fields, ["doc"], also=["spans"])
     return found.select(F.col("row.doc").alias("row"), *[n for n, _ in fields])
 
 
