@@ -16,7 +16,6 @@ judged alike; labels are looked up by ``doc_id``.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 import numpy as np
@@ -224,8 +223,3 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
     listed, _, cutoffs = fit(docs, labels)
     return judge(measure(docs, listed, docs.columns), cutoffs).where("kept").select("row.*")
-
-
-def keep_good_documents_of(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """``keep_good_documents`` with the labels that lie in ``base``."""
-    return keep_good_documents(docs, spark.read.parquet(os.path.join(base, "labels.parquet")))

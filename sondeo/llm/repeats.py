@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sondeo.llm.texts import Rolling, mix, over_texts
+from sondeo.llm.texts import Rolling, mix, over_texts, whole_groups
 
 HOT_RUNS = 10_000
 #: Windows from ``begin`` to before ``stop`` of a string go from documents above ``rank``.
@@ -209,19 +209,8 @@ def by_bucket(compare: Callable) -> Callable:
         yield from pa.table([table.column("packed"), lists], ["packed", "limits"]).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest is not None else table
-            bucket = table.column("bucket").to_numpy()
-            cut = int(np.searchsorted(bucket, bucket[-1], "left"))
-            if cut:
-                yield from judged(table.slice(0, cut))
-            rest = table.slice(cut)
-        if rest is not None:
-            yield from judged(rest)
+        for table in whole_groups(batches, ["bucket"]):
+            yield from judged(table)
 
     return run
 

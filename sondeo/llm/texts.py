@@ -78,6 +78,26 @@ def over_texts(
     return docs.select(*wanted).mapInArrow(run, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Rows that arrive sorted by ``keys``, cut only between groups."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        last = np.ones(len(table), bool)
+        for key in keys:
+            column = table.column(key).to_numpy()
+            last &= column == column[-1]
+        cut = int(np.argmax(last))
+        if cut:
+            yield table.slice(0, cut)
+        rest = table.slice(cut)
+    if rest is not None:
+        yield rest
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back: later uses
     don't repeat the work, and losing executors doesn't lose it."""
