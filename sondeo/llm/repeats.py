@@ -15,7 +15,7 @@ anchor, where it meets every equal window.
 
 A bucket whose anchor occurs more than ``HOT_RUNS`` times (a common phrase in different
 surroundings) would be large even so. Its windows travel singly as 128-bit
-digests, and are compared by grouping.
+digests, once per document, and are compared by grouping.
 """
 
 from __future__ import annotations
@@ -119,8 +119,8 @@ def marked_windows(
         text, _, _, anchors, bucket = anchored_runs(units(column), window, anchor)
         return text, [bucket, anchors]
 
-    places = [("bucket", T.LongType()), ("first", T.LongType()), ("count", T.LongType()), ("anchors", T.LongType())]
-    runs = over_texts(texts, find, places[:1] + places[3:], ["rank", "print"]).select("row.*", "bucket", "anchors")
+    places = [("bucket", T.LongType()), ("count", T.LongType()), ("anchors", T.LongType())]
+    runs = over_texts(texts, find, [places[0], places[2]], ["rank", "print"]).select("row.*", "bucket", "anchors")
     buckets = runs.groupBy("bucket").agg(F.sum("anchors").alias("n"), F.min("rank").alias("low"), F.max("rank").alias("high"))
     shared = buckets.where(may_repeat).select("bucket", (F.col("n") > hot_runs).alias("hot"))
     wanted = (
@@ -145,25 +145,29 @@ def marked_windows(
         at = found.bounds[text] + first
         cool = np.flatnonzero(~hot)
         strings = [found.data[found.first[a] : found.end[b]].tobytes() for a, b in zip(at[cool], at[cool] + count[cool] + window - 2, strict=True)]
-        rows, into = [text[cool]], [bucket[cool]]
-        rest = [[first[cool]], [count[cool]], [anchors[cool]]]
+        columns = [[text[cool]], [bucket[cool]], [count[cool]], [anchors[cool]], [np.ones(len(cool), np.int64)], [first[cool]]]
         if hot.any():
             text, first, at, count = text[hot], first[hot], at[hot], count[hot]
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            at = np.repeat(at, count) + step
+            text, first, at = np.repeat(text, count), np.repeat(first, count) + step, np.repeat(at, count) + step
             pair = np.stack([Rolling(found.values, seed).spans(at, at + window) for seed in (1, 2)], 1)
-            strings += [x.tobytes() for x in pair]
-            rows.append(np.repeat(text, count))
-            into.append(pair[:, 0].astype(np.int64))
-            for column, more in zip(rest, (np.repeat(first, count) + step, np.ones(len(at), np.int64), np.zeros(len(at), np.int64)), strict=True):
+            order = np.lexsort((pair[:, 1], pair[:, 0], text))
+            text, first, pair = text[order], first[order], pair[order]
+            new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pair[1:] != pair[:-1]).any(1)))
+            strings += [x.tobytes() for x in pair[new]]
+            one = np.ones(len(new), np.int64)
+            places = np.diff(np.append(new, len(text)))
+            for column, more in zip(columns, (text[new], pair[new, 0].astype(np.int64), one, 0 * one, places, first), strict=True):
                 column.append(more)
-        return np.concatenate(rows), [*map(np.concatenate, (into, *rest)), pa.array(strings, pa.binary())]
+        rows, into, counts, anchors, places, first = map(np.concatenate, columns)
+        firsts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(places)).astype(np.int32)), pa.array(first))
+        return rows, [into, counts, anchors, firsts, pa.array(strings, pa.binary())]
 
     packed = over_texts(
-        texts.join(wanted.hint("shuffle_hash"), ["rank", "print"]), pack, [*places, ("packed", T.BinaryType())], ["rank", "print"], also=["buckets"]
-    ).select("row.*", *[n for n, _ in places], "packed")
+        texts.join(wanted.hint("shuffle_hash"), ["rank", "print"]), pack, [*places, ("firsts", T.ArrayType(T.LongType())), ("packed", T.BinaryType())], ["rank", "print"], also=["buckets"]
+    ).select("row.*", *[n for n, _ in places], "firsts", "packed")
 
-    strings = packed.groupBy("bucket", "count", "anchors", "packed").agg(F.min("rank").alias("low"), F.count(F.lit(1)).alias("n"))
+    strings = packed.groupBy("bucket", "count", "anchors", "packed").agg(F.min("rank").alias("low"), F.sum(F.size("firsts")).alias("n"))
     strings = strings.withColumn("alone", alone)
     single = F.col("anchors") == 0
     verdicts = (
@@ -174,9 +178,10 @@ def marked_windows(
         .select(*digest("packed"), "limits")
         .unionByName(strings.where(single).select(*digest("packed"), F.array(F.struct(F.lit(0).alias("begin"), F.lit(1).alias("stop"), F.col("alone").alias("rank"))).cast(LIMITS).alias("limits")))
     )
-    found = packed.select("rank", "print", "first", *digest("packed")).join(verdicts, ["d1", "d2"])
+    found = packed.select("rank", "print", "firsts", *digest("packed")).join(verdicts, ["d1", "d2"])
     lost = F.filter("limits", lambda x: x["rank"] < F.col("rank"))
-    spans = F.transform(lost, lambda x: F.struct((F.col("first") + x["begin"]).alias("begin"), (F.col("first") + x["stop"]).alias("stop")))
+    moved = F.transform(lost, lambda x: F.transform("firsts", lambda f: F.struct((f + x["begin"]).alias("begin"), (f + x["stop"]).alias("stop"))))
+    spans = F.flatten(moved)
     return (
         found.select("rank", "print", spans.alias("spans"))
         .where(F.size("spans") > 0)
