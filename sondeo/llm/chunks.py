@@ -13,7 +13,7 @@ import numpy as np
 
 
 class ChunkTable:
-    def __init__(self, encode: Callable[[list[str]], list], most: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list], most: int = 400_000):
         """``encode`` gives the ids of each chunk. Beyond ``most`` chunks, the table starts anew."""
         self.encode, self.most = encode, most
         self.clear()

@@ -5,8 +5,8 @@ Huffman-coded with one code for the whole corpus, made from the counts of all id
 (see ``huffman``). A file is a row of blocks, each with whole documents and readable by
 itself: a header, the documents' ids and sizes, the checkpoints, and the bits.
 
-Writing takes two passes: one counts ids, the other sorts documents by range
-and writes one file per task. File names are unique to an attempt, and the index
+Documents are sorted by range and encoded once; then all ids are counted, and
+each task codes and writes blocks, to files that each hold one stretch of documents in order. File names are unique to an attempt, and the index
 (a Parquet table) lists only files of tasks that succeeded, so that a task can be repeated.
 
 Null texts count as empty; each document ends with the end id. Documents with the same id
@@ -27,13 +27,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from sondeo.llm.chunks import ChunkTable
 from sondeo.llm.huffman import code_lengths, codes, decoding_table, pack, unpack
 from sondeo.llm.repeats import LAST, keyed
-from sondeo.llm.texts import materialize, over_texts, slices
+from sondeo.llm.texts import materialize, slices
 from sondeo.session import read_table, work_dir
 from sondeo.storage import create, read_range
 
@@ -62,8 +61,20 @@ class Encoder:
 
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in self.ranks.splitlines() if line)}
         model = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        self.size = model.n_vocab
-        self.table = ChunkTable(lambda chunks: [model.encode(c, allowed_special="all") for c in chunks])
+        tokens = {**{i: len(t) for t, i in ranks.items()}, **{i: len(t.encode()) for t, i in self.special.items()}}
+        sizes = np.zeros(max(tokens) + 1, np.int64)
+        sizes[list(tokens)] = list(tokens.values())
+
+        def encode(chunks: list[str]) -> list[np.ndarray]:
+            # Chunks after such a space are encoded in one go, and cut where their bytes end.
+            spaced = [bool(re.match(r" \S", c)) for c in chunks]
+            joined = [c for c, together in zip(chunks, spaced, strict=True) if together]
+            ids = np.array(model.encode("".join(joined), allowed_special="all"), np.int32)
+            ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(c.encode()) for c in joined])) + 1
+            cut = iter(np.split(ids, ends[:-1])) if joined else iter(())
+            return [next(cut) if together else model.encode(c, allowed_special="all") for c, together in zip(chunks, spaced, strict=True)]
+
+        self.table = ChunkTable(encode)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and how many each text has."""
@@ -79,17 +90,16 @@ def read_encoder(folder: str | None = None) -> Encoder:
         return Encoder(file.read(), SPECIAL)
 
 
-def count_ids(docs: DataFrame, encoder: Encoder) -> np.ndarray:
-    """How often each id occurs. At most one row per id of the vocabulary reaches the driver."""
+def count_ids(encoded: DataFrame) -> np.ndarray:
+    """How often each id occurs in ``ids``. At most one row per id of the vocabulary reaches the driver."""
 
-    def work(column):
-        ids, _ = encoder(column)
-        counts = np.bincount(ids)
-        used = np.flatnonzero(counts)
-        return np.zeros(len(used), np.int64), [used, counts[used]]
+    def count(batches):
+        for batch in batches:
+            counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32))
+            used = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    fields = [("id", T.LongType()), ("n", T.LongType())]
-    counted = over_texts(docs, work, fields, ["doc_id"], limit=8 << 20).groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counted = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     result = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
     result[counted["id"]] = counted["n"]
     return result
@@ -112,34 +122,52 @@ def read_block(data: bytes, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.nd
 
 
 def write_token_files(docs: DataFrame, encoder: Encoder, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """Write all documents. Gives the index of blocks (``file``, ``part``, ``offset``, ``size``, ``n_ids``) and the code lengths."""
-    lengths = code_lengths(count_ids(docs, encoder))
-    code = codes(lengths)
+    """Write all documents. Gives the index of blocks (``file``, ``part`` and ``place``
+    in the order of documents, ``offset``, ``size``, ``n_ids``) and the code lengths."""
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = keyed(docs.select("doc_id", "text")).select("rank", "print", "text").repartitionByRange(parts, "rank", "print")
 
-    def write(batches):
-        part = TaskContext.get().partitionId()
-        address = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tok"
-        rows, offset, out = [], 0, None
+    def encode(batches):
+        part, place = TaskContext.get().partitionId(), 0
         for piece in slices(batches, "text", 1 << 22):
-            out = out or create(address)
             ids, sizes = encoder(piece.column("text"))
-            data = block(piece.column("rank").to_numpy(), sizes, ids, lengths, code)
-            out.write(data)
-            rows.append((address, part, offset, len(data), len(ids)))
-            offset += len(data)
+            arrays = [pa.array([part]), pa.array([place]), pa.array([piece.column("rank").to_pylist()]), pa.array([sizes.tolist()])]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array([ids.astype("<i4").tobytes()])], ["part", "place", "docs", "sizes", "ids"])
+            place += 1
+
+    # A row holds the ids of one block. They are written once, since encoding costs most.
+    schema = "part long, place long, docs array<long>, sizes array<long>, ids binary"
+    path = work_dir(spark, "token-ids")
+    ordered.sortWithinPartitions("rank", "print").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
+    encoded = spark.read.schema(schema).parquet(path)
+    lengths = code_lengths(count_ids(encoded))
+    code = codes(lengths)
+
+    def write(batches):
+        rows, part, out = [], None, None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["part"] != part:
+                    if out:
+                        out.close()
+                    part, offset, address = row["part"], 0, f"{folder}/part-{row['part']:06d}-{row['place']:06d}-{uuid.uuid4().hex}.tok"
+                    out = create(address)
+                data = block(np.array(row["docs"]), np.array(row["sizes"]), np.frombuffer(row["ids"], "<i4"), lengths, code)
+                out.write(data)
+                rows.append((address, part, row["place"], offset, len(data), len(row["ids"]) // 4))
+                offset += len(data)
         if out:
             out.close()
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["file", "part", "offset", "size", "n_ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["file", "part", "place", "offset", "size", "n_ids"])
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed(docs.select("doc_id", "text")).select("rank", "print", "text").repartitionByRange(parts, "rank", "print")
-    index = ordered.sortWithinPartitions("rank", "print").mapInArrow(write, "file string, part long, offset long, size long, n_ids long")
+    index = encoded.mapInArrow(write, "file string, part long, place long, offset long, size long, n_ids long")
     return materialize(index, "token-index"), lengths
 
 
 def read_token_files(index: DataFrame, lengths: np.ndarray) -> DataFrame:
     """Every document: ``doc_id``, ``start`` (ids of all before it) and its ``ids``. Blocks are read independently."""
-    before = Window.orderBy("part", "offset").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    before = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
     placed = index.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0).cast("long")))
 
     def read(batches):
@@ -153,7 +181,7 @@ def read_token_files(index: DataFrame, lengths: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([names, pa.array(row["start"] + ends - sizes), lists], ["doc_id", "start", "ids"])
 
     parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartition(parts, "part", "offset").mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return placed.repartition(parts, "part", "place").mapInArrow(read, "doc_id long, start long, ids array<int>")
 
 
 def token_report(spark: SparkSession, base: str) -> DataFrame:
