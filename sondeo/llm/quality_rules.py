@@ -119,7 +119,7 @@ def _proposes(doc_id):
     return F.pmod(F.xxhash64(doc_id, F.lit("half")), F.lit(2)) == 0
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def binomial_tail(rejected: pd.Series, total: pd.Series, rate: pd.Series) -> pd.Series:
     """P(X <= rejected) for X of ``total`` draws at ``rate``: how likely so few rejections are if the true rate is that high."""
     import math
