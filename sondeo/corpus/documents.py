@@ -71,24 +71,6 @@ def strip_comments(c) -> Column:
     return F.regexp_replace(col_of(c), COMMENT_SPAN, "")
 
 
-def normalize_markup(c, hugo: bool = True) -> Column:
-    """Comments removed; with ``hugo``, markup exported from Hugo/org is
-    turned into plain Markdown: ``relref`` links become Markdown links,
-    ``{#id}`` heading anchors and ``{{ ... }}`` shortcode braces are dropped,
-    ``<figure src="x">`` becomes an image, and ``\\( \\)`` / ``\\[ \\]`` /
-    ``equation`` math becomes ``$`` / ``$$`` math."""
-    s = strip_comments(c)
-    if not hugo:
-        return s
-    s = F.regexp_replace(s, r'\[([^\]]+)\]\(\{\{< relref "([^"]+)" >\}\}\)', "[$1]($2)")
-    s = F.regexp_replace(s, r"(?m)^(.*) \{#[^}]*\}[ \t]*$", "$1")
-    s = F.regexp_replace(s, r"\{\{(.*?)\}\}", "$1")
-    s = F.regexp_replace(s, r'< ?figure src="([^"]*)" ?/?>', "![]($1)")
-    s = F.regexp_replace(s, r"\\\\\((.+?)\\\\\)", "\\$$1\\$")
-    s = F.regexp_replace(s, r"(?s)(?:\\begin\{equation\}|\\\\\[)(.*?)(?:\\\\\]|\\end\{equation\})", "\\$\\$$1\\$\\$")
-    return s
-
-
 def front_matter_kind(c) -> Column:
     return F.regexp_extract(col_of(c), FRONT_MATTER, 1)
 

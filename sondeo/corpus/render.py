@@ -91,7 +91,6 @@ def resolve_transclusions(resolved_rows: DataFrame, docs_by_slug: DataFrame) ->
     joined = embeds.join(targets, embeds["target_slug"] == targets["_t_slug"], "left")
     anchor = F.col("anchor")
     is_block = anchor.startswith("^")
-    block_id = F.substring(anchor, 2, 1_000_000)
     block = F.expr(
         r"regexp_extract(_t_body, concat('(?m)^(.*?)[ \t]*\\^', regexp_replace(substring(anchor, 2), '([^A-Za-z0-9-])', ''), '[ \t]*$'), 1)"
     )
@@ -111,5 +110,4 @@ def resolve_transclusions(resolved_rows: DataFrame, docs_by_slug: DataFrame) ->
     )
     return joined.select(
         "path", "pos", "target_slug", "anchor", mode.alias("mode"), content.alias("content"),
-        block_id.alias("_bid"),
     ).drop("_bid")

@@ -50,7 +50,7 @@ def parse_queries(queries: DataFrame) -> DataFrame:
     searches title and content; other text searches title and content."""
     q = trim_unicode("query")
     hashed = q.startswith("#")
-    rest = trim_unicode(F.substring(q, 2, 1_000_000))
+    rest = trim_unicode(F.substr(q, F.lit(2)))
     has_space = rest.rlike(WHITESPACE_RUN)
     tag_part = F.regexp_extract(rest, r"^(\S+)", 1)
     words_part = F.regexp_replace(rest, r"^\S+\s+", "")

@@ -127,7 +127,7 @@ def breadcrumbs(published_fm: DataFrame) -> DataFrame:
         F.col("slug").alias("_crumb"), F.col("fm.title").alias("_index_title")
     )
     folders = docs.select(
-        "path", F.posexplode(F.slice(folder_prefixes("slug"), 2, 1_000_000)).alias("_i", "_folder")
+        "path", F.posexplode(F.filter(folder_prefixes("slug"), lambda _, i: i > 0)).alias("_i", "_folder")
     )
     folders = folders.select(
         "path", (F.col("_i") + 1).alias("pos"), F.concat("_folder", F.lit("/index")).alias("slug"),
@@ -144,10 +144,15 @@ def breadcrumbs(published_fm: DataFrame) -> DataFrame:
 
 
 def natural_key(name) -> Column:
-    """Case- and accent-blind key where digit runs compare as numbers."""
+    """Case- and accent-blind key where digit runs of any length compare as numbers:
+    each is preceded by how many digits it has."""
     s = F.lower(strip_accents(col_of(name)))
-    padded = F.regexp_replace(s, r"(\d+)", "00000000000000000000$1")
-    return F.regexp_replace(padded, r"0*(\d{20})", "$1")
+
+    def ordered(run: Column) -> Column:
+        digits = F.regexp_replace(run, r"^0+(?=\d)", "")
+        return F.when(run.rlike(r"^\d"), F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)).otherwise(run)
+
+    return F.array_join(F.transform(F.regexp_extract_all(s, F.lit(r"\d+|\D+"), F.lit(0)), ordered), "")
 
 
 def natural_order_listing(published_fm: DataFrame, tree: DataFrame) -> DataFrame:

@@ -164,6 +164,28 @@ def store_monthly_trend(clean: DataFrame) -> DataFrame:
     )
 
 
+def agent_monthly_trend(clean: DataFrame) -> DataFrame:
+    """Monthly count and mean score per normalised agent; rows without an agent are left out."""
+    return (
+        clean.where("agente is not null")
+        .groupBy(month_start(spec.DATE).alias("mes"), "agente")
+        .agg(F.count(F.lit(1)).alias("encuestas"), _rounded_mean().alias("media_satisf"))
+        .orderBy("mes", "agente")
+    )
+
+
+def reason_trend(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per response month and single reason code, to see
+    when a data problem started. Rows without a valid date form a null month."""
+    codes = F.explode(F.split(F.col("_quarantine_reason"), ";")).alias("causa")
+    return (
+        quarantine.select(month_start(spec.DATE).cast("date").alias("mes"), codes)
+        .groupBy("mes", "causa")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy("mes", "causa")
+    )
+
+
 def quarantine_reasons_by_batch(quarantine: DataFrame) -> DataFrame:
     """Quarantined rows per ingest batch and single reason code (a row with
     two reasons counts under both), to find drops whose quality degrades."""

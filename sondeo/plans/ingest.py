@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sondeo.operators import metrics, profile, responses
 from sondeo.session import read_table, work_dir
 from sondeo.sinks import report, workbooks
-from sondeo.sources import drops
+from sondeo.sources import drops, xlsx
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
@@ -36,6 +36,12 @@ def ingest_drop_folder(spark: SparkSession, base: str) -> DataFrame:
     return drops.ingest_drop_files(files, drops.run_clock(files))
 
 
+def read_xlsx_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows of the workbooks in ``drop_workbooks``."""
+    files = read_table(spark, base, "drop_workbooks")
+    return xlsx.read_workbooks(files, drops.run_clock(files))
+
+
 def run_survey_batch(files: DataFrame, ingest_ts, out_dir: str) -> dict[str, str]:
     """Drop folder to every output, under ``out_dir``:
 
@@ -53,10 +59,12 @@ def run_survey_batch(files: DataFrame, ingest_ts, out_dir: str) -> dict[str, str
 
     parsed = drops.parse_drop_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     drops.audit_rows(parsed).write.mode("overwrite").parquet(paths["audit"])
-    drops.data_rows(parsed, ingest_ts).write.mode("overwrite").partitionBy("_batch_id").parquet(paths["raw"])
+    rows = drops.data_rows(parsed, ingest_ts)
+    rows.write.mode("overwrite").partitionBy("_batch_id").parquet(paths["raw"])
     parsed.unpersist()
 
-    raw = spark.read.parquet(paths["raw"]).select(*drops.ROW_COLUMNS, "_source_file", "_ingest_ts", "_batch_id", "_row_no")
+    # The schema is given, since a folder of rejected files leaves no raw file, and batch names such as 007 are text.
+    raw = spark.read.schema(rows.schema).parquet(paths["raw"]).select(*drops.ROW_COLUMNS, "_source_file", "_ingest_ts", "_batch_id", "_row_no")
     validated = responses.validated_responses(raw).persist(StorageLevel.MEMORY_AND_DISK)
     responses.clean_layer(validated).write.mode("overwrite").parquet(paths["clean"])
     responses.quarantine_layer(validated).write.mode("overwrite").parquet(paths["quarantine"])

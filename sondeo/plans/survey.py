@@ -110,6 +110,14 @@ def store_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
     return metrics.store_monthly_trend(_clean(spark, base, [*_KPI, "tienda"]))
 
 
+def agent_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.agent_monthly_trend(_clean(spark, base, [*_KPI, "agente"]))
+
+
+def reason_trend(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.reason_trend(responses.quarantine_responses(_raw(spark, base, _KPI)))
+
+
 def quarantine_reasons_by_batch(spark: SparkSession, base: str) -> DataFrame:
     return metrics.quarantine_reasons_by_batch(responses.quarantine_responses(_raw(spark, base, [*_KPI, "_batch_id"])))
 

@@ -12,21 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TITLE = "# Informe de encuestas"
-SECTION_SCOPE = "## 1. Datos analizados"
-SECTION_KPIS = "## 2. Indicadores"
-SECTION_GLOSSARY = "## 3. Qué significa cada indicador"
-SECTION_DISTRIBUTION = "## 4. Distribución de la satisfacción (1–10 y NS/NC)"
-SECTION_TREND = "## 5. Evolución mensual"
-SECTION_QUARANTINE = "## 6. Calidad de los datos (cuarentena)"
+TITLE = "# Opinión de clientes"
+SECTION_SCOPE = "## Qué filas entran"
+SECTION_KPIS = "## Resultado general"
+SECTION_GLOSSARY = "## Cómo leer estas cifras"
+SECTION_DISTRIBUTION = "## Cuántas veces se dio cada nota"
+SECTION_TREND = "## Mes a mes"
+SECTION_QUARANTINE = "## Filas apartadas y por qué"
 GLOSSARY = [
-    "- **Respuestas válidas:** respuestas que cumplen las reglas de fecha, puntuación y clave.",
-    "- **NS/NC:** respuestas válidas sin puntuación (no sabe / no contesta, o texto no numérico).",
-    "- **% NS/NC:** porcentaje de NS/NC sobre las respuestas válidas.",
-    "- **Media de satisfacción:** media de las puntuaciones de 1 a 10, sin contar NS/NC.",
+    "Si una encuesta se corrigió, solo cuenta su última versión. Las filas con fecha imposible, nota fuera de la escala "
+    "o sin identificador se apartan y no influyen en los resultados. Quien no puso nota cuenta como participante, "
+    "pero no sube ni baja la media.",
 ]
-NO_TREND = "_No hay respuestas válidas para la evolución mensual._"
-NO_QUARANTINE = "_No hay registros en cuarentena._"
+NO_TREND = "Ninguna fila utilizable, así que no hay meses que mostrar."
+NO_QUARANTINE = "No se apartó ninguna fila."
 
 
 def _na(c: Column, fmt: str | None = None) -> Column:
@@ -72,19 +71,19 @@ def summary_report_lines(kpi: DataFrame, distribution: DataFrame, trend: DataFra
         _lines(0, kpi, [TITLE]),
         _lines(1, kpi, [
             SECTION_SCOPE,
-            F.concat(F.lit("- **Periodo:** "), _na(F.col("desde")), F.lit(" — "), _na(F.col("hasta"))),
-            F.concat(F.lit("- **Registros procesados:** "), F.col("n_procesados").cast("string")),
-            F.concat(F.lit("- **Registros válidos:** "), F.col("n_limpios").cast("string")),
-            F.concat(F.lit("- **Registros en cuarentena:** "), F.col("n_cuarentena").cast("string")),
+            F.concat(F.lit("- Fechas: "), _na(F.col("desde")), F.lit(" — "), _na(F.col("hasta"))),
+            F.concat(F.lit("- Recibidas: "), F.col("n_procesados").cast("string")),
+            F.concat(F.lit("- Utilizadas: "), F.col("n_limpios").cast("string")),
+            F.concat(F.lit("- Apartadas: "), F.col("n_cuarentena").cast("string")),
         ]),
         _lines(2, kpi, [
             SECTION_KPIS,
-            "| Indicador | Valor |",
+            "| Medida | Cifra |",
             "|---|---|",
-            F.concat(F.lit("| Respuestas válidas | "), F.col("n_limpios").cast("string"), F.lit(" |")),
-            F.concat(F.lit("| Respuestas NS/NC | "), F.col("n_nsnc").cast("string"), F.lit(" |")),
-            F.concat(F.lit("| % NS/NC | "), F.format_string("%.1f", F.col("pct_nsnc")), F.lit(" |")),
-            F.concat(F.lit("| Media de satisfacción (1–10) | "), _na(F.col("media_satisf"), "%.2f"), F.lit(" |")),
+            F.concat(F.lit("| Participantes | "), F.col("n_limpios").cast("string"), F.lit(" |")),
+            F.concat(F.lit("| Sin nota | "), F.col("n_nsnc").cast("string"), F.lit(" |")),
+            F.concat(F.lit("| Sin nota, en % | "), F.format_string("%.1f", F.col("pct_nsnc")), F.lit(" |")),
+            F.concat(F.lit("| Nota media, de 1 a 10 | "), _na(F.col("media_satisf"), "%.2f"), F.lit(" |")),
         ]),
         _lines(3, kpi, [SECTION_GLOSSARY, *GLOSSARY]),
         _lines(4, kpi, [SECTION_DISTRIBUTION]),
@@ -101,7 +100,7 @@ def summary_report_lines(kpi: DataFrame, distribution: DataFrame, trend: DataFra
     # A blank line closes every section, so headings, lists and tables stay
     # separate blocks for Markdown renderers.
     parts.append(_lines(0, kpi, [""]).select(
-        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("section"), F.lit(10_000).alias("line_no"), "line"
+        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("section"), F.lit(2**31 - 1).alias("line_no"), "line"
     ))
     out = parts[0]
     for p in parts[1:]:

@@ -5,13 +5,14 @@ their batch in ``_row_no`` order (a range-partitioned numbering that splits
 a huge batch across tasks), cut into parts of at most 1,048,575 rows, and
 each (batch, part) group is written by one task with ``applyInPandas``
 together with the batch's column profile and widths (a ``cogroup``). The
-job returns the manifest of written files. ``out_dir`` must be a path that
-every executor can write (a shared mount).
+job returns the manifest of written files. ``out_dir`` is an
+address on storage that every executor can write (see ``sondeo.storage``).
 """
 
 from __future__ import annotations
 
-import os
+import io
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from sondeo import spec
 from sondeo.operators.ordering import number_rows
 from sondeo.operators.profile import column_profile, column_widths
 from sondeo.sinks.xlsx import write_workbook
+from sondeo.storage import create
 
 ROWS_SHEET = "Encuestas"
 PROFILE_SHEET = "ResumenCalidad"
@@ -28,8 +30,12 @@ MANIFEST_SCHEMA = "_batch_id string, parte int, filas bigint, archivo string"
 PROFILE_COLUMNS = ["columna", "dtype", "n_filas", "n_nulos", "pct_nulos", "n_distintos", "muestra_valores"]
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def save_workbook(address: str, sheets: list) -> None:
+    """Write a workbook to shared storage in one go."""
+    data = io.BytesIO()
+    write_workbook(data, sheets)
+    with create(address) as out:
+        out.write(data.getvalue())
 
 
 def _writer(out_dir: str, columns: list[str]):
@@ -39,12 +45,8 @@ def _writer(out_dir: str, columns: list[str]):
         profile = meta[meta["_kind"] == "profile"].sort_values("_ord")[PROFILE_COLUMNS]
         widths_rows = meta[meta["_kind"] == "width"]
         widths = dict(zip(widths_rows["columna"], widths_rows["ancho"].astype(int)))
-        os.makedirs(out_dir, exist_ok=True)
-        safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in batch)
-        path = os.path.join(out_dir, f"{safe}__{part:03d}.xlsx")
-        tmp = path + ".tmp"
-        write_workbook(tmp, [(ROWS_SHEET, rows, widths), (PROFILE_SHEET, profile, None)])
-        os.replace(tmp, path)
+        path = f"{out_dir.rstrip('/')}/{quote(batch, safe='')}__{part:03d}.xlsx"
+        save_workbook(path, [(ROWS_SHEET, rows, widths), (PROFILE_SHEET, profile, None)])
         return pd.DataFrame([{"_batch_id": batch, "parte": part, "filas": len(rows), "archivo": path}])
 
     return write
@@ -54,7 +56,6 @@ def export_batch_workbooks(typed: DataFrame, out_dir: str, max_rows: int = spec.
     """Write each batch of a typed drop (see ``normalize_export``) as
     workbooks with sheets Encuestas and ResumenCalidad; return the manifest
     ``(_batch_id, parte, filas, archivo)``."""
-    out_dir = local_path(out_dir)
     columns = list(typed.columns)
     numbered = number_rows(typed, ["_batch_id"], ["_row_no"], out_col="_rn")
     rows = numbered.withColumn("parte", ((F.col("_rn") - 1) / max_rows).cast("int") + 1)
@@ -70,7 +71,7 @@ def export_batch_workbooks(typed: DataFrame, out_dir: str, max_rows: int = spec.
             "ancho",
         )
     )
-    meta = meta.join(parts, meta["_batch_id"] == parts["_pb"], "inner").drop("_pb").withColumnRenamed("_pp", "parte")
+    meta = meta.join(parts, F.col("_batch_id") == F.col("_pb"), "inner").drop("_pb").withColumnRenamed("_pp", "parte")
     written = rows.groupBy("_batch_id", "parte").cogroup(meta.groupBy("_batch_id", "parte")).applyInPandas(
         _writer(out_dir, columns), MANIFEST_SCHEMA
     )
@@ -90,7 +91,5 @@ def write_quality_report(report_rows: DataFrame, path: str) -> str:
     rows = report_rows.toPandas()
     nulls = rows[rows["hoja"] == "nulos_por_campo"].rename(columns={"clave": "campo", "n": "n_nulos"})[["campo", "n_nulos"]]
     reasons = rows[rows["hoja"] == "quarantine_resumen"].rename(columns={"clave": "causa"})[["causa", "n"]]
-    path = local_path(path)
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    write_workbook(path, [("nulos_por_campo", nulls, None), ("quarantine_resumen", reasons, None)])
+    save_workbook(path, [("nulos_por_campo", nulls, None), ("quarantine_resumen", reasons, None)])
     return path

@@ -175,7 +175,11 @@ def workbook_rows(name: str, data: bytes) -> Iterator[pd.DataFrame]:
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield from workbook_rows(posixpath.basename(path), bytes(content))
+            try:
+                rows = list(workbook_rows(posixpath.basename(path), bytes(content)))
+            except (zipfile.BadZipFile, KeyError, ET.ParseError):
+                continue
+            yield from rows
 
 
 def read_xlsx_drops(spark: SparkSession, root: str, ingest_ts) -> DataFrame:
@@ -192,7 +196,14 @@ def read_xlsx_drops(spark: SparkSession, root: str, ingest_ts) -> DataFrame:
     )
     if files.isEmpty():
         raise FileNotFoundError(f"no workbooks under {root}")
-    rows = files.mapInPandas(_decode, RAW_SCHEMA)
+    return read_workbooks(files, ingest_ts)
+
+
+def read_workbooks(files: DataFrame, ingest_ts) -> DataFrame:
+    """The same for workbooks given as rows of ``path`` and ``content``.
+    Files that can't be opened as workbooks are skipped."""
+    files = files.where(F.col("path").endswith(".xlsx") & ~F.regexp_extract("path", r"([^/]*)$", 1).startswith("~$"))
+    rows = files.select("path", "content").mapInPandas(_decode, RAW_SCHEMA)
     return rows.select(
         *spec.SURVEY_COLUMNS,
         "_source_file",

@@ -32,7 +32,9 @@ class SnapshotStore:
         """Newest published version (strictly below ``before`` if given)."""
         try:
             markers = self.spark.read.schema("version long").json(self._markers)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if before is not None:
             markers = markers.where(F.col("version") < before)

@@ -131,7 +131,7 @@ def affected_tags_and_folders(notes: DataFrame, events: DataFrame) -> DataFrame:
     versions = old.unionByName(new)
     tagged = links.with_tags(links.parse_text(documents.with_front_matter(versions)))
     tags = tagged.select(F.explode("all_tags").alias("_t")).select(F.explode(tag_prefixes("_t")).alias("name"))
-    folders = winners.select(F.explode(F.slice(folder_prefixes(slugify_path("path")), 2, 1_000_000)).alias("name"))
+    folders = winners.select(F.explode(F.filter(folder_prefixes(slugify_path("path")), lambda _, i: i > 0)).alias("name"))
     return (
         tags.select(F.lit("tag").alias("kind"), "name")
         .unionByName(folders.select(F.lit("folder").alias("kind"), "name"))

@@ -188,29 +188,6 @@ def test_link_strategies(spark, vault):
     assert absolute[1] == ("Resumen", False) and absolute[2] == ("d", False)
 
 
-def test_normalize_markup(spark):
-    # Made-up Hugo export lines.
-    text = "\n".join([
-        'Ver [la guía]({{< relref "docs/guia.md" >}}) ahora',
-        "## Título {#custom-id}",
-        "{{< nota >}}",
-        '<figure src="img/a.png">',
-        "inline \\\\(x_1\\\\) y %%oculto%% fin",
-        "\\begin{equation}a=b\\end{equation}",
-    ])
-    df = spark.createDataFrame([(text,)], "t string")
-    got = df.select(documents.normalize_markup("t")).first()[0].split("\n")
-    assert got == [
-        "Ver [la guía](docs/guia.md) ahora",
-        "## Título",
-        "< nota >",
-        "![](img/a.png)",
-        "inline $x_1$ y  fin",
-        "$$a=b$$",
-    ]
-    assert df.select(documents.normalize_markup("t", hugo=False)).first()[0] == text.replace("%%oculto%%", "")
-
-
 def test_publish_modes(vault):
     drafts_dropped = {r.path for r in documents.published_documents(vault.parsed).collect()}
     assert "b/d.md" not in drafts_dropped and "a.md" in drafts_dropped

@@ -159,12 +159,12 @@ def test_summary_report_lines(edge_raw):
     headings = [t for t in text if t.startswith("#")]
     assert headings == [report.TITLE, report.SECTION_SCOPE, report.SECTION_KPIS, report.SECTION_GLOSSARY,
                         report.SECTION_DISTRIBUTION, report.SECTION_TREND, report.SECTION_QUARANTINE]
-    assert "- **Periodo:** 2025-11-03 — 2025-12-11" in text
-    assert "| Media de satisfacción (1–10) | 6.00 |" in text and "| % NS/NC | 40.0 |" in text
+    assert "- Fechas: 2025-11-03 — 2025-12-11" in text
+    assert "| Nota media, de 1 a 10 | 6.00 |" in text and "| Sin nota, en % | 40.0 |" in text
     assert "| 2025-11-01 | 3 | 8.50 |" in text and "| NS/NC | 2 |" in text
     assert "| fecha_invalida;satisf_fuera_rango | 1 |" in text
     empty = lines(edge_raw.limit(0))
-    assert "- **Periodo:** NA — NA" in empty and "| Media de satisfacción (1–10) | NA |" in empty
+    assert "- Fechas: NA — NA" in empty and "| Nota media, de 1 a 10 | NA |" in empty
     assert report.NO_TREND in empty and report.NO_QUARANTINE in empty
     levels = [t for t in empty if any(t == f"| {lvl} | 0 |" for lvl in metrics.SCORE_LEVELS)]
     assert len(levels) == 11
