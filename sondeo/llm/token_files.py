@@ -16,7 +16,6 @@ follow each other by a hash of their text; those without an id come last.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -29,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sondeo.llm.chunks import ChunkTable
 from sondeo.llm.huffman import code_lengths, codes, decoding_table, pack, unpack
 from sondeo.llm.repeats import LAST, keyed
 from sondeo.llm.texts import materialize, slices
@@ -46,13 +44,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 class Encoder:
-    """Byte-level BPE. A space before a visible character always begins a new token, so chunks between such spaces are encoded once."""
+    """Byte-level BPE of whole texts. Each task builds its own model from the vocabulary."""
 
     def __init__(self, ranks: bytes, special: dict[str, int]):
-        self.ranks, self.special, self.table = ranks, special, None
+        self.ranks, self.special, self.model = ranks, special, None
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "special": self.special, "table": None}
+        return {"ranks": self.ranks, "special": self.special, "model": None}
 
     def _load(self) -> None:
         import base64
@@ -60,28 +58,16 @@ class Encoder:
         import tiktoken
 
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in self.ranks.splitlines() if line)}
-        model = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        tokens = {**{i: len(t) for t, i in ranks.items()}, **{i: len(t.encode()) for t, i in self.special.items()}}
-        sizes = np.zeros(max(tokens) + 1, np.int64)
-        sizes[list(tokens)] = list(tokens.values())
-
-        def encode(chunks: list[str]) -> list[np.ndarray]:
-            # Chunks after such a space are encoded in one go, and cut where their bytes end.
-            spaced = [bool(re.match(r" \S", c)) for c in chunks]
-            joined = [c for c, together in zip(chunks, spaced, strict=True) if together]
-            ids = np.array(model.encode("".join(joined), allowed_special="all"), np.int32)
-            ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(c.encode()) for c in joined])) + 1
-            cut = iter(np.split(ids, ends[:-1])) if joined else iter(())
-            return [next(cut) if together else model.encode(c, allowed_special="all") for c, together in zip(chunks, spaced, strict=True)]
-
-        self.table = ChunkTable(encode)
+        self.model = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and how many each text has."""
-        if self.table is None:
+        if self.model is None:
             self._load()
-        ids, sizes = self.table.look_up([re.split(r"(?= \S)", x) if x else [] for x in column.to_pylist()])
-        return np.insert(ids, np.cumsum(sizes), END_ID), sizes + 1
+        end = np.array([END_ID], np.uint32)
+        found = [self.model.encode_to_numpy(x.as_py() or "", allowed_special="all") for x in column]
+        ids = np.concatenate([part for x in found for part in (x, end)] or [end[:0]])
+        return ids.view(np.int32), np.fromiter(map(len, found), np.int64, len(found)) + 1
 
 
 def read_encoder(folder: str | None = None) -> Encoder:
