@@ -157,6 +157,33 @@ def _simple_yaml(block: str) -> dict:
     return data
 
 
+def _yaml_header(block: str):
+    """The header with all scalars as text, as written; plain nulls are None."""
+    import yaml
+
+    def scalar(loader, node):
+        return None if node.style is None and node.value in ("", "~", "null", "Null", "NULL") else node.value
+
+    loader = yaml.BaseLoader(block)
+    loader.yaml_constructors = {**loader.yaml_constructors, "tag:yaml.org,2002:str": scalar}
+    try:
+        return loader.get_single_data()
+    finally:
+        loader.dispose()
+
+
+def _toml_header(block: str) -> dict:
+    """The header, with dates and times kept as written."""
+    import tomllib
+
+    data = tomllib.loads(block)
+    for key, value in data.items():
+        if isinstance(value, (dt.date, dt.time)):
+            written = re.search(rf"""(?m)^\s*["']?{re.escape(key)}["']?\s*=\s*([0-9][0-9TtZz:+. -]*)""", block)
+            data[key] = written.group(1).strip() if written else value
+    return data
+
+
 def _parse_header(kind: str, block: str) -> dict:
     data: dict = {}
     try:
@@ -164,13 +191,11 @@ def _parse_header(kind: str, block: str) -> dict:
             import yaml
 
             try:
-                loaded = yaml.load(block or "", Loader=yaml.BaseLoader)
+                loaded = _yaml_header(block or "")
             except yaml.YAMLError:
                 loaded = _simple_yaml(block or "")
         elif kind == "+++":
-            import tomllib
-
-            loaded = tomllib.loads(block or "")
+            loaded = _toml_header(block or "")
         else:
             loaded = None
         if isinstance(loaded, dict):

@@ -20,12 +20,18 @@ from sondeo.functions.text import col_of
 
 FENCED_CODE = r"(?ms)^[ \t]*(```|~~~).*?(?:^[ \t]*\1[^\n]*$|\z)"
 INLINE_CODE = r"`[^`\n]+`"
+_LINK_URL = r"\((?:[^()\n]|\([^()\n]*\))*\)"
 LINK_TOKEN = (
     r"!?\[\[[^\[\]\n]*\]\]"
-    r"|!?\[[^\[\]\n]*\]\([^()\n]*\)"
+    r"|!?\[(?:[^\[\]\n]|!\[[^\[\]\n]*\]" + _LINK_URL + r")*\]" + _LINK_URL +
     r"""|<a\s[^>]*?href\s*=\s*["'][^"']*["'][^>]*>"""
 )
-_TAG_CHARS = r"[\p{L}\p{M}\p{Nd}\p{So}\p{Sk}_\-\x{200d}\x{fe0f}]"
+# Looks ahead without consuming, so the image inside a linked image is found as well.
+LINK_START = r"(?<!!)(?=(" + LINK_TOKEN + r"))"
+LINK_TITLE = r"""\s+(?:"[^"\n]*"|'[^'\n]*')\s*$"""
+# Signs such as the degree sign share a category with emoji; these blocks hold the emoji.
+_EMOJI = r"[\p{So}&&[\x{a9}\x{ae}\x{2122}-\x{3299}\x{1f000}-\x{1faff}]]\x{1f3fb}-\x{1f3ff}\x{200d}\x{fe0f}"
+_TAG_CHARS = r"[\p{L}\p{M}\p{Nd}_\-" + _EMOJI + "]"
 INLINE_TAG = r"(?m)(?:^|(?<= ))#(" + _TAG_CHARS + r"+(?:/" + _TAG_CHARS + r"+)*)"
 DIGITS_ONLY = r"^[0-9/]+$"
 
@@ -77,7 +83,7 @@ def _split_anchor(u: Column) -> tuple[Column, Column]:
 def extract_links(parsed: DataFrame) -> DataFrame:
     """One row per link occurrence with target, anchor, alias and kind."""
     tokens = parsed.select(
-        "path", F.posexplode(F.regexp_extract_all("masked", F.lit("(" + LINK_TOKEN + ")"), 1)).alias("pos", "tok")
+        "path", F.posexplode(F.regexp_extract_all("masked", F.lit(LINK_START), 1)).alias("pos", "tok")
     )
     tok = F.col("tok")
     is_wiki = tok.rlike(r"^!?\[\[")
@@ -87,7 +93,8 @@ def extract_links(parsed: DataFrame) -> DataFrame:
     wiki_target = F.regexp_extract(inner, r"^([^#|]*)", 1)
     wiki_anchor = F.when(inner.rlike(r"^[^#|]*#"), F.regexp_extract(inner, r"^[^#|]*#([^|]*)", 1))
     wiki_alias = F.when(inner.contains("|"), F.regexp_extract(inner, r"^[^|]*\|(.*)$", 1))
-    md_url = F.regexp_extract(tok, r"\]\(([^()]*)\)$", 1)
+    md_url = F.regexp_extract(tok, r"\]\(((?:[^()\n]|\([^()\n]*\))*)\)$", 1)
+    md_url = F.regexp_replace(md_url, LINK_TITLE, "")
     html_url = F.regexp_extract(tok, r"""href\s*=\s*["']([^"']*)["']""", 1)
     url = F.when(is_html, html_url).otherwise(md_url)
     url_target, url_anchor = _split_anchor(url)
@@ -245,3 +252,37 @@ def ambiguous_short_names(slugs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("slug")).alias("slugs"))
         .where(F.col("n") >= 2)
     )
+
+
+def external_references(links: DataFrame) -> DataFrame:
+    """External pages by address without scheme, query and fragment: in how many
+    documents they are linked, and how often."""
+    web = links.where(F.col("target").rlike(r"(?i)^https?://"))
+    address = F.regexp_replace(F.regexp_replace("target", r"(?i)^https?://", ""), r"(?s)[?#].*$", "")
+    domain = F.regexp_extract(address, r"^[^/]*", 0)
+    url = F.concat(F.lower(domain), F.regexp_extract(address, r"(?s)^[^/]*(.*)$", 1))
+    per_document = web.groupBy(url.alias("url"), "path").agg(F.count(F.lit(1)).alias("n"))
+    return per_document.groupBy("url").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n").alias("n"))
+
+
+def tag_cooccurrence(published: DataFrame) -> DataFrame:
+    """Pairs of tags that documents carry together, and in how many documents."""
+    tags = F.array_sort("all_tags")
+    pairs = F.flatten(
+        F.transform(tags, lambda a: F.transform(F.filter(tags, lambda b: b > a), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
+    )
+    return published.select(F.explode(pairs).alias("_p")).groupBy("_p.tag_a", "_p.tag_b").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def invalid_slugs(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Addresses of pages (``slug``) and aliases (``alias_slug``) that cannot be
+    published as they are, one row per broken rule."""
+    slugs = pages.select(F.lit("page").alias("kind"), "slug").unionByName(
+        aliases.select(F.lit("alias").alias("kind"), F.col("alias_slug").alias("slug"))
+    )
+    broken = F.array_compact(F.array(
+        F.when(F.col("slug").rlike(r"^[./]"), "start"),
+        F.when(F.col("slug").endswith("/"), "end"),
+        F.when(F.col("slug").rlike(r"[ #?&]"), "character"),
+    ))
+    return slugs.select("kind", "slug", F.explode(broken).alias("rule")).distinct()

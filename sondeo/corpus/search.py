@@ -52,8 +52,8 @@ def parse_queries(queries: DataFrame) -> DataFrame:
     hashed = q.startswith("#")
     rest = trim_unicode(F.substr(q, F.lit(2)))
     has_space = rest.rlike(WHITESPACE_RUN)
-    tag_part = F.regexp_extract(rest, r"^(\S+)", 1)
-    words_part = F.regexp_replace(rest, r"^\S+\s+", "")
+    parts = F.split(rest, WHITESPACE_RUN, 2)
+    tag_part, words_part = F.get(parts, F.lit(0)), F.get(parts, F.lit(1))
     tag_only = hashed & ~has_space
     tag_and_words = hashed & has_space
     text = F.when(tag_only, rest).when(tag_and_words, words_part).otherwise(q)
@@ -93,7 +93,7 @@ def search(index: DataFrame, parsed: DataFrame, doc_tags: DataFrame) -> DataFram
     )
     # A few matched tokens fan out to many postings: spread them first so the
     # fan-out runs in parallel even when AQE packs them into one partition.
-    matched = matched.repartition(matched.sparkSession.sparkContext.defaultParallelism)
+    matched = matched.repartition("query_id", "field", "token")
     hits = matched.join(index.select("field", "token", "slug", "first_pos"), ["field", "token"], "inner")
     per_doc = hits.groupBy("query_id", "field", "slug", "tag_filter", "_n_terms").agg(
         F.count_distinct("term_idx").alias("_matched"),

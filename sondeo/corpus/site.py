@@ -170,6 +170,22 @@ def natural_order_listing(published_fm: DataFrame, tree: DataFrame) -> DataFrame
     return numbered.select("folder", "child", "is_folder", F.col("_orden").cast("int").alias("orden"))
 
 
+def folder_page_listing(dated: DataFrame, tree: DataFrame) -> DataFrame:
+    """What each folder's page lists: subfolders, then pages, newest first, then by title."""
+    pages = dated.where(~is_index_slug("slug")).select(
+        parent_folder("slug").alias("folder"), F.col("slug").alias("child"), F.lit(False).alias("is_folder"), "title", "modified"
+    )
+    index_titles = dated.where(is_index_slug("slug")).select(F.col("slug").alias("_index"), F.col("title").alias("_title"))
+    folders = tree.where(F.col("folder") != "").join(index_titles, _folder_index_slug(F.col("folder")) == F.col("_index"), "left")
+    folders = folders.select(
+        F.col("parent").alias("folder"), F.col("folder").alias("child"), F.lit(True).alias("is_folder"),
+        F.coalesce("_title", last_segment("folder")).alias("title"), "modified",
+    )
+    order = [F.desc("is_folder"), F.desc_nulls_last("modified"), F.lower("title"), "child"]
+    numbered = number_rows(pages.unionByName(folders), ["folder"], order, out_col="_orden")
+    return numbered.select("folder", "child", "is_folder", "title", F.col("_orden").cast("int").alias("orden"))
+
+
 # --- outline ---------------------------------------------------------------
 
 HEADING = r"(?m)^(#{1,6}) +(.*)$"

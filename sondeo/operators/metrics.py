@@ -7,7 +7,7 @@ rounded half to even on the double value, as NumPy does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeo import spec
@@ -242,3 +242,37 @@ def null_counts(clean: DataFrame) -> DataFrame:
     )
     long = wide.where(F.col("_rows") > 0).unpivot("_rows", cols, "campo", "n_nulos")
     return long.select("campo", F.col("n_nulos").cast("bigint")).orderBy(F.desc("n_nulos"), "campo")
+
+
+def comment_word_scores(clean: DataFrame) -> DataFrame:
+    """Words of the comments, in how many responses each occurs, and their mean score."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("comentario", F.lit(r"[\p{L}\p{M}]+"), F.lit(0)), F.lower))
+    rows = clean.select(spec.SCORE, F.explode(words).alias("palabra"))
+    return rows.groupBy("palabra").agg(F.count(F.lit(1)).alias("respuestas"), _rounded_mean().alias("media_satisf"))
+
+
+def monthly_trend_revisions(versions: DataFrame) -> DataFrame:
+    """Months that each ingest run added to the trend or revised, before and after.
+
+    ``versions`` holds the latest row of each key in each run, validated. A version
+    adds to its month and takes back what the key's version before it had added,
+    so each run costs its own rows, not the whole history again.
+    """
+    score = F.col("satisfaccion_num")
+    is_clean = F.col("_quarantine_reason") == ""
+    added = F.struct(
+        F.when(is_clean, month_start("_fecha_ts")).alias("mes"), F.lit(1).alias("n"),
+        F.coalesce(score, F.lit(0)).alias("total"), score.isNotNull().cast("int").alias("scores"),
+    )
+    by_key = Window.partitionBy(spec.KEY).orderBy("_ingest_ts")
+    rows = versions.select(spec.KEY, "_ingest_ts", added.alias("_new")).withColumn("_old", F.lag("_new").over(by_key))
+    taken = F.struct("_old.mes", (-F.col("_old.n")).alias("n"), (-F.col("_old.total")).alias("total"), (-F.col("_old.scores")).alias("scores"))
+    changes = rows.select("_ingest_ts", F.explode(F.array("_new", taken)).alias("_c")).where(F.col("_c.mes").isNotNull())
+    sums = changes.groupBy("_ingest_ts", "_c.mes").agg(*[F.sum(f"_c.{c}").alias(c) for c in ("n", "total", "scores")])
+    by_month = Window.partitionBy("mes").orderBy("_ingest_ts")  # one row per run
+    n, total, scores = (F.sum(c).over(by_month) for c in ("n", "total", "scores"))
+    trend = sums.select("_ingest_ts", "mes", n.alias("encuestas"), round_half_even(F.try_divide(total.cast("double"), scores), 2).alias("media_satisf"))
+    trend = trend.withColumn("encuestas_antes", F.coalesce(F.lag("encuestas").over(by_month), F.lit(0).cast("long")))
+    trend = trend.withColumn("media_antes", F.lag("media_satisf").over(by_month))
+    same = (F.col("encuestas") == F.col("encuestas_antes")) & F.col("media_satisf").eqNullSafe(F.col("media_antes"))
+    return trend.where(~same).select("_ingest_ts", "mes", "encuestas_antes", "encuestas", "media_antes", "media_satisf")

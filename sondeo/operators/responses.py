@@ -53,6 +53,12 @@ def latest_per_key(raw: DataFrame) -> DataFrame:
     return agg.select(*[F.col(f"_w.{c}").alias(c) for c in cols], KEY_COL, "n_versiones")
 
 
+def latest_per_run(raw: DataFrame) -> DataFrame:
+    """The latest row of each key in each ingest run. Rows without a key are left out."""
+    keyed = with_response_key(raw).where(F.col(KEY_COL).isNotNull())
+    return keyed.groupBy(KEY_COL, "_ingest_ts").agg(F.max(_winner_struct(raw.columns)).alias("_w")).select(*[F.col(f"_w.{c}").alias(c) for c in raw.columns])
+
+
 def evicted_rows(raw: DataFrame) -> DataFrame:
     """Rows that lost to a later version of their key, once per occurrence.
 

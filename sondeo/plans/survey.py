@@ -7,11 +7,16 @@ returns a lazy DataFrame. Nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sondeo import spec
 from sondeo.operators import audits, metrics, responses
-from sondeo.session import read_table
+from sondeo.session import read_table, work_dir
+from sondeo.sinks.tables import write_table
 
 # Columns every layer computation needs: the key and the version order.
 _BASE = [spec.KEY, *spec.VERSION_ORDER]
@@ -156,3 +161,33 @@ def score_parse_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     return audits.exact_duplicate_rows(_raw(spark, base))
+
+
+def comment_word_scores(spark: SparkSession, base: str) -> DataFrame:
+    """What people write about when they are content, and when they aren't."""
+    return metrics.comment_word_scores(_clean(spark, base, [*_KPI, "comentario"]))
+
+
+def monthly_trend_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How late responses and corrections changed the monthly trend, run by run."""
+    return metrics.monthly_trend_revisions(responses.validate(responses.latest_per_run(_raw(spark, base, _KPI))))
+
+
+def replace_layer_tables(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Replace the catalog tables of the three layers, and count the rows they hold.
+
+    Each run writes new files below ``folder`` (by default, the shared work folder) and
+    then points the tables at them, so queries that still read the old files go on.
+    """
+    raw = _raw(spark, base)
+    layers = {
+        "raw_encuestas": raw,
+        "clean_encuestas": responses.clean_responses(raw),
+        "quarantine_encuestas": responses.quarantine_responses(raw),
+    }
+    target = f"{folder.rstrip('/')}/{uuid.uuid4().hex}" if folder else work_dir(spark, "layers")
+    counts = []
+    for name, layer in layers.items():
+        write_table(layer, name, location=f"{target}/{name}")
+        counts.append(spark.table(name).agg(F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas")).select("tabla", "filas"))
+    return reduce(DataFrame.unionByName, counts)

@@ -7,6 +7,7 @@ Each job takes ``(spark, base)`` where ``base`` holds ``notes.parquet``
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ from sondeo.sinks.site import publish_site
 
 SITE_URL = "https://example.com"
 SITE_INDEX_SCHEMA = "slug string, file_path string, title string, links array<string>, tags array<string>, content string"
+END_OF_TIME = dt.datetime(9999, 12, 31)
 GRAPH_SEED = "index"
 GRAPH_DEPTH = 1
 
@@ -222,6 +224,26 @@ def natural_order_listing(spark: SparkSession, base: str) -> DataFrame:
     return site.natural_order_listing(published, tree)
 
 
+def folder_page_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Children of every folder page. Documents dated by the build itself count as newest."""
+    v = load_vault(spark, base)
+    dated = site.dated_titles(v.published, v.dates(now=END_OF_TIME))
+    return site.folder_page_listing(dated, site.folder_tree(dated))
+
+
+def external_references(spark: SparkSession, base: str) -> DataFrame:
+    return links.external_references(links.extract_links(load_vault(spark, base).published))
+
+
+def tag_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    return links.tag_cooccurrence(load_vault(spark, base).published)
+
+
+def invalid_slugs(spark: SparkSession, base: str) -> DataFrame:
+    v = load_vault(spark, base)
+    return links.invalid_slugs(documents.slugify_paths(v.notes), v.aliases())
+
+
 def site_index_rows(v: Vault, parsed: DataFrame | None = None) -> DataFrame:
     """Content-index rows for the published documents of ``parsed``."""
     parsed = parsed if parsed is not None else v.parsed
