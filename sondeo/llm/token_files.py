@@ -37,6 +37,7 @@ from sondeo.storage import create, read_range
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 END_ID = 0
+BLOCK_BYTES = 1 << 20  # of text; a longer text has a block of its own
 HEADER = "<4sIQIQ"  # name, documents, ids, checkpoints, bytes of bits
 NAME = b"TOK1"
 # How byte-level BPE vocabularies of this family cut text before merging.
@@ -80,10 +81,14 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs in ``ids``. At most one row per id of the vocabulary reaches the driver."""
 
     def count(batches):
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32))
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+            for ids in batch.column("ids"):
+                counts = np.bincount(np.frombuffer(ids.as_buffer(), np.int32), minlength=len(total))
+                counts[: len(total)] += total
+                total = counts
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
     counted = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     result = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
@@ -116,7 +121,7 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str) -> tuple[D
 
     def encode(batches):
         part, place = TaskContext.get().partitionId(), 0
-        for piece in slices(batches, "text", 1 << 22):
+        for piece in slices(batches, "text", BLOCK_BYTES):
             ids, sizes = encoder(piece.column("text"))
             arrays = [pa.array([part]), pa.array([place]), pa.array([piece.column("rank").to_pylist()]), pa.array([sizes.tolist()])]
             yield pa.RecordBatch.from_arrays([*arrays, pa.array([ids.astype("<i4").tobytes()])], ["part", "place", "docs", "sizes", "ids"])
@@ -133,7 +138,8 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str) -> tuple[D
     def write(batches):
         rows, part, out = [], None, None
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 if row["part"] != part:
                     if out:
                         out.close()
