@@ -128,6 +128,32 @@ def test_near_copies_share_a_class(spark, tables, documents):
     assert of[0] == of[0] and len({of[i] for i in range(19, 32)}) == 13
 
 
+@pytest.mark.parametrize("hot", [near_copies.HOT, 40])
+def test_no_link_near_the_threshold_is_lost(spark, tables, monkeypatch, hot):
+    """Texts drift away from each other word by word, so that many pairs lie close to the threshold."""
+    monkeypatch.setattr(near_copies, "HOT", hot)
+    draw = np.random.default_rng(3)
+    texts = []
+    for family in range(6):
+        words = [f"f{family}w{i}" for i in range(150)]
+        for i in range(25):
+            copy = list(words)
+            for at in draw.integers(0, 150, 4):
+                copy[at] = f"new{family}x{i}x{at}"
+            texts.append(copy)
+            words = copy if i % 3 else words
+    sets = [{tuple(x[i : i + 5]) for i in range(len(x) - 4)} for x in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if x == high else x for x in want]
+    assert 6 < len(set(want)) < len(texts)
+    found = near_copies.near_copy_report(spark, tables(documents=[(i, " ".join(x)) for i, x in enumerate(texts)]))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
+
+
 def test_posterior_limit_keeps_pairs_at_the_threshold():
     draws = np.random.default_rng(1).binomial(48, 0.8, 100_000)
     assert (draws >= near_copies.least_agreement(48)).mean() > 0.995
