@@ -42,16 +42,17 @@ def escape_html(c) -> Column:
 
 
 def description(text, fm_description) -> Column:
-    """Front-matter description, else whole sentences of the plain text up
-    to 150 characters (at least one), cut at 300 with '...'."""
+    """Front-matter description, else the leading whole sentences of the plain text
+    that fit in 150 characters (at least one), cut at 300 with '...'."""
     sentences = F.filter(F.split(col_of(text), r"(?<=[.!?])\s+"), lambda x: x != "")
-    acc = F.aggregate(
-        sentences,
-        F.lit(""),
-        lambda a, x: F.when(F.length(a) >= DESCRIPTION_TARGET, a).otherwise(
-            F.when(a == "", x).otherwise(F.concat(a, F.lit(" "), x))
-        ),
-    )
+
+    def add(so_far: Column, sentence: Column) -> Column:
+        longer = F.concat_ws(" ", so_far["text"], sentence)
+        fits = so_far["open"] & (so_far["text"].isNull() | (F.length(longer) <= DESCRIPTION_TARGET))
+        return F.struct(F.when(fits, longer).otherwise(so_far["text"]).alias("text"), fits.alias("open"))
+
+    start = F.struct(F.lit(None).cast("string").alias("text"), F.lit(True).alias("open"))
+    acc = F.aggregate(sentences, start, add, lambda x: F.coalesce(x["text"], F.lit("")))
     cut = F.when(F.length(acc) > DESCRIPTION_MAX, F.concat(F.substring(acc, 1, DESCRIPTION_MAX), F.lit("..."))).otherwise(acc)
     return escape_html(F.coalesce(col_of(fm_description), cut))
 

@@ -126,8 +126,7 @@ def _best_window_start(words: Column, terms: Column) -> Column:
     """Start of the 30-word window with the most matching words, the last
     one on ties. Only two kinds of start can be that window: a matching
     word's position (the count drops right after it) and the last possible
-    start, so only those are scored, over the short list of match
-    positions."""
+    start. Positions are sorted, so a window's matches are among the next 30."""
     n = F.size(words)
     last_start = F.greatest(n - SNIPPET_WINDOW, F.lit(0))
     positions = F.filter(
@@ -135,17 +134,15 @@ def _best_window_start(words: Column, terms: Column) -> Column:
         lambda i: (i < n) & F.exists(terms, lambda t: F.lower(F.element_at(words, i + 1)).startswith(t)),
     )
 
+    def window(matches: Column, start: Column) -> Column:
+        return F.struct(F.size(matches).alias("matches"), start.alias("start"))
+
     def score(pos: Column) -> Column:
-        starts = F.concat(F.filter(pos, lambda p: p <= last_start), F.array(last_start))
-        best = F.aggregate(
-            starts,
-            F.struct(F.lit(-1).alias("c"), F.lit(0).alias("s")),
-            lambda acc, st: F.when(
-                F.size(F.filter(pos, lambda p: (p >= st) & (p < st + SNIPPET_WINDOW))) >= acc["c"],
-                F.struct(F.size(F.filter(pos, lambda p: (p >= st) & (p < st + SNIPPET_WINDOW))).alias("c"), st.alias("s")),
-            ).otherwise(acc),
+        at_match = F.transform(
+            pos, lambda p, k: window(F.filter(F.slice(pos, k + 1, F.lit(SNIPPET_WINDOW)), lambda q: q < p + SNIPPET_WINDOW), p)
         )
-        return best["s"]
+        at_end = window(F.filter(pos, lambda p: p >= last_start), last_start)
+        return F.array_max(F.concat(F.filter(at_match, lambda x: x["start"] <= last_start), F.array(at_end)))["start"]
 
     return let(positions, score)
 
@@ -162,9 +159,8 @@ def snippets(hits: DataFrame, parsed: DataFrame, content: DataFrame) -> DataFram
     base = hits.select("query_id", "slug").join(content_queries, "query_id", "inner")
     words = F.filter(F.split(trim_unicode("content"), WHITESPACE_RUN), lambda w: w != "")
     base = base.join(content.select("slug", words.alias("words")), "slug", "inner")
-    # Few rows, much CPU each: spread the hits over the cores before the
-    # per-row work, whatever size AQE would give the joined partitions.
-    base = base.repartition(base.sparkSession.sparkContext.defaultParallelism)
+    # Few rows, much CPU each: spread the hits before the per-row work.
+    base = base.repartition("query_id", "slug")
     best = _best_window_start(F.col("words"), F.col("terms"))
     start = F.greatest(best - SNIPPET_WINDOW, F.lit(0))
     out = base.withColumn("_start", start).withColumn("_n", F.size("words"))

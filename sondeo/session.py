@@ -32,13 +32,10 @@ def build_session(master: str | None = None, app_name: str = "sondeo", conf: dic
     return builder.getOrCreate()
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``partitions`` tasks (default: the
-    cluster's cores) when it arrives in fewer, so CPU-heavy per-row work
-    (parsing text, sniffing files) runs in parallel. Inputs that already have
-    that many partitions are returned as they are, without a shuffle."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+def spread(df: DataFrame, key: str = "path") -> DataFrame:
+    """Deal rows out by ``key``, so that CPU-heavy work per row (parsing text, sniffing files) runs in
+    parallel however few files the table has. Adaptive execution sizes the partitions."""
+    return df.repartition(key)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

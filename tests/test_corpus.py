@@ -237,7 +237,6 @@ def test_descriptions(spark):
     v = Vault(notes, spark.createDataFrame([], "commit_id string, path string, commit_ts timestamp_ntz"))
     got = {r.path: r.description for r in render.describe_documents(v.parsed).collect()}
     assert got["a.md"] == "Hecho a mano"
-    b = got["b.md"]
-    assert b.startswith("T Frase 0 con &amp; texto. Frase 1") and b.endswith("texto.")
-    assert 150 <= len(b.replace("&amp;", "&")) < 200
+    # Seven sentences take 148 characters; the eighth would not fit in 150.
+    assert got["b.md"] == "T " + " ".join(f"Frase {i} con &amp; texto." for i in range(7))
     assert got["c.md"].endswith("...") and len(got["c.md"]) == 303
