@@ -128,6 +128,17 @@ def test_near_copies_share_a_class(spark, tables, documents):
     assert of[0] == of[0] and len({of[i] for i in range(19, 32)}) == 13
 
 
+def test_classes_without_an_id_of_their_own_stay_apart(spark, tables):
+    story = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    documents = [(None, story[0]), (None, story[1]), (None, story[1] + " end"), (7, story[2]), (7, story[3]), (8, story[3]), (9, story[4]), (None, story[4])]
+    base = tables(documents=documents)
+    left = near_copies.one_of_each(spark.read.parquet(f"{base}/documents.parquet")).collect()
+    assert Counter((r.doc_id, r.text[0]) for r in left) == Counter([(None, "a"), (None, "b"), (7, "c"), (7, "d"), (9, "e")])
+    found = near_copies.near_copy_report(spark, base).collect()
+    assert sorted(Counter(r.class_id for r in found).values()) == [1, 1, 2, 2, 2]
+    assert {r.class_id for r in found if r.doc_id == 9} == {9}
+
+
 @pytest.mark.parametrize("hot", [near_copies.HOT, 40])
 def test_no_link_near_the_threshold_is_lost(spark, tables, monkeypatch, hot):
     """Texts drift away from each other word by word, so that many pairs lie close to the threshold."""
