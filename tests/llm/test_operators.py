@@ -165,6 +165,50 @@ def test_no_link_near_the_threshold_is_lost(spark, tables, monkeypatch, hot):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
 
 
+def test_missing_links_connect_what_a_comparison_of_all_pairs_connects():
+    draw = np.random.default_rng(4)
+    sets = []
+    for _ in range(5):
+        shingles = draw.integers(0, 1 << 60, 100)
+        sets += [np.unique(np.where(draw.random(100) < draw.choice([0.02, 0.1, 0.15]), draw.integers(0, 1 << 60, 100), shingles)) for _ in range(30)]
+
+    def joined(component, links):
+        for a, b in links:
+            component = np.where(component == component[b], component[a], component)
+        return len(np.unique(component)), {tuple(np.flatnonzero(component == c)) for c in component}
+
+    true = {(a, b) for a in range(150) for b in range(a) if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
+    for start in (np.arange(150), np.arange(150) // 2 * 2):
+        found = near_copies.missing_links(np.concatenate(sets).astype(np.uint64), np.array([len(x) for x in sets]), start)
+        assert {(max(a, b), min(a, b)) for a, b, _ in found} <= true
+        assert joined(start, [x[:2] for x in found]) == joined(start, true)
+        assert len(found) == len(np.unique(start)) - joined(start, true)[0] > 0
+
+
+def test_texts_just_below_the_similarity_hide_no_link(spark, tables):
+    """Most texts resemble each other too little to be copies, but enough to meet. Each has a real partner."""
+    draw = np.random.default_rng(8)
+    texts = []
+    for i in range(220):
+        one = [f"w{at}" for at in range(400)]
+        for at in draw.choice(80, 6, replace=False) * 5:
+            one[at] = f"x{i}at{at}"
+        other = list(one)
+        for at in draw.choice(80, 8, replace=False) * 5:
+            other[at] = f"y{i}at{at}"
+        texts += [one, other]
+    sets = [{hash(tuple(x[i : i + 5])) for i in range(len(x) - 4)} for x in texts]
+    want = np.arange(len(texts))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if shared >= 0.8 * (len(sets[a]) + len(sets[b]) - shared):
+                want[want == max(want[a], want[b])] = min(want[a], want[b])
+    assert len(set(want)) > 100
+    found = near_copies.near_copy_report(spark, tables(documents=[(i, " ".join(x)) for i, x in enumerate(texts)]))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
+
+
 def test_posterior_limit_keeps_pairs_at_the_threshold():
     draws = np.random.default_rng(1).binomial(48, 0.8, 100_000)
     assert (draws >= near_copies.least_agreement(48)).mean() > 0.995
