@@ -185,8 +185,11 @@ def test_missing_links_connect_what_a_comparison_of_all_pairs_connects():
         assert len(found) == len(np.unique(start)) - joined(start, true)[0] > 0
 
 
-def test_texts_just_below_the_similarity_hide_no_link(spark, tables):
+@pytest.mark.parametrize("large", [{}, {"HOT": 100, "HUBS": 4}, {"SLICE_SHINGLES": 30_000}])
+def test_texts_just_below_the_similarity_hide_no_link(spark, tables, monkeypatch, large):
     """Most texts resemble each other too little to be copies, but enough to meet. Each has a real partner."""
+    for name, value in large.items():
+        monkeypatch.setattr(near_copies, name, value)
     draw = np.random.default_rng(8)
     texts = []
     for i in range(220):
