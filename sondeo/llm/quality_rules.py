@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs have a proven limit on falsely rejected documents.
 
-Each rule compares one measure of a document with a cutoff of the document's
-stratum (its language). Labelled documents are split by a hash of their id.
-One half proposes the cutoff that separates bad from good documents best; the
-other half must then prove it: with the exact binomial tail, the rule rejects
-at most its share of ``max_rejected`` of the acceptable documents. The error
-level is divided among all rules and strata (Bonferroni), so all cutoffs hold
-together. A rule that can't be proven in a stratum isn't applied there.
+Several measures of a document give points: the more, the surer it is that documents with so much are bad.
+The most that one of them gives, the score, is compared with one cutoff of the document's stratum (its language).
+Labelled documents are split by a hash of their id. One half, with all strata together, sets the points, and
+rates the cutoffs by how well they separate bad from good documents; the
+other half must prove the one that is used: with the exact binomial tail, it rejects
+at most ``max_rejected`` of the acceptable documents. The error level is divided among
+the strata (Bonferroni), so all cutoffs hold together. With one score, a stratum needs few labels:
+with four strata, 86 acceptable documents can prove a cutoff. One that can't be proven isn't applied.
 
 A fixed base rule rejects texts of under 50 words, and those in which more than half of
 the words repeat. Null and empty texts have no words, so the base rule
@@ -20,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -32,7 +33,7 @@ from sondeo.session import read_table
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 COUNTS = [*BASE, "n_lines", "n_capitals", "n_listed"]
 
-# What each rule compares with its cutoff, in whole steps: the higher, the worse.
+# What each rule gives points for, in whole steps: the higher, the worse.
 RULES = {
     "symbols": "100 * n_symbols div greatest(n_words, 1)",
     "repeated_words": "100 * n_repeat_words div greatest(n_words, 1)",
@@ -45,6 +46,10 @@ MAX_REJECTED = 0.05
 ERROR_LEVEL = 0.05
 #: Rejecting one good document must buy at least so many bad ones.
 PRICE = 100
+#: The most points of a rule. Each doubles the odds that a document is bad.
+MOST_POINTS = 10
+#: The points of a single listed word: 97% of the documents that have it are toxic, which are odds of 32 to 1.
+LISTED_POINTS = 5
 #: Labelled documents that the word list is learned from, and its longest length.
 LIST_SAMPLE = 20_000
 LIST_TERMS = 5_000
@@ -139,24 +144,55 @@ def binomial_tail(rejected: pd.Series, total: pd.Series, rate: pd.Series) -> pd.
     return pd.Series([tail(int(k), int(n), float(p)) for k, n, p in zip(rejected, total, rate, strict=True)])
 
 
+def learn_points(measured: DataFrame, labels: DataFrame) -> dict[str, list[int]]:
+    """For each rule, the steps from which on it gives one point, two points, and so on."""
+    steps = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.expr(e).cast("long").alias("step")) for n, e in RULES.items()]))
+    counted = (
+        measured.select(F.col("row.doc_id").alias("doc_id"), steps.alias("r"))
+        .join(clean_labels(labels).where(_proposes(F.col("doc_id"))), "doc_id")
+        .groupBy("r.rule", F.least("r.step", F.lit(1000)).alias("step"))
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+        .toPandas()
+    )
+    points = {}
+    for rule in RULES:
+        own = counted[(counted.rule == rule) & (counted.step > 0)].sort_values("step", ascending=False)
+        odds = own.bad.cumsum() / (own.good.cumsum() + 1)
+        reached = [own.step[odds >= 2**k] for k in range(1, MOST_POINTS + 1)]
+        points[rule] = [int(x.min()) for x in reached if len(x)]
+    # The list was learned from the same documents: one word counts for no more than the list asks for, each doubling for one more.
+    points["listed_words"] = points["listed_words"][:LISTED_POINTS]
+    points["listed_words"] += [points["listed_words"][-1] * 2**k for k in range(1, 6) if points["listed_words"]]
+    return points
+
+
+def given(points: dict[str, list[int]]) -> dict[str, Column]:
+    """The points that each rule gives a measured document."""
+    return {r: reduce(lambda a, b: a + b, [(F.expr(RULES[r]) >= x).cast("int") for x in steps], F.lit(0)) for r, steps in points.items()}
+
+
+def score(points: dict[str, list[int]]) -> Column:
+    """The points of the rule that gives most."""
+    return F.greatest(*given(points).values())
+
+
 def fit_cutoffs(
     measured: DataFrame,
     labels: DataFrame,
+    points: dict[str, list[int]],
     stratum: str = "lang",
     max_rejected: float = MAX_REJECTED,
     error_level: float = ERROR_LEVEL,
 ) -> DataFrame:
-    """Proven cutoffs: ``stratum``, ``rule``, ``cutoff`` (a document at or above it goes), ``rejected`` and
+    """Proven cutoffs: ``stratum``, ``cutoff`` (a document whose score reaches it goes), ``rejected`` and
     ``total`` acceptable documents of the proving half, and the tail probability ``p``.
 
-    All labelled documents count. They are reduced to one row per stratum, rule
-    and step before any of them meet.
+    All labelled documents count. They are reduced to one row per stratum and score before any of them meet.
     """
-    steps = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.expr(e).cast("long").alias("step")) for n, e in RULES.items()]))
     binned = (
-        measured.select(F.col("row.doc_id").alias("doc_id"), F.col(f"row.{stratum}").alias("stratum"), steps.alias("r"))
+        measured.select(F.col("row.doc_id").alias("doc_id"), F.col(f"row.{stratum}").alias("stratum"), score(points).alias("score"))
         .join(clean_labels(labels), "doc_id")
-        .groupBy("stratum", "r.rule", F.least("r.step", F.lit(1000)).alias("step"))
+        .groupBy("stratum", "score")
         .agg(*[
             F.count(F.when(half & kind, 1)).alias(name)
             for name, half, kind in (
@@ -166,36 +202,32 @@ def fit_cutoffs(
             )
         ])
     )
-    group = Window.partitionBy("stratum", "rule")
-    above = group.orderBy(F.desc("step"))
+    group = Window.partitionBy("stratum")
+    above = group.orderBy(F.desc("score"))
     tested = (
         binned.select(
-            "stratum", "rule", "step",
+            "stratum", "score",
             (F.sum("bad").over(above) - PRICE * F.sum("good").over(above)).alias("gain"),
             F.sum("proof").over(above).alias("rejected"),
             F.sum("proof").over(group).alias("total"),
         )
-        .where("gain > 0 and step > 0")
-        .groupBy("stratum", "rule")
-        .agg(F.max_by(F.struct(F.col("step").alias("cutoff"), "rejected", "total"), F.struct("gain", "step")).alias("best"))
-        .select("stratum", "rule", "best.*")
+        .where("gain > 0 and score > 0")
     )
     strata = binned.agg(F.count_distinct(F.coalesce("stratum", F.lit(""))).alias("strata"))
-    level = error_level / (len(RULES) * max(1, strata.first().strata))
-    p = binomial_tail("rejected", "total", F.lit(max_rejected / len(RULES)))
-    return tested.withColumn("p", p).where(F.col("p") <= level)
+    level = error_level / max(1, strata.first().strata)
+    # Higher cutoffs reject fewer, so they are proven as well: tested from the highest down, they share one error level.
+    proven = tested.withColumn("p", binomial_tail("rejected", "total", F.lit(max_rejected))).where(F.col("p") <= level)
+    best = F.max_by(F.struct(F.col("score").alias("cutoff"), "rejected", "total", "p"), F.struct("gain", "score"))
+    return proven.groupBy("stratum").agg(best.alias("best")).select("stratum", "best.*")
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Add ``base_failed``, ``failed_rules`` and ``kept`` to measured documents."""
-    limits = cutoffs.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
-    limits = limits.select(F.struct(F.col("stratum"), *[F.col(r) for r in RULES]).alias("limit"))
+def judge(measured: DataFrame, points: dict[str, list[int]], cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Add ``base_failed``, ``failed_rules`` (those that gave points, if the score reaches the cutoff) and ``kept`` to measured documents."""
+    limits = cutoffs.select(F.struct("stratum", "cutoff").alias("limit"))
     if limits.count() <= BROADCAST_ROWS:
         limits = F.broadcast(limits)
-    broken = reduce(
-        lambda a, b: F.concat(a, b),
-        [F.when(F.expr(e) >= F.col(f"limit.{r}"), F.array(F.lit(r))).otherwise(F.array().cast("array<string>")) for r, e in RULES.items()],
-    )
+    gave = F.array_compact(F.array(*[F.when(n > 0, F.lit(r)) for r, n in given(points).items()]))
+    broken = F.when(score(points) >= F.col("limit.cutoff"), gave).otherwise(F.array().cast("array<string>"))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         measured.join(limits, F.col(f"row.{stratum}").eqNullSafe(F.col("limit.stratum")), "left")
@@ -206,20 +238,21 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     )
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, DataFrame, DataFrame]:
-    """The word list, the measured documents (``doc_id`` and ``lang`` carried) and the cutoffs."""
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, DataFrame, dict[str, list[int]], DataFrame]:
+    """The word list, the measured documents (``doc_id`` and ``lang`` carried), the points and the cutoffs."""
     listed = learn_listed_terms(docs, labels)
     measured = materialize(measure(docs, listed, ["doc_id", "lang"]), "measures")
-    return listed, measured, materialize(fit_cutoffs(measured, labels), "cutoffs")
+    points = learn_points(measured, labels)
+    return listed, measured, points, materialize(fit_cutoffs(measured, labels, points), "cutoffs")
 
 
 def judge_documents(spark: SparkSession, base: str) -> DataFrame:
     """The verdict on every document, with its counts."""
-    _, measured, cutoffs = fit(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
-    return judge(measured, cutoffs).select(F.col("row.doc_id").alias("doc_id"), *BASE, "base_failed", "kept", "failed_rules")
+    _, measured, points, cutoffs = fit(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    return judge(measured, points, cutoffs).select(F.col("row.doc_id").alias("doc_id"), *BASE, "base_failed", "kept", "failed_rules")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    listed, _, cutoffs = fit(docs, labels)
-    return judge(measure(docs, listed, docs.columns), cutoffs).where("kept").select("row.*")
+    listed, _, points, cutoffs = fit(docs, labels)
+    return judge(measure(docs, listed, docs.columns), points, cutoffs).where("kept").select("row.*")

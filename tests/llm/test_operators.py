@@ -274,6 +274,14 @@ def test_rules_catch_what_labels_show_and_spare_the_rest(spark, data_dir):
         assert table.kept[table.quality == 0].mean() < most
 
 
+def test_smaller_languages_have_a_proven_cutoff(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
+    table = quality_rules.judge_documents(spark, base).join(docs.select("doc_id", "lang"), "doc_id").join(labels.where("toxic = 1"), "doc_id").toPandas()
+    assert table.lang.nunique() == 4
+    assert (table.groupby("lang").kept.mean() < 0.7).all()
+
+
 @pytest.mark.parametrize("report", [
     contamination.contamination_report, passage_dedup.passage_report, span_dedup.span_report, line_dedup.line_report,
     near_copies.near_copy_report, pieces.piece_report, token_files.token_report, warc.archive_report,
