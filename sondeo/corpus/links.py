@@ -20,19 +20,30 @@ from sondeo.functions.text import col_of
 
 FENCED_CODE = r"(?ms)^[ \t]*(```|~~~).*?(?:^[ \t]*\1[^\n]*$|\z)"
 INLINE_CODE = r"`[^`\n]+`"
-_LINK_URL = r"\((?:[^()\n]|\([^()\n]*\))*\)"
+# Possessive groups ("++", "*+") never back up, so an address may have any length, such as that of an embedded image.
+_LINK_URL = r"\((?:[^()\n]++|\([^()\n]*+\))*+\)"
+WIKI_EMBED = r"(?<!!)!\[\[[^\[\]\n]*+\]\]"
 LINK_TOKEN = (
-    r"!?\[\[[^\[\]\n]*\]\]"
-    r"|!?\[(?:[^\[\]\n]|!\[[^\[\]\n]*\]" + _LINK_URL + r")*\]" + _LINK_URL +
+    r"!?\[\[[^\[\]\n]*+\]\]"
+    r"|!?\[(?:[^\[\]\n!]++|!(?!\[)|!\[[^\[\]\n]*+\]" + _LINK_URL + r")*+\]" + _LINK_URL +
     r"""|<a\s[^>]*?href\s*=\s*["'][^"']*["'][^>]*>"""
 )
 # Looks ahead without consuming, so the image inside a linked image is found as well.
-LINK_START = r"(?<!!)(?=(" + LINK_TOKEN + r"))"
+LINK_START = r"(?=[!\[<])(?<!!)(?=(" + LINK_TOKEN + r"))"
 LINK_TITLE = r"""\s+(?:"[^"\n]*"|'[^'\n]*')\s*$"""
-# Signs such as the degree sign share a category with emoji; these blocks hold the emoji.
-_EMOJI = r"[\p{So}&&[\x{a9}\x{ae}\x{2122}-\x{3299}\x{1f000}-\x{1faff}]]\x{1f3fb}-\x{1f3ff}\x{200d}\x{fe0f}"
+# Emoji below U+10000, by the Unicode emoji data.
+EMOJI = (
+    "a9 ae 203c 2049 2122 2139 2194-2199 21a9-21aa 231a-231b 2328 23cf 23e9-23f3 23f8-23fa 24c2 25aa-25ab 25b6 25c0 25fb-25fe "
+    "2600-2604 260e 2611 2614-2615 2618 261d 2620 2622-2623 2626 262a 262e-262f 2638-263a 2640 2642 2648-2653 265f-2660 2663 "
+    "2665-2666 2668 267b 267e-267f 2692-2697 2699 269b-269c 26a0-26a1 26a7 26aa-26ab 26b0-26b1 26bd-26be 26c4-26c5 26c8 "
+    "26ce-26cf 26d1 26d3-26d4 26e9-26ea 26f0-26f5 26f7-26fa 26fd 2702 2705 2708-270d 270f 2712 2714 2716 271d 2721 2728 "
+    "2733-2734 2744 2747 274c 274e 2753-2755 2757 2763-2764 2795-2797 27a1 27b0 27bf 2934-2935 2b05-2b07 2b1b-2b1c 2b50 2b55 "
+    "3030 303d 3297 3299"
+)
+_EMOJI = "".join("-".join(rf"\x{{{end}}}" for end in run.split("-")) for run in EMOJI.split())
+_EMOJI += r"[\p{So}&&[\x{1f000}-\x{1faff}]]\x{1f3fb}-\x{1f3ff}\x{200d}\x{fe0f}"
 _TAG_CHARS = r"[\p{L}\p{M}\p{Nd}_\-" + _EMOJI + "]"
-INLINE_TAG = r"(?m)(?:^|(?<= ))#(" + _TAG_CHARS + r"+(?:/" + _TAG_CHARS + r"+)*)"
+INLINE_TAG = r"(?m)(?:^|(?<= ))#(" + _TAG_CHARS + r"++(?:/" + _TAG_CHARS + r"++)*+)"
 DIGITS_ONLY = r"^[0-9/]+$"
 
 IMAGE_EXT = ["png", "jpg", "jpeg", "gif", "bmp", "svg", "webp"]
@@ -80,6 +91,25 @@ def _split_anchor(u: Column) -> tuple[Column, Column]:
     return target, anchor
 
 
+def wiki_target(tok: Column) -> tuple[Column, Column]:
+    """Target and anchor (null if it has none) of a wiki link or embed."""
+    inner = F.regexp_extract(tok, r"^!?\[\[(.*)\]\]$", 1)
+    anchor = F.when(inner.rlike(r"^[^#|]*#"), F.regexp_extract(inner, r"^[^#|]*#([^|]*)", 1))
+    return F.regexp_extract(inner, r"^([^#|]*)", 1), anchor
+
+
+def embed_type(target: Column) -> Column:
+    """What an embedded target is, by its extension."""
+    ext = F.lower(F.regexp_extract(target, r"\.([^./]+)$", 1))
+    return (
+        F.when(ext.isin(IMAGE_EXT), "image")
+        .when(ext.isin(VIDEO_EXT), "video")
+        .when(ext.isin(AUDIO_EXT), "audio")
+        .when(ext == "pdf", "pdf")
+        .otherwise("note")
+    )
+
+
 def extract_links(parsed: DataFrame) -> DataFrame:
     """One row per link occurrence with target, anchor, alias and kind."""
     tokens = parsed.select(
@@ -90,21 +120,20 @@ def extract_links(parsed: DataFrame) -> DataFrame:
     is_html = tok.startswith("<")
     is_bang = tok.startswith("!")
     inner = F.regexp_extract(tok, r"^!?\[\[(.*)\]\]$", 1)
-    wiki_target = F.regexp_extract(inner, r"^([^#|]*)", 1)
-    wiki_anchor = F.when(inner.rlike(r"^[^#|]*#"), F.regexp_extract(inner, r"^[^#|]*#([^|]*)", 1))
+    target_text, anchor_text = wiki_target(tok)
     wiki_alias = F.when(inner.contains("|"), F.regexp_extract(inner, r"^[^|]*\|(.*)$", 1))
-    md_url = F.regexp_extract(tok, r"\]\(((?:[^()\n]|\([^()\n]*\))*)\)$", 1)
+    md_url = F.regexp_extract(tok, r"\]\(((?:[^()\n]++|\([^()\n]*+\))*+)\)$", 1)
     md_url = F.regexp_replace(md_url, LINK_TITLE, "")
     html_url = F.regexp_extract(tok, r"""href\s*=\s*["']([^"']*)["']""", 1)
     url = F.when(is_html, html_url).otherwise(md_url)
     url_target, url_anchor = _split_anchor(url)
-    target = F.trim(F.when(is_wiki, wiki_target).otherwise(url_target))
+    target = F.trim(F.when(is_wiki, target_text).otherwise(url_target))
     out = tokens.select(
         "path",
         F.col("pos").cast("int").alias("pos"),
         F.when(is_wiki, "wiki").when(is_html, "html").otherwise("markdown").alias("syntax"),
         target.alias("target"),
-        F.when(is_wiki, wiki_anchor).otherwise(url_anchor).alias("anchor"),
+        F.when(is_wiki, anchor_text).otherwise(url_anchor).alias("anchor"),
         F.when(is_wiki, wiki_alias).alias("alias"),
         is_bang.alias("_bang"),
     )
@@ -115,18 +144,10 @@ def extract_links(parsed: DataFrame) -> DataFrame:
         .when(F.col("_bang"), "embed")
         .otherwise("internal")
     )
-    ext = F.lower(F.regexp_extract(t, r"\.([^./]+)$", 1))
-    embed_type = (
-        F.when(ext.isin(IMAGE_EXT), "image")
-        .when(ext.isin(VIDEO_EXT), "video")
-        .when(ext.isin(AUDIO_EXT), "audio")
-        .when(ext == "pdf", "pdf")
-        .otherwise("note")
-    )
     out = out.withColumn("kind", kind)
     return out.select(
         "path", "pos", "syntax", "target", "anchor", "alias", "kind",
-        F.when(F.col("kind") == "embed", embed_type).alias("embed_type"),
+        F.when(F.col("kind") == "embed", embed_type(t)).alias("embed_type"),
     )
 
 

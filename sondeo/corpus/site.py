@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sondeo.corpus.links import FENCED_CODE
 from sondeo.functions.slugs import encode_uri, is_index_slug, last_segment, parent_folder, simple_slug
@@ -198,31 +200,34 @@ def anchor_base(text) -> Column:
     return F.regexp_replace(kept, " ", "-")
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def unique_anchors(bases: pd.Series) -> pd.Series:
+    """Number repeated anchors of a document in order, passing over those that another heading already has."""
+
+    def numbered(names):
+        used: dict[str, int] = {}
+        result = []
+        for name in names:
+            anchor = name
+            while anchor in used:
+                used[name] += 1
+                anchor = f"{name}-{used[name]}"
+            used[anchor] = 0
+            result.append(anchor)
+        return result
+
+    return bases.map(numbered, na_action="ignore")
+
+
 def heading_outline(parsed: DataFrame, max_depth: int = 3, min_entries: int = 2) -> DataFrame:
     """Headings to ``max_depth`` with unique anchors, rebased depths; only
-    documents with at least ``min_entries`` entries. All per document with
-    higher-order functions (no shuffle)."""
+    documents with at least ``min_entries`` entries. All per document (no shuffle)."""
     text = F.regexp_replace("body", FENCED_CODE, "")
-    marks = F.regexp_extract_all(text, F.lit(HEADING), 1)
-    titles = F.regexp_extract_all(text, F.lit(HEADING), 2)
-    base = parsed.select("path", F.arrays_zip(marks.alias("m"), titles.alias("t")).alias("_h"))
-    items = F.transform(
-        "_h", lambda h: F.struct(F.length(h["m"]).alias("depth"), F.trim(h["t"]).alias("text"), anchor_base(h["t"]).alias("base"))
-    )
-    base = base.select("path", items.alias("_h"))
-    with_anchor = F.transform(
-        "_h",
-        lambda h, i: F.struct(
-            h["depth"].alias("depth"),
-            h["text"].alias("text"),
-            F.when(
-                F.size(F.filter(F.slice(F.col("_h"), 1, i), lambda x: x["base"] == h["base"])) == 0, h["base"]
-            ).otherwise(
-                F.concat(h["base"], F.lit("-"), F.size(F.filter(F.slice(F.col("_h"), 1, i), lambda x: x["base"] == h["base"])).cast("string"))
-            ).alias("anchor"),
-        ),
-    )
-    kept = F.filter(with_anchor, lambda h: h["depth"] <= max_depth)
+    marks = F.transform(F.regexp_extract_all(text, F.lit(HEADING), 1), lambda m: F.length(m))
+    titles = F.transform(F.regexp_extract_all(text, F.lit(HEADING), 2), lambda t: F.trim(t))
+    base = parsed.select("path", marks.alias("depth"), titles.alias("text")).where(F.size("depth") >= min_entries)
+    base = base.withColumn("anchor", unique_anchors(F.transform("text", lambda t: anchor_base(t))))
+    kept = F.filter(F.arrays_zip("depth", "text", "anchor"), lambda h: h["depth"] <= max_depth)
     out = base.select("path", kept.alias("_k")).where(F.size("_k") >= min_entries)
     out = out.withColumn("_min", F.array_min(F.transform("_k", lambda h: h["depth"])))
     out = out.select("path", "_min", F.posexplode("_k").alias("pos", "_e"))

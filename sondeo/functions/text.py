@@ -63,13 +63,44 @@ def _accent_fold_tables() -> tuple[str, str]:
     return "".join(src) + "".join(marks), "".join(dst)
 
 
+@functools.lru_cache(maxsize=1)
+def _longer_forms() -> dict[str, str]:
+    """Characters that fold to several: some vowel signs. Hangul syllables are left to arithmetic."""
+    forms = {}
+    for cp in range(0x110000):
+        ch = chr(cp)
+        if unicodedata.decomposition(ch) and not unicodedata.decomposition(ch).startswith("<"):
+            folded = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
+            if len(folded) > 1:
+                forms[ch] = folded
+    return forms
+
+
+def _split_syllable(ch: Column) -> Column:
+    """A Hangul syllable as its two or three letters: 21 vowels and 28 finals (the first is none) per initial."""
+    n = F.ascii(ch) - 0xAC00
+
+    def letter(first: int, count: int, i: Column) -> Column:
+        return F.substring(F.lit("".join(chr(first + k) for k in range(count))), i.cast("int") + 1, F.lit(1))
+
+    final = F.when(n % 28 > 0, letter(0x11A8, 27, n % 28 - 1)).otherwise("")
+    return F.concat(letter(0x1100, 19, F.floor(n / 588)), letter(0x1161, 21, F.floor(n % 588 / 28)), final)
+
+
 def strip_accents(c) -> Column:
     """NFD, then drop non-spacing marks: 'ñ' -> 'n', 'É' -> 'E'; 'ß', 'ø' stay.
 
     One ``translate`` with a literal table: a per-character map lookup in
-    generated code, no regular expression."""
+    generated code. Only texts with characters that fold to several are taken apart."""
     src, dst = _accent_fold_tables()
-    return F.translate(col_of(c), src, dst)
+    folded = F.translate(col_of(c), src, dst)
+    forms = _longer_forms()
+    longer = F.create_map(*[F.lit(x) for pair in forms.items() for x in pair])
+    split = F.transform(
+        F.split(folded, ""),
+        lambda ch: F.when((ch >= "\uac00") & (ch <= "\ud7a3"), _split_syllable(ch)).otherwise(F.coalesce(F.try_element_at(longer, ch), ch)),
+    )
+    return F.when(folded.rlike(f"[\uac00-\ud7a3{''.join(forms)}]"), F.array_join(split, "")).otherwise(folded)
 
 
 def normalize_text(c) -> Column:

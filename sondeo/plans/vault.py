@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.corpus import documents, graph, links, render, search, site
+from sondeo.corpus import documents, embeds, graph, links, render, search, site
 from sondeo.functions.slugs import simple_slug
 from sondeo.session import read_table, spread, work_dir
 from sondeo.sinks.site import publish_site
@@ -169,6 +169,14 @@ def resolve_transclusions(spark: SparkSession, base: str) -> DataFrame:
     return render.resolve_transclusions(v.resolved_rows(), links.parse_text(v.docs))
 
 
+def pages_with_embeds(spark: SparkSession, base: str) -> DataFrame:
+    """Published documents as readers see them: one text each, with embedded text filled in."""
+    v = load_vault(spark, base)
+    published = v.published
+    known = links.known_slugs(v.notes, v.aliases(published))
+    return embeds.fill_embeds(published.select("path", "slug", F.col("fm.title").alias("title"), "body"), known)
+
+
 def _graph(v: Vault, seed: str, depth: int) -> tuple[DataFrame, DataFrame]:
     published = v.published
     edges = graph.graph_edges(links.backlinks(v.resolved_rows(), published), published)

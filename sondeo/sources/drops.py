@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,14 +37,15 @@ STATUS_NO_DELIMITER = "sin_separador"
 STATUS_MISSING_COLUMNS = "faltan_columnas"
 _NULL_TOKENS = frozenset(spec.NULL_TOKENS)
 _ROWS_PER_CHUNK = 50_000
-_FIELD_LIMIT = 1 << 30
+# A last line of our own: a quote left open would swallow it.
+_END = "\x00end"
 
 
 def _records(text: str, delimiter: str) -> list[list[str]]:
     """Records of a CSV text under one delimiter. Blank and white-space-only
-    lines are skipped."""
-    csv.field_size_limit(_FIELD_LIMIT)
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"', doublequote=True, strict=False)
+    lines are skipped; a quote that is never closed is an error."""
+    csv.field_size_limit(sys.maxsize)
+    reader = csv.reader(io.StringIO(f"{text}\n{_END}", newline=""), delimiter=delimiter, quotechar='"', doublequote=True, strict=False)
     out = []
     for rec in reader:
         if not rec:
@@ -51,6 +53,8 @@ def _records(text: str, delimiter: str) -> list[list[str]]:
         if len(rec) == 1 and rec[0].strip(" \t") == "":
             continue
         out.append(rec)
+    if out.pop() != [_END]:
+        raise csv.Error("quote not closed")
     return out
 
 

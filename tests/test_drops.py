@@ -123,3 +123,8 @@ def test_read_drop_folder_from_storage(spark, scratch):
     assert [r._source_file for r in rows] == ["lote 1.csv", "lote 1.csv"]
     assert [r.id_respuesta for r in rows] == ["R1", "R2"]
     assert [r.path for r in drops.discover_drop_files(files).collect()] == ["2025/11/lote 1.csv"]
+
+
+@pytest.mark.parametrize(("text", "delimiter"), [('a;b\n1;"x\ny"\n', ";"), ('a;b\n1;"x\ny\n', None), ('a;b\n1;"x""', None), ('a,b\n1,x"', ",")])
+def test_a_quote_must_be_closed(text, delimiter):
+    assert drops.sniff(text)[0] == delimiter

@@ -112,3 +112,13 @@ def test_round_half_even(spark):
     # where Python's decimal-exact round() gives 2.67).
     assert got == [float(np.round(v, 2)) for v in (5.125, 1.015, 0.125, 2.675, -0.5)]
     assert df.select(round_half_even(F.lit(2.5), 0)).first()[0] == 2.0
+
+
+def test_accents_fold_as_in_nfd(spark):
+    """Every character, alone: NFD without non-spacing marks."""
+    chars = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c <= 0xDFFF and unicodedata.category(chr(c)) != "Cn"]
+    want = {c: "".join(x for x in unicodedata.normalize("NFD", c) if unicodedata.category(x) != "Mn") for c in chars}
+    rows = spark.createDataFrame([(c,) for c in chars if ord(c) < 0x30000], "c string")
+    got = {r.c: r.folded for r in rows.select("c", strip_accents("c").alias("folded")).collect()}
+    assert [c for c, folded in got.items() if folded != want[c]] == []
+    assert rows.sparkSession.range(1).select(strip_accents(F.lit("a한글é"))).first()[0] == "a" + unicodedata.normalize("NFD", "한글") + "e"
