@@ -21,7 +21,7 @@ def _rounded_mean(c: str = spec.SCORE) -> Column:
     return round_half_even(F.avg(F.col(c).cast("double")), 2)
 
 
-def _pct(part: Column, whole: Column, digits: int) -> Column:
+def percentage(part: Column, whole: Column, digits: int) -> Column:
     return round_half_even(F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0), digits)
 
 
@@ -46,7 +46,7 @@ def nonresponse_rate(clean: DataFrame) -> DataFrame:
         F.count_if(F.col(spec.SCORE).isNull()).alias("n_nsnc"), F.count(F.lit(1)).alias("_n")
     )
     return agg.select(
-        "n_nsnc", F.coalesce(_pct(F.col("n_nsnc"), F.col("_n"), 1), F.lit(0.0)).alias("pct_nsnc")
+        "n_nsnc", F.coalesce(percentage(F.col("n_nsnc"), F.col("_n"), 1), F.lit(0.0)).alias("pct_nsnc")
     )
 
 
@@ -75,7 +75,7 @@ def kpi_summary_from_validated(v: DataFrame) -> DataFrame:
         "desde",
         "hasta",
         "n_nsnc",
-        F.coalesce(_pct(F.col("n_nsnc"), F.col("n_limpios"), 1), F.lit(0.0)).alias("pct_nsnc"),
+        F.coalesce(percentage(F.col("n_nsnc"), F.col("n_limpios"), 1), F.lit(0.0)).alias("pct_nsnc"),
         "media_satisf",
     )
 
@@ -207,7 +207,7 @@ def store_scorecard(clean: DataFrame) -> DataFrame:
     )
     return agg.select(
         "tienda", "encuestas", "n_nsnc", "media_satisf",
-        _pct(F.col("n_nsnc"), F.col("encuestas"), 1).alias("pct_nsnc"),
+        percentage(F.col("n_nsnc"), F.col("encuestas"), 1).alias("pct_nsnc"),
     ).orderBy("tienda")
 
 

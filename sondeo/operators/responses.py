@@ -35,7 +35,7 @@ def with_response_key(raw: DataFrame) -> DataFrame:
     return raw.withColumn(KEY_COL, response_key(spec.KEY))
 
 
-def _winner_struct(columns: list[str]) -> Column:
+def version_struct(columns: list[str]) -> Column:
     """Version order, then the fixed tie-break columns, then anything else."""
     ties = [c for c in spec.TIE_BREAK if c in columns]
     rest = [c for c in columns if c not in spec.VERSION_ORDER and c not in spec.TIE_BREAK]
@@ -47,7 +47,7 @@ def latest_per_key(raw: DataFrame) -> DataFrame:
     ``clave`` and ``n_versiones`` (all rows of the key, copies included)."""
     cols = list(raw.columns)
     agg = with_response_key(raw).groupBy(KEY_COL).agg(
-        F.max(_winner_struct(cols)).alias("_w"),
+        F.max(version_struct(cols)).alias("_w"),
         F.count(F.lit(1)).alias("n_versiones"),
     )
     return agg.select(*[F.col(f"_w.{c}").alias(c) for c in cols], KEY_COL, "n_versiones")
@@ -56,7 +56,7 @@ def latest_per_key(raw: DataFrame) -> DataFrame:
 def latest_per_run(raw: DataFrame) -> DataFrame:
     """The latest row of each key in each ingest run. Rows without a key are left out."""
     keyed = with_response_key(raw).where(F.col(KEY_COL).isNotNull())
-    return keyed.groupBy(KEY_COL, "_ingest_ts").agg(F.max(_winner_struct(raw.columns)).alias("_w")).select(*[F.col(f"_w.{c}").alias(c) for c in raw.columns])
+    return keyed.groupBy(KEY_COL, "_ingest_ts").agg(F.max(version_struct(raw.columns)).alias("_w")).select(*[F.col(f"_w.{c}").alias(c) for c in raw.columns])
 
 
 def evicted_rows(raw: DataFrame) -> DataFrame:

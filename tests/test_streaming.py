@@ -15,9 +15,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sondeo import spec
 from sondeo.operators import metrics, responses
 from sondeo.plans.streams import merge_run
 from sondeo.session import read_table
+from sondeo.streaming import runlog
 from sondeo.streaming.survey import published_table, run_survey_stream
 from sondeo.streaming.vault import run_note_stream
 
@@ -56,6 +58,53 @@ def test_survey_stream_equals_batch_across_restart(spark, sf001, scratch):
     assert _bag(published_table(store, "trend")) == _bag(metrics.monthly_trend(responses.clean_responses(raw)))
 
 
+def _wide(df) -> dict:
+    return {r.id_respuesta: tuple(r)[:10] for r in df.select(*spec.SURVEY_COLUMNS).collect()}
+
+
+def test_each_run_is_a_version(spark, sf001, scratch, monkeypatch):
+    """Runs that arrive together or late, bases in between, and a batch that is repeated."""
+    monkeypatch.setattr(runlog, "COMPACT_EVERY", 2)
+    raw = read_table(spark, sf001, "survey_raw").select(*spec.RAW_COLUMNS)
+    runs = sorted(r[0] for r in raw.select("_ingest_ts").distinct().collect())
+    log = runlog.RunLog(spark, scratch)
+    batches = [runs[:9], runs[9:12], [runs[14]], runs[12:14], runs[15:]]
+    for i, batch in enumerate(batches):
+        for _ in range(1 + (i == 3)):
+            log.append(raw.where(F.col("_ingest_ts").isin(batch)), i)
+    assert [m.run for m in log.markers()] == [run for batch in batches for run in batch]
+    assert [m.version for m in log.markers() if m.compacted] == [12, 15]
+    for version in (7, 14, len(runs)):
+        seen = raw.where(F.col("_ingest_ts").isin([m.run for m in log.markers()[:version]]))
+        clean = responses.clean_responses(seen)
+        assert _bag(log.clean(version)) == _bag(clean)
+        assert _bag(log.quarantine(version)) == _bag(responses.quarantine_responses(seen))
+        assert _bag(log.trend(version)) == _bag(metrics.monthly_trend(clean))
+        assert _bag(log.kpi(version)) == _bag(metrics.kpi_summary_from_validated(responses.validated_responses(seen)))
+
+    layer = _wide(log.clean(7))
+    order = {m.run: m.version for m in log.markers()}
+    for change in sorted(log.clean_changes(since=7).collect(), key=lambda r: order[r._ingest_ts]):
+        key = change.id_respuesta
+        assert change.tipo == ("baja" if change.fecha is None else "cambio" if key in layer else "alta")
+        row = tuple(change[c] for c in spec.SURVEY_COLUMNS)
+        assert layer.get(key) != row
+        layer.pop(key, None)
+        if change.tipo != "baja":
+            layer[key] = row
+    assert layer == _wide(responses.clean_responses(raw))
+    assert log.clean_changes(since=len(runs)).isEmpty()
+
+
+def test_a_run_writes_only_its_own_rows(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "survey_raw").select(*spec.RAW_COLUMNS)
+    newest = raw.agg(F.max("_ingest_ts")).first()[0]
+    log = runlog.RunLog(spark, scratch)
+    log.append(raw.where(F.col("_ingest_ts") < newest), 0)
+    log.append(raw.where(F.col("_ingest_ts") == newest), 1)
+    assert spark.read.parquet(f"{scratch}/batch=1/latest").count() <= raw.where(F.col("_ingest_ts") == newest).count()
+
+
 def test_merge_run_equals_batch(spark, sf001):
     raw = read_table(spark, sf001, "survey_raw")
     newest = raw.agg(F.max("_ingest_ts")).first()[0]
