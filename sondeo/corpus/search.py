@@ -10,6 +10,8 @@ its measured size allows; the vocabulary side never has to be.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ def tokens(text) -> Column:
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit("(" + NON_SPACE_RUN + ")"), 1)
 
 
-def build_search_index(docs: DataFrame) -> DataFrame:
-    """``docs``: slug, title, content, all_tags."""
+def build_search_index(docs: DataFrame, page: Sequence[str] = ("slug",)) -> DataFrame:
+    """Postings of ``docs`` (title, content, all_tags), each with the columns ``page`` that name its document."""
     fields = docs.select(
-        "slug",
+        *page,
         F.explode(
             F.array(
                 F.struct(F.lit("title").alias("field"), tokens("title").alias("toks")),
@@ -38,8 +40,8 @@ def build_search_index(docs: DataFrame) -> DataFrame:
             )
         ).alias("_f"),
     )
-    postings = fields.select("slug", "_f.field", F.posexplode("_f.toks").alias("pos", "token"))
-    return postings.groupBy("slug", "field", "token").agg(
+    postings = fields.select(*page, "_f.field", F.posexplode("_f.toks").alias("pos", "token"))
+    return postings.groupBy(*page, "field", "token").agg(
         F.min("pos").cast("int").alias("first_pos"), F.count(F.lit(1)).alias("n")
     )
 

@@ -7,6 +7,7 @@ first run and the rest before a restart with the same state folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from sondeo import spec
 from sondeo.operators import metrics, responses
-from sondeo.plans.streams import merge_run
+from sondeo.corpus import search, site
+from sondeo.plans.streams import merge_run, publish_step, search_stored_index
+from sondeo.plans.vault import Vault, search_fields, site_index_rows
 from sondeo.session import read_table
 from sondeo.streaming import runlog
 from sondeo.streaming.survey import published_table, run_survey_stream
-from sondeo.streaming.vault import run_note_stream
+from sondeo.streaming import changelog
+from sondeo.streaming.vault import run_note_stream, search_step, site_step, vault_after
 
 
 def _stage(df, folder: str, name: str) -> None:
@@ -143,42 +147,61 @@ def test_note_stream_equals_hand_application(spark, sf001, scratch):
     # The second slice repeats one event of the first: redelivery.
     _stage(events.where(F.col("event_id") >= cut).unionByName(events.where(F.col("event_id") == ids[0])), landing, "slice_1")
     store = run_note_stream(spark, notes, landing, state)
-    got = {r.path: (r.text, r.modified_ts) for r in store.read("vault").collect()}
+    got = {r.path: (r.text, r.modified_ts) for r in vault_after(notes, store.read("events")).collect()}
     assert got == _apply_events_by_hand(notes.collect(), events.collect())
 
 
-def test_incremental_site_rebuild_equals_full_build(spark, sf001, scratch):
-    from sondeo.plans.streams import site_hook
-    from sondeo.plans.vault import Vault, site_index_rows
-
+def test_site_and_search_index_equal_full_builds(spark, sf001, scratch, monkeypatch):
+    """Over several batches, with a base in between: the same rows as a build from scratch, and only changed pages written."""
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 3)
     notes = read_table(spark, sf001, "notes")
     history = read_table(spark, sf001, "note_history")
     events = read_table(spark, sf001, "note_events")
     landing = os.path.join(scratch, "events")
     os.makedirs(landing)
     ids = sorted(r[0] for r in events.select("event_id").distinct().collect())
-    cut = ids[len(ids) // 2]
-    _stage(events.where(F.col("event_id") < cut), landing, "slice_0")
-    _stage(events.where(F.col("event_id") >= cut), landing, "slice_1")
-    store = run_note_stream(
-        spark, notes, landing, os.path.join(scratch, "state"), max_files_per_trigger=1,
-        on_vault=site_hook(history, "https://example.com"),
-    )
-    incremental = store.read("index")
-    full = site_index_rows(Vault(store.read("vault"), history))
+    cuts = [ids[0], ids[3], ids[len(ids) // 2], ids[-1] + 1]
+    for i in range(3):
+        _stage(events.where(F.col("event_id").between(cuts[i], cuts[i + 1] - 1)), landing, f"slice_{i}")
+    publish = publish_step(history, "https://example.com", f"{scratch}/site")
+    log = run_note_stream(spark, notes, landing, f"{scratch}/state", max_files_per_trigger=1, steps=[site_step, search_step, publish])
+    assert [(m.batch, m.compacted) for m in log.markers()] == [(-1, False), (0, False), (1, True), (2, False)]
+    now = Vault(vault_after(notes, log.read("events")), history)
 
     def bag(df):
         return Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
 
-    assert bag(incremental) == bag(full)
-    assert store.published() == 1
+    assert bag(log.read("pages").drop("path")) == bag(site_index_rows(now))
+    assert bag(log.read("postings").drop("path")) == bag(search.build_search_index(search_fields(now)))
+    assert log.written("pages", 0).count() < 10 < log.written("pages", -1).count()
+    feed = spark.read.parquet(f"{scratch}/site/batch=2/feed")
+    assert bag(feed) == bag(site.rss_feed(now.dated(now.published)))
+    queries = read_table(spark, sf001, "search_queries")
+    parsed = search.parse_queries(queries)
+    fields = search_fields(now)
+    assert bag(search_stored_index(log, queries)) == bag(search.search(search.build_search_index(fields), parsed, fields.select("slug", "all_tags")))
+
+
+def test_pages_that_use_a_changed_name_are_resolved_again(spark, scratch):
+    """Made-up notes: a second note named 'x' makes the short name ambiguous, and its deletion makes it clear again."""
+    at = dt.datetime(2026, 1, 1)
+    schema = "path string, text string, modified_ts timestamp_ntz"
+    notes = spark.createDataFrame([("a/x.md", "x", at), ("b.md", "[[x]] [[y]]", at), ("c.md", "[[a/x]]", at), ("d.md", "[[b]]", at)], schema)
+    os.makedirs(f"{scratch}/events")
+    event = "event_id long, path string, kind string, event_ts timestamp, text string"
+    changes = [("add", "---\naliases: [y]\n---\nnew"), ("delete", None)]
+    for i, (kind, text) in enumerate(changes):
+        _stage(spark.createDataFrame([(i, "z/x.md", kind, at + dt.timedelta(days=i), text)], event), f"{scratch}/events", f"slice_{i}")
+    log = run_note_stream(spark, notes, f"{scratch}/events", f"{scratch}/state", max_files_per_trigger=1, steps=[site_step])
+    written = [{r.path: r.links for r in log.written("pages", i).collect()} for i in range(2)]
+    assert written == [{"b.md": ["x", "y"], "z/x.md": []}, {"b.md": ["a/x", "y"]}]
+    assert {r.path for r in log.read("pages").collect()} == {"a/x.md", "b.md", "c.md", "d.md"}
 
 
 def test_affected_tags_and_folders_by_hand(spark, sf001):
     import re
 
     from sondeo.streaming.vault import affected_tags_and_folders
-    from sondeo.plans.vault import Vault
 
     notes = read_table(spark, sf001, "notes")
     events = read_table(spark, sf001, "note_events")
