@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from sondeo.functions.dates import parse_note_date
 from sondeo.functions.slugs import last_segment, simple_slug, slugify_path, slugify_tag
 from sondeo.functions.text import NON_SPACE_RUN, col_of, trim_unicode
+from sondeo.session import spread
 
 IGNORED_FOLDERS = ["private", "templates", ".obsidian"]
 
@@ -224,10 +225,23 @@ def _front_matter_udf(kind: pd.Series, block: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=FRONT_MATTER_FIELDS)
 
 
+def document_headers(notes: DataFrame) -> DataFrame:
+    """``path``, ``slug``, ``modified_ts`` and ``fm`` of each document: what listings and dates need. Headers are
+    cut out where the notes are read, so no text is moved or kept."""
+    docs = scan_corpus(notes)
+    cut = docs.select("path", "slug", "modified_ts", front_matter_kind("text").alias("_kind"), front_matter_block("text").alias("_block"))
+    return _with_parsed_header(spread(cut)).drop("_kind", "_block")
+
+
 def with_front_matter(docs: DataFrame) -> DataFrame:
     """Add ``fm`` (struct) parsed from each document's header, with the title
     falling back to the file name and tags slugged and deduplicated."""
-    parsed = docs.withColumn("_fm", _front_matter_udf(front_matter_kind("text"), front_matter_block("text")))
+    cut = docs.withColumns({"_kind": front_matter_kind("text"), "_block": front_matter_block("text")})
+    return _with_parsed_header(cut).drop("_kind", "_block")
+
+
+def _with_parsed_header(docs: DataFrame) -> DataFrame:
+    parsed = docs.withColumn("_fm", _front_matter_udf("_kind", "_block"))
     stem = F.regexp_extract("path", r"([^/]*?)(\.md)?$", 1)
     tags = F.array_distinct(F.transform(F.col("_fm.tags"), lambda t: slugify_tag(t)))
     fm = F.struct(

@@ -42,8 +42,8 @@ EMOJI = (
 )
 _EMOJI = "".join("-".join(rf"\x{{{end}}}" for end in run.split("-")) for run in EMOJI.split())
 _EMOJI += r"[\p{So}&&[\x{1f000}-\x{1faff}]]\x{1f3fb}-\x{1f3ff}\x{200d}\x{fe0f}"
-_TAG_CHARS = r"[\p{L}\p{M}\p{Nd}_\-" + _EMOJI + "]"
-INLINE_TAG = r"(?m)(?:^|(?<= ))#(" + _TAG_CHARS + r"++(?:/" + _TAG_CHARS + r"++)*+)"
+TAG_CHARS = r"[\p{L}\p{M}\p{Nd}_\-" + _EMOJI + "]"
+INLINE_TAG = r"(?m)(?:^|(?<= ))#(" + TAG_CHARS + r"++(?:/" + TAG_CHARS + r"++)*+)"
 DIGITS_ONLY = r"^[0-9/]+$"
 
 IMAGE_EXT = ["png", "jpg", "jpeg", "gif", "bmp", "svg", "webp"]

@@ -91,18 +91,14 @@ def folder_tree(dated: DataFrame) -> DataFrame:
     folders = folders.join(index_pages, _folder_index_slug(F.col("folder")) == F.col("_idx_slug"), "left")
     folders = folders.select("folder", F.col("_idx_slug").isNotNull().alias("has_index"), "_idx_modified")
 
-    # Items that pass a date upwards: non-index pages from their folder, and
-    # index pages from their folder's parent.
-    pages = docs.where(~is_index_slug("slug")).select(
-        "slug", "modified", folder_prefixes("slug").alias("_chain")
-    )
-    index_items = docs.where(is_index_slug("slug") & (F.col("slug") != "index")).select(
-        "slug", "modified", folder_prefixes(parent_folder("slug")).alias("_chain")
-    )
-    items = pages.unionByName(index_items)
-    pairs = items.select("slug", "modified", F.posexplode("_chain").alias("_pos", "folder"))
+    # Dates that pass upwards: of pages from their folder, of index pages from the folder above. The newest
+    # one per folder is enough, so folders meet their ancestors, and pages don't.
+    own = F.when(is_index_slug("slug"), parent_folder(parent_folder("slug"))).otherwise(parent_folder("slug"))
+    items = docs.where(F.col("slug") != "index").groupBy(own.alias("from")).agg(F.max("modified").alias("modified"))
+    inside = F.when(F.col("from") == "", "x").otherwise(F.concat("from", F.lit("/x")))
+    pairs = items.select("from", "modified", F.posexplode(folder_prefixes(inside)).alias("_pos", "folder"))
     pairs = pairs.join(folders.select("folder", "has_index"), "folder", "inner")
-    deepest_index = F.max(F.when(F.col("has_index"), F.col("_pos"))).over(Window.partitionBy("slug"))
+    deepest_index = F.max(F.when(F.col("has_index"), F.col("_pos"))).over(Window.partitionBy("from"))
     pairs = pairs.withColumn("_block", F.coalesce(deepest_index, F.lit(-1)))
     rolled = pairs.where(F.col("_pos") >= F.col("_block")).groupBy("folder").agg(F.max("modified").alias("_roll"))
 

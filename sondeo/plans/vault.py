@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.corpus import documents, embeds, graph, links, render, search, site
+from sondeo.corpus import documents, embeds, graph, links, mentions, render, search, site
 from sondeo.functions.slugs import simple_slug
 from sondeo.session import read_table, spread, work_dir
 from sondeo.sinks.site import publish_site
@@ -41,6 +41,7 @@ class Vault:
     notes: DataFrame
     history: DataFrame
     _parsed: DataFrame | None = field(default=None, repr=False)
+    _headers: DataFrame | None = field(default=None, repr=False)
 
     @property
     def docs(self) -> DataFrame:
@@ -59,12 +60,23 @@ class Vault:
             self._parsed = parsed
         return self._parsed
 
+    @property
+    def headers(self) -> DataFrame:
+        """Headers of all documents, without their texts. These short rows are kept, since jobs read them several times."""
+        if self._headers is None:
+            self._headers = documents.document_headers(self.notes).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._headers
+
+    @property
+    def published_headers(self) -> DataFrame:
+        return documents.published_documents(self.headers)
+
     @property
     def published(self) -> DataFrame:
         return documents.published_documents(self.parsed)
 
     def aliases(self, published: DataFrame | None = None) -> DataFrame:
-        return links.alias_redirects(published if published is not None else self.published)
+        return links.alias_redirects(published if published is not None else self.published_headers)
 
     def resolved_rows(self, parsed: DataFrame | None = None) -> DataFrame:
         parsed = parsed if parsed is not None else self.parsed
@@ -72,7 +84,7 @@ class Vault:
         return links.resolve_link_rows(links.extract_links(parsed), known)
 
     def dates(self, now=None, parsed: DataFrame | None = None) -> DataFrame:
-        parsed = parsed if parsed is not None else self.parsed
+        parsed = parsed if parsed is not None else self.headers
         if now is None:
             now = documents.vault_clock(self.notes, self.history)
         return documents.resolve_dates(parsed, self.history, now)
@@ -102,7 +114,7 @@ def resolve_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_published(spark: SparkSession, base: str) -> DataFrame:
-    return site.filter_published(load_vault(spark, base).published)
+    return site.filter_published(load_vault(spark, base).published_headers)
 
 
 def strip_comments(spark: SparkSession, base: str) -> DataFrame:
@@ -177,6 +189,14 @@ def pages_with_embeds(spark: SparkSession, base: str) -> DataFrame:
     return embeds.fill_embeds(published.select("path", "slug", F.col("fm.title").alias("title"), "body"), known)
 
 
+def unlinked_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Links that could be added: titles that published documents mention without linking to the page."""
+    v = load_vault(spark, base)
+    published = v.published
+    pages = published.select("slug", F.col("fm.title").alias("title"), "body")
+    return mentions.unlinked_mentions(pages, links.backlinks(v.resolved_rows(), published))
+
+
 def _graph(v: Vault, seed: str, depth: int) -> tuple[DataFrame, DataFrame]:
     published = v.published
     edges = graph.graph_edges(links.backlinks(v.resolved_rows(), published), published)
@@ -203,31 +223,31 @@ def tag_index(spark: SparkSession, base: str) -> DataFrame:
 
 def folder_tree(spark: SparkSession, base: str) -> DataFrame:
     v = load_vault(spark, base)
-    return site.folder_tree(v.dated(v.published))
+    return site.folder_tree(v.dated(v.published_headers))
 
 
 def breadcrumbs(spark: SparkSession, base: str) -> DataFrame:
-    return site.breadcrumbs(load_vault(spark, base).published)
+    return site.breadcrumbs(load_vault(spark, base).published_headers)
 
 
 def recent_notes(spark: SparkSession, base: str) -> DataFrame:
     v = load_vault(spark, base)
-    return site.recent_notes(v.dated(v.published))
+    return site.recent_notes(v.dated(v.published_headers))
 
 
 def rss_feed(spark: SparkSession, base: str) -> DataFrame:
     v = load_vault(spark, base)
-    return site.rss_feed(v.dated(v.published))
+    return site.rss_feed(v.dated(v.published_headers))
 
 
 def sitemap_rows(spark: SparkSession, base: str, site_url: str = SITE_URL) -> DataFrame:
     v = load_vault(spark, base)
-    return site.sitemap_rows(v.dated(v.published), site_url)
+    return site.sitemap_rows(v.dated(v.published_headers), site_url)
 
 
 def natural_order_listing(spark: SparkSession, base: str) -> DataFrame:
     v = load_vault(spark, base)
-    published = v.published
+    published = v.published_headers
     tree = site.folder_tree(v.dated(published))
     return site.natural_order_listing(published, tree)
 
@@ -235,7 +255,7 @@ def natural_order_listing(spark: SparkSession, base: str) -> DataFrame:
 def folder_page_listing(spark: SparkSession, base: str) -> DataFrame:
     """Children of every folder page. Documents dated by the build itself count as newest."""
     v = load_vault(spark, base)
-    dated = site.dated_titles(v.published, v.dates(now=END_OF_TIME))
+    dated = site.dated_titles(v.published_headers, v.dates(now=END_OF_TIME))
     return site.folder_page_listing(dated, site.folder_tree(dated))
 
 
