@@ -52,7 +52,7 @@ def encode(docs: DataFrame, model: bytes, carry: list[str]) -> DataFrame:
                 # An empty chunk is the marker of a last single space, which the encoder alone would leave out.
                 return [ids if chunk else lone for chunk, ids in zip(chunks, processor.encode(chunks, num_threads=1), strict=True)]
 
-            state["table"] = ChunkTable(ids_of, 300_000 if state["split"] else 0)
+            state["table"] = ChunkTable(ids_of)
         texts = [x or "" for x in column.to_pylist()]
         if state["split"]:
             # The encoder puts a space before what it gets, so each chunk leaves out its first.

@@ -2,18 +2,20 @@
 
 One sees the words of a text, the other only what its page record says: source,
 language, size and layout. Both learn from labelled documents whether a document
-is acceptable (of good quality and not toxic). In each round, each view labels
-unlabelled documents it is sure of, and the other view learns from these too. Then a
-logistic model, fitted on labelled documents that neither view has seen, turns both scores
-into one probability. All documents are scored in whole.
-
-The models are fitted on bounded samples, ``LABELLED`` and ``UNLABELLED`` documents, with
-the features of a document as hashed indicators. Nothing else is limited. Null and empty
-texts have no words and are scored by their record. Without labels of both kinds, every document gets the same score.
+is acceptable (of good quality and not toxic). In each round, both views score the whole corpus in Spark, and each
+learns from all documents that the other is sure of: how many good and bad ones have each feature. Only these counts reach
+the driver, whose size is that of the models. In the end, a logistic model, fitted on labelled documents that
+neither view has seen, turns both scores into one probability. All documents are scored in whole.
+
+Labelled documents are bounded by ``LABELLED``; features are hashed indicators. Nothing else is limited. Null and empty
+texts have no words and are scored by their record. Repeated rows count and are scored each; an id labelled more than once counts by its
+worst label. Without labels of both kinds, every document gets the same score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +24,10 @@ from pyspark.sql import types as T
 
 from sondeo.llm.quality_rules import measure
 from sondeo.llm.terms import sampled_labels, term_hashes
-from sondeo.llm.texts import over_texts, packed
+from sondeo.llm.texts import SLICE_BYTES, over_texts, packed, slices
 from sondeo.session import read_table
 
 LABELLED = 12_000
-UNLABELLED = 6_000
 ROUNDS = 2
 SURE = 0.98
 TERMS = 1 << 18
@@ -76,18 +77,32 @@ def sums(weights: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.nd
     return total[ends] - total[ends - counts]
 
 
-def evidence(features: np.ndarray, of_good: np.ndarray, good: np.ndarray, size: int) -> np.ndarray:
-    """How far each feature's log odds surely differ from none: chance differences of rare features come out as 0."""
-    total = np.bincount(features, minlength=size)
-    with_good = np.bincount(features, of_good, size)
-    with_bad = total - with_good
-    odds = np.log((with_good + 1) / (good.sum() + 2)) - np.log((with_bad + 1) / (len(good) - good.sum() + 2))
-    doubt = 2 * np.sqrt(1 / (with_good + 1) + 1 / (with_bad + 1))
-    return np.maximum(np.abs(odds) - doubt, 0)
+class Counts:
+    """How many good and bad documents have each feature, and how many there are."""
+
+    def __init__(self, size: int):
+        self.having, self.all = np.zeros((2, size)), np.zeros(2)
+
+    def add(self, features: np.ndarray, counts: np.ndarray, good: np.ndarray, chosen: np.ndarray | None = None) -> Counts:
+        for kind in (0, 1):
+            these = good == kind if chosen is None else chosen & (good == kind)
+            self.having[kind] += np.bincount(features[np.repeat(these, counts)], minlength=self.having.shape[1])
+            self.all[kind] += these.sum()
+        return self
+
+    def evidence(self) -> np.ndarray:
+        """How far each feature's log odds surely differ from none: chance differences of rare features come out as 0."""
+        bad, good = self.having + 1
+        odds = np.log(good / (self.all[1] + 2)) - np.log(bad / (self.all[0] + 2))
+        return np.sign(odds) * np.maximum(np.abs(odds) - 2 * np.sqrt(1 / good + 1 / bad), 0)
 
 
 class Logistic:
-    """Logistic regression on sets of indicators, weighted by their evidence and fitted by scaled gradient steps."""
+    """Logistic regression on sets of indicators.
+
+    It starts from the evidence for each feature, as far as this helps with the labelled documents, and is then fitted to these by
+    scaled gradient steps. The counts ``told`` by the other view add to the evidence of the labels.
+    """
 
     def __init__(self, size: int):
         self.weights, self.base = np.zeros(size), 0.0
@@ -95,12 +110,20 @@ class Logistic:
     def scores(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return self.base + sums(self.weights, features, counts)
 
-    def fit(self, features: np.ndarray, counts: np.ndarray, good: np.ndarray, steps: int = 60) -> Logistic:
+    def fit(self, features: np.ndarray, counts: np.ndarray, good: np.ndarray, told: Counts | None = None, steps: int = 60) -> Logistic:
         self.weights[:], self.base = 0.0, 0.0
         if len(np.unique(good)) < 2:
             return self
-        scale = evidence(features, np.repeat(good, counts), good, len(self.weights))
-        steepness, squares, base_square = np.zeros(len(scale)), np.full(len(scale), 1e-8), 1e-8
+        known = Counts(len(self.weights)).add(features, counts, good)
+        if told:
+            known.having = known.having + told.having
+            known.all = known.all + told.all
+        evidence = known.evidence()
+        scale = np.abs(evidence)
+        share, self.base = newton(np.stack([sums(evidence, features, counts), np.ones(len(good))], 1), good)
+        steepness = np.sign(evidence) * max(share, 0.0)
+        self.weights = scale * steepness
+        squares, base_square = np.full(len(scale), 1e-8), 1e-8
         for _ in range(steps):
             error = (good - chance(self.scores(features, counts))) / len(good)
             slope = scale * np.bincount(features, np.repeat(error, counts), len(scale)) - 1e-5 * steepness
@@ -112,33 +135,41 @@ class Logistic:
         return self
 
 
+def newton(seen: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Factors of a small logistic model."""
+    factors = np.zeros(seen.shape[1])
+    for _ in range(25):
+        p = chance(seen @ factors)
+        slope = seen.T @ (good - p) - 1e-2 * factors
+        factors += np.linalg.solve((seen * (p * (1 - p))[:, None]).T @ seen + 1e-2 * np.eye(len(factors)), slope)
+    return factors
+
+
 def chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
 class View:
-    """The sampled documents as one classifier sees them, and what it learns from."""
+    """The labelled documents as one classifier sees them."""
 
     def __init__(self, size: int, features: list[np.ndarray]):
-        self.model, self.features = Logistic(size), features
+        self.model, self.features, self.size = Logistic(size), features, size
 
     def rows(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chosen = [self.features[i] for i in index]
         return np.concatenate([np.zeros(0, np.int64), *chosen]), np.array([len(x) for x in chosen], np.int64)
 
-    def learn(self, index: np.ndarray, good: np.ndarray) -> None:
-        self.model.fit(*self.rows(index), good)
+    def learn(self, index: np.ndarray, good: np.ndarray, told: Counts | None) -> None:
+        self.model.fit(*self.rows(index), good, told)
 
     def scores(self, index: np.ndarray) -> np.ndarray:
         return self.model.scores(*self.rows(index))
 
 
-def sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[list[View], np.ndarray]:
-    """Both views of the sampled documents, and their labels (nan: none)."""
-    known = sampled_labels(labels, labelled).select("doc_id", F.col("good").cast("double").alias("good"))
-    others = docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-    others = others.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled).withColumn("good", F.lit(None).cast("double"))
-    chosen = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known.unionByName(others)), "doc_id")
+def labelled_views(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> tuple[list[View], np.ndarray]:
+    """Both views of at most ``most`` labelled documents, and their labels."""
+    known = sampled_labels(labels, most).select("doc_id", F.col("good").cast("double").alias("good"))
+    chosen = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known), "doc_id")
 
     def work(column):
         features, counts = text_features(column)
@@ -150,38 +181,63 @@ def sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -
     return views, table.column("good").to_numpy()
 
 
-def co_train(views: list[View], good: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> tuple[float, float, float]:
+def seen_by_both(texts: pa.Array, said: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The features of documents, and how many each has, for either view."""
+    return [text_features(texts), (said.flatten().to_numpy(), np.diff(said.offsets.to_numpy()))]
+
+
+def pseudo_labels(docs: DataFrame, views: list[View], sure: float = SURE) -> list[Counts]:
+    """What each view is told by the other: counts over all documents that the other is sure of."""
+    models = docs.sparkSession.sparkContext.broadcast([v.model for v in views])
+    sizes = [v.size for v in views]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = [Counts(size) for size in sizes]
+        for part in slices(batches, "text", SLICE_BYTES):
+            seen = seen_by_both(part.column("text"), part.column("facts"))
+            said = [chance(model.scores(*rows)) for model, rows in zip(models.value, seen, strict=True)]
+            for own, rows, p in zip(told, seen, said[::-1], strict=True):
+                own.add(*rows, p >= 0.5, (p >= sure) | (p <= 1 - sure))
+        for view, own in enumerate(told):
+            # The number of documents stands after the last feature.
+            bad, good = np.append(own.having, own.all[:, None], 1)
+            some = np.flatnonzero(good + bad)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), view)), pa.array(some), pa.array(bad[some]), pa.array(good[some])], ["view", "feature", "bad", "good"])
+
+    counted = with_facts(docs, []).select("text", "facts").mapInArrow(count, "view long, feature long, bad double, good double")
+    rows = counted.groupBy("view", "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
+    result = []
+    for view, size in enumerate(sizes):
+        own, table = Counts(size), np.zeros((2, size + 1))
+        mine = rows[rows["view"] == view]
+        table[:, mine.feature] = mine[["bad", "good"]].to_numpy().T
+        own.having, own.all = table[:, :-1], table[:, -1]
+        result.append(own)
+    return result
+
+
+def co_train(docs: DataFrame, views: list[View], good: np.ndarray, rounds: int = ROUNDS) -> tuple[float, float, float]:
     """Fit both views; gives the factors of their scores in the common one, and its constant."""
-    known, pool = np.flatnonzero(~np.isnan(good)), np.flatnonzero(np.isnan(good))
-    held, train = known[::4], np.setdiff1d(known, known[::4])
-    lessons = [(train, good[train]) for _ in views]
-    for _ in range(rounds + 1):
-        for view, lesson in zip(views, lessons, strict=True):
-            view.learn(*lesson)
-        said = [chance(view.scores(pool)) for view in views]
-        clear = [(p >= sure) | (p <= 1 - sure) for p in said]
-        lessons = [
-            (np.append(train, pool[clear[i]]), np.append(good[train], said[i][clear[i]] >= 0.5)) for i in (1, 0)
-        ]
-    # Newton steps for the logistic model of both scores.
-    seen = np.stack([np.clip(v.scores(held), -30, 30) for v in views] + [np.ones(len(held))], 1)
-    factors = np.zeros(3)
-    if len(np.unique(good[held])) == 2:
-        for _ in range(25):
-            p = chance(seen @ factors)
-            slope = seen.T @ (good[held] - p) - 1e-2 * factors
-            factors += np.linalg.solve((seen * (p * (1 - p))[:, None]).T @ seen + 1e-2 * np.eye(3), slope)
-    return tuple(factors)
+    held = np.arange(len(good))[::4]
+    train = np.setdiff1d(np.arange(len(good)), held)
+    told: list[Counts | None] = [None, None]
+    for step in range(rounds + 1):
+        for view, own in zip(views, told, strict=True):
+            view.learn(train, good[train], own)
+        if step < rounds and len(np.unique(good[train])) == 2:
+            told = pseudo_labels(docs, views)
+    if len(np.unique(good[held])) < 2:
+        return 0.0, 0.0, 0.0
+    return tuple(newton(np.stack([np.clip(v.scores(held), -30, 30) for v in views] + [np.ones(len(held))], 1), good[held]))
 
 
 def score(docs: DataFrame, views: list[View], factors: tuple[float, float, float], carry: list[str]) -> DataFrame:
     """``row`` (the carried columns), both views' scores and the ``probability`` that the document is acceptable."""
-    models = docs.sparkSession.sparkContext.broadcast([(v.model.weights, v.model.base) for v in views])
+    models = docs.sparkSession.sparkContext.broadcast([v.model for v in views])
 
     def work(column, said):
-        (words, words_base), (page, page_base) = models.value
-        by_text = np.clip(words_base + sums(words, *text_features(column)), -30, 30)
-        by_page = np.clip(page_base + sums(page, said.flatten().to_numpy(), np.diff(said.offsets.to_numpy())), -30, 30)
+        seen = seen_by_both(column, said)
+        by_text, by_page = (np.clip(model.scores(*rows), -30, 30) for model, rows in zip(models.value, seen, strict=True))
         return None, [by_text, by_page, chance(factors[0] * by_text + factors[1] * by_page + factors[2])]
 
     fields = [(n, T.DoubleType()) for n in ("text_score", "page_score", "probability")]
@@ -192,6 +248,6 @@ def score(docs: DataFrame, views: list[View], factors: tuple[float, float, float
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """The probability that each document is acceptable, and whether it is kept."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
-    views, good = sample(docs, labels, LABELLED, UNLABELLED)
-    found = score(docs, views, co_train(views, good), ["doc_id"])
+    views, good = labelled_views(docs, labels)
+    found = score(docs, views, co_train(docs, views, good), ["doc_id"])
     return found.select("row.doc_id", "text_score", "page_score", "probability", (F.col("probability") >= 0.5).alias("kept"))

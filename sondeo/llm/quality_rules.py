@@ -50,9 +50,8 @@ PRICE = 100
 MOST_POINTS = 10
 #: The points of a single listed word: 97% of the documents that have it are toxic, which are odds of 32 to 1.
 LISTED_POINTS = 5
-#: Labelled documents that the word list is learned from, and its longest length.
+#: Labelled documents that the word list is learned from. They bound its length too, since each word is in four of them.
 LIST_SAMPLE = 20_000
-LIST_TERMS = 5_000
 BROADCAST_ROWS = 10_000
 
 SYMBOLS = np.zeros(256, bool)
@@ -61,7 +60,7 @@ CAPITALS = np.zeros(256, bool)
 CAPITALS[65:91] = True
 
 
-def learn_listed_terms(docs: DataFrame, labels: DataFrame, sample: int = LIST_SAMPLE, most: int = LIST_TERMS) -> np.ndarray:
+def learn_listed_terms(docs: DataFrame, labels: DataFrame, sample: int = LIST_SAMPLE) -> np.ndarray:
     """Hashes of terms that occur in toxic documents and hardly anywhere else.
 
     They come from a bounded sample of the labelled documents of the proposing half.
@@ -71,7 +70,7 @@ def learn_listed_terms(docs: DataFrame, labels: DataFrame, sample: int = LIST_SA
     found = distinct_terms(known, ["toxic"]).groupBy("term").agg(
         F.sum("row.toxic").alias("toxic"), F.count(F.lit(1)).alias("all")
     )
-    rows = found.where("toxic >= 4 and toxic >= 0.97 * all").orderBy(F.desc("toxic"), "term").limit(most).collect()
+    rows = found.where("toxic >= 4 and toxic >= 0.97 * all").collect()
     return np.sort(np.array([r.term for r in rows], np.int64).astype(np.uint64))
 
 
@@ -253,6 +252,7 @@ def judge_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    listed, _, points, cutoffs = fit(docs, labels)
+    """The documents that pass, with all their columns. The rules are learned from labelled documents alone."""
+    labelled = docs.join(clean_labels(labels).select("doc_id"), "doc_id", "left_semi")
+    listed, _, points, cutoffs = fit(labelled, labels)
     return judge(measure(docs, listed, docs.columns), points, cutoffs).where("kept").select("row.*")

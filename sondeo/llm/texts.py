@@ -13,12 +13,15 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from sondeo.session import work_dir
 
 SLICE_BYTES = 1 << 20
+#: Bytes from which on a span is hashed in whole.
+LONG = 512
 
 # Bytes that make up words. Bytes from 128 up belong to non-ASCII characters.
 NOT_SPACE = np.ones(256, bool)
@@ -163,6 +166,8 @@ def byte_values(seed: int) -> np.ndarray:
 class Rolling:
     """Hashes of any span of a sequence, each in constant time, from prefix sums."""
 
+    data: np.ndarray | None = None
+
     def __init__(self, values: np.ndarray, seed: int = 0):
         up, self.inverse = powers(len(values) + 1, seed)
         self.total = np.zeros(len(values) + 1, np.uint64)
@@ -170,10 +175,18 @@ class Rolling:
 
     @classmethod
     def of_bytes(cls, data: np.ndarray, seed: int = 0) -> Rolling:
-        return cls(byte_values(seed)[data], seed)
+        rolling = cls(byte_values(seed)[data], seed)
+        rolling.data, rolling.seed = data, seed
+        return rolling
 
     def spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.total[end] - self.total[first]) * self.inverse[first])
+        """The hash of each span. Sums modulo 2**64 can agree for long, patterned bytes, so long spans of bytes are hashed in whole;
+        these may not overlap much."""
+        result = mix((self.total[end] - self.total[first]) * self.inverse[first])
+        if self.data is not None:
+            for i in np.flatnonzero(end - first >= LONG):
+                result[i] = xxhash.xxh3_64_intdigest(self.data[first[i] : end[i]].tobytes(), self.seed)
+        return result
 
     def windows(self, length: int) -> np.ndarray:
         """The hash of each window of ``length`` values, by first position."""

@@ -159,8 +159,11 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str) -> tuple[D
 
 def read_token_files(index: DataFrame, lengths: np.ndarray) -> DataFrame:
     """Every document: ``doc_id``, ``start`` (ids of all before it) and its ``ids``. Blocks are read independently."""
-    before = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
-    placed = index.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0).cast("long")))
+    # Parts are as many as shuffle partitions; only their sums meet in one task.
+    parts = index.groupBy("part").agg(F.sum("n_ids").alias("n")).withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n"))
+    earlier = F.sum("n_ids").over(Window.partitionBy("part").orderBy("place")) - F.col("n_ids")
+    placed = index.withColumn("earlier", earlier).join(F.broadcast(parts.select("part", "before")), "part")
+    placed = placed.withColumn("start", F.col("before") + F.col("earlier"))
 
     def read(batches):
         table = decoding_table(lengths)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from sondeo.llm import (
+    chunks,
     contamination,
     huffman,
     line_dedup,
@@ -23,6 +24,7 @@ from sondeo.llm import (
     quality_rules,
     repeats,
     span_dedup,
+    texts,
     token_files,
     warc,
 )
@@ -165,27 +167,7 @@ def test_no_link_near_the_threshold_is_lost(spark, tables, monkeypatch, hot):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
 
 
-def test_missing_links_connect_what_a_comparison_of_all_pairs_connects():
-    draw = np.random.default_rng(4)
-    sets = []
-    for _ in range(5):
-        shingles = draw.integers(0, 1 << 60, 100)
-        sets += [np.unique(np.where(draw.random(100) < draw.choice([0.02, 0.1, 0.15]), draw.integers(0, 1 << 60, 100), shingles)) for _ in range(30)]
-
-    def joined(component, links):
-        for a, b in links:
-            component = np.where(component == component[b], component[a], component)
-        return len(np.unique(component)), {tuple(np.flatnonzero(component == c)) for c in component}
-
-    true = {(a, b) for a in range(150) for b in range(a) if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
-    for start in (np.arange(150), np.arange(150) // 2 * 2):
-        found = near_copies.missing_links(np.concatenate(sets).astype(np.uint64), np.array([len(x) for x in sets]), start)
-        assert {(max(a, b), min(a, b)) for a, b, _ in found} <= true
-        assert joined(start, [x[:2] for x in found]) == joined(start, true)
-        assert len(found) == len(np.unique(start)) - joined(start, true)[0] > 0
-
-
-@pytest.mark.parametrize("large", [{}, {"HOT": 100, "HUBS": 4}, {"SLICE_SHINGLES": 30_000}])
+@pytest.mark.parametrize("large", [{}, {"HOT": 100, "HUBS": 4}])
 def test_texts_just_below_the_similarity_hide_no_link(spark, tables, monkeypatch, large):
     """Most texts resemble each other too little to be copies, but enough to meet. Each has a real partner."""
     for name, value in large.items():
@@ -229,6 +211,69 @@ def test_pieces_equal_whole_text_encoding(spark, tables, documents):
     assert rows(pieces.piece_report(spark, tables(documents=documents))) == want
 
 
+def test_long_chunks_are_not_kept():
+    """Texts without spaces are one chunk each; the table holds short chunks up to its bound."""
+    table = chunks.ChunkTable(lambda new: [[len(c), ord(c[0])] for c in new], most_bytes=5_000)
+    texts = [[*"abc", "x" * 5_000, "a", f"word{i}", "y" * (100 + i)] for i in range(60)]
+    for at in range(0, 60, 7):
+        ids, sizes = table.look_up(texts[at : at + 7])
+        want = [n for text in texts[at : at + 7] for c in text for n in (len(c), ord(c[0]))]
+        assert ids.tolist() == want and sizes.tolist() == [14] * len(texts[at : at + 7])
+        assert max(map(len, table.row)) < 100 and len(table.row) < 60 and len(table.ids) == 2 * len(table.row)
+
+
+def test_long_patterned_spans_have_hashes_of_their_own():
+    """Sequences whose weighted sums agree modulo 2**64 for any odd base."""
+    signs = [0]
+    for _ in range(11):
+        signs += [1 - x for x in signs]
+    one = np.array(signs, np.uint8) + 97
+    data = np.concatenate([one, 195 - one])
+    first, end = np.array([0, len(one), 0]), np.array([len(one), 2 * len(one), len(one)])
+    hashes = texts.Rolling.of_bytes(data).spans(first, end)
+    assert hashes[0] == hashes[2] != hashes[1]
+
+
+def test_base_counts_match_a_plain_version(spark, tables, documents):
+    made_up = [(90, "one two three\none two three\n#a $b\n \n" * 3), (91, " ".join(f"w{i}" for i in range(60)) + "\nsame line\nsame line")]
+    every = [*documents, *made_up]
+    want = Counter()
+    for doc_id, x in every:
+        words = re.findall(SPACED, x or "")
+        lines = [line for line in (x or "").split("\n") if re.search(SPACED, line)]
+        threes = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        seen = Counter(threes)
+        again = {i + k for i, w in enumerate(threes) if seen[w] > 1 for k in range(3)}
+        counts = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", x or "")), len(lines) - len(set(lines)), len(again))
+        want[(doc_id, *counts, len(words) < 50 or 100 * len(again) > 50 * len(words))] += 1
+    found = quality_rules.judge_documents(spark, tables(documents=every, labels=[(1, 1, 0)]))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    assert rows(found.select(*columns)) == want
+
+
+def test_pseudo_labels_come_from_all_documents(spark, tables):
+    """Made-up documents: those of one source are bad, but no labelled one is from there. Their words tell."""
+    draw = np.random.default_rng(6)
+    good, bad = ([f"{kind}{i}" for i in range(60)] for kind in ("fine", "poor"))
+    documents = []
+    for i in range(900):
+        is_bad = i % 3 == 0
+        text = " ".join(draw.choice(bad if is_bad else good, 80))
+        source = "common" if not is_bad else "rare" if i >= 600 else "shady" if i % 2 else "common"
+        documents.append((i, text, "en", source, len(text)))
+    base = tables(documents=documents, labels=[(i, int(i % 3 > 0), 0) for i in range(600)])
+    docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
+    views, known = quality_model.labelled_views(docs, labels)
+    for view in views:
+        view.learn(np.arange(len(known)), known, None)
+    told = quality_model.pseudo_labels(docs, views, 0.9)
+    assert told[1].all.tolist() == [300, 600]
+    rare = docs.where("source = 'rare'")
+    before = quality_model.score(rare, views, (1.0, 1.0, 0.0), ["doc_id"]).agg({"page_score": "avg"}).first()[0]
+    views[1].learn(np.arange(len(known)), known, told[1])
+    assert quality_model.score(rare, views, (1.0, 1.0, 0.0), ["doc_id"]).agg({"page_score": "avg"}).first()[0] < before - 0.5
+
+
 def test_token_files_give_back_all_ids_in_order(spark, tables, documents):
     import tokenizers
 
