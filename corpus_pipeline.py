@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept, and its result is
 written before the next begins. ``run`` needs the tables ``documents``, ``labels``
 and ``benchmark`` in one folder; ``TOKENIZER_DIR`` names the folder of tokenizer models.
+
+Documents without a text fail the quality rules. Repeated rows are near copies, so one stays; rows with one id but
+different texts are different documents. Further columns are kept. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -39,8 +42,9 @@ def contamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The documents with their token ids."""
-    return with_ids(docs).select("row.*", "ids", "n_tokens")
+    """The documents with their token ids. Columns of these names that they had before are replaced."""
+    kept = [c for c in docs.columns if c.lower() not in ("ids", "n_tokens")]
+    return with_ids(docs).select(*[f"row.`{c}`" for c in kept], "ids", "n_tokens")
 
 
 STAGES = [
