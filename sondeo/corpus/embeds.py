@@ -68,6 +68,11 @@ def part_texts(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     return whole.unionByName(blocks).unionByName(cut).withColumn("content", trim_unicode("content"))
 
 
+def one_per_slug(pages: DataFrame) -> DataFrame:
+    """The page that an address leads to: the first by path, if several share it."""
+    return pages.groupBy("slug").agg(F.min_by(F.struct("path", "title", "body"), "path").alias("page")).select("slug", "page.*")
+
+
 def fill_embeds(pages: DataFrame, known: DataFrame) -> DataFrame:
     """``slug`` and ``text`` of each page, with embedded notes filled in.
 
@@ -82,7 +87,7 @@ def fill_embeds(pages: DataFrame, known: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     pages = stored(pages.select("path", "slug", "title", trim_unicode("body").alias("body")), "pages")
-    sources = pages.groupBy("slug").agg(F.min_by(F.struct("path", "title", "body"), "path").alias("page")).select("slug", "page.*")
+    sources = one_per_slug(pages)
     texts = pages.select(
         F.struct("path", "slug").alias("root"), F.array().cast("array<int>").alias("at"), F.array().cast("array<string>").alias("chain"),
         "path", F.col("slug").alias("inside"), F.col("body").alias("content"),

@@ -14,7 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondeo.session import checkpoint_root
+from sondeo.session import checkpoint_root, stored, work_dir
+
+# The share of a page's importance that it hands on over its links.
+DAMPING = 0.85
+# Relative error of an importance, and steps between two looks at it.
+IMPORTANCE_ERROR = 1e-5
+IMPORTANCE_STEPS = 4
 
 
 def graph_edges(back: DataFrame, tagged: DataFrame) -> DataFrame:
@@ -67,3 +73,31 @@ def induced_degree(found: DataFrame, edges: DataFrame) -> DataFrame:
     return found.join(degree, "node", "left").select(
         "node", F.col("dist").cast("int").alias("dist"), F.coalesce("grado", F.lit(0).cast("bigint")).alias("grado")
     )
+
+
+def page_importance(pages: DataFrame, back: DataFrame) -> DataFrame:
+    """``slug`` and ``importancia`` of each page: the share of readers on it if they follow a random link with probability ``DAMPING``
+    and otherwise, or where a page has no links, go to any page. ``back``: ``slug``, ``source_slug``.
+
+    Readers who go anywhere reach all pages alike. So it is enough to let each page start with weight 1, hand weights on over links until they settle,
+    and divide by their sum. Every page keeps a weight of at least 1; therefore, once no weight changes by more than e, none is off by more than
+    the share e of itself.
+    """
+    folder = work_dir(pages.sparkSession, "importance")
+    pages = stored(pages.select("slug").distinct(), f"{folder}/pages")
+    links = back.where(F.col("slug") != F.col("source_slug")).select("slug", "source_slug").distinct()
+    given = links.groupBy("source_slug").agg((DAMPING / F.count(F.lit(1))).alias("share"))
+    links = stored(links.join(given, "source_slug"), f"{folder}/links")
+    weights, change, turn = pages.withColumn("weight", F.lit(1 / (1 - DAMPING))), 1.0, 0
+    while change > IMPORTANCE_ERROR:
+        new = weights
+        for _ in range(IMPORTANCE_STEPS):
+            handed = links.join(new.select(F.col("slug").alias("source_slug"), "weight"), "source_slug")
+            handed = handed.select("slug", (F.col("share") * F.col("weight")).alias("weight"))
+            new = pages.withColumn("weight", F.lit(1.0)).unionByName(handed).groupBy("slug").agg(F.sum("weight").alias("weight"))
+        new = stored(new, f"{folder}/weights-{turn}")
+        both = new.join(weights.withColumnRenamed("weight", "before"), "slug")
+        change = both.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
+        weights, turn = new, turn + 1
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select("slug", (F.col("weight") / F.lit(total)).alias("importancia"))

@@ -192,6 +192,23 @@ def quarantine_responses(raw: DataFrame) -> DataFrame:
     return quarantine_layer(validated_responses(raw))
 
 
+def recoverable_responses(raw: DataFrame) -> DataFrame:
+    """Keys whose latest version is in quarantine although an earlier one is valid: that version as a clean row, the
+    newest if there are several, with the reasons (``causa``) against the version that replaced it. Rows without a key are left out.
+
+    All versions are checked before the shuffle, so one aggregate finds both the latest and the best of each key.
+    """
+    order = [*spec.VERSION_ORDER, *[c for c in spec.TIE_BREAK if c in raw.columns]]
+    rows = with_response_key(raw).where(F.col(KEY_COL).isNotNull())
+    checked = validate(rows.withColumns({"_order": F.struct(*order), "_row": version_struct(raw.columns)}))
+    found = checked.groupBy(KEY_COL).agg(
+        F.max_by("_quarantine_reason", "_order").alias("causa"),
+        F.max(F.when(F.col("_quarantine_reason") == "", F.col("_row"))).alias("_valid"),
+    )
+    lost = found.where((F.col("causa") != "") & F.col("_valid").isNotNull())
+    return clean_layer(validate(lost.select(*[F.col(f"_valid.{c}").alias(c) for c in raw.columns], "causa")))
+
+
 def normalize_export(raw: DataFrame) -> DataFrame:
     """Type a drop for export, one output row per input row: text trimmed,
     dates parsed, scores numeric (fractions and out-of-range values kept,

@@ -222,6 +222,20 @@ SELECT valor,
 FROM c"""
 
 
+# All versions of a key are checked here, numbered from the latest.
+_ALL_VERSIONS_CTE = VALIDATED_CTE.replace("_row_no\n  FROM ranked WHERE rn = 1", "_row_no, rn\n  FROM ranked")
+
+RECOVERABLE_RESPONSES = f"""WITH {_ALL_VERSIONS_CTE}
+SELECT CAST(v.fecha_ts AS TIMESTAMP) AS fecha, v.id_respuesta,
+  lower(strip_accents(v.canal)) AS canal, lower(strip_accents(v.producto)) AS producto,
+  v.score_num AS satisfaccion, v.comentario,
+  lower(strip_accents(v.tienda)) AS tienda, lower(strip_accents(v.agente)) AS agente,
+  v.edad, v.ticket, v._source_file, v._ingest_ts, v._batch_id, v._row_no, w.reason AS causa
+FROM validated v JOIN validated w ON v.clave = w.clave AND w.rn = 1 AND w.reason <> ''
+WHERE v.reason = ''
+QUALIFY row_number() OVER (PARTITION BY v.clave ORDER BY v.rn) = 1"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "clean_responses": CLEAN_RESPONSES,
@@ -241,4 +255,5 @@ def reference_sql() -> dict[str, str]:
         "late_responses_by_batch": LATE_RESPONSES_BY_BATCH,
         "category_normalization_map": CATEGORY_NORMALIZATION_MAP,
         "score_parse_audit": SCORE_PARSE_AUDIT,
+        "recoverable_responses": RECOVERABLE_RESPONSES,
     }

@@ -42,10 +42,10 @@ def read_xlsx_drops(spark: SparkSession, base: str) -> DataFrame:
     return xlsx.read_workbooks(files, drops.run_clock(files))
 
 
-def run_survey_batch(files: DataFrame, ingest_ts, out_dir: str) -> dict[str, str]:
-    """Drop folder to every output, under ``out_dir``:
+def run_survey_batch(files: DataFrame, ingest_ts, out_dir: str, books: DataFrame | None = None) -> dict[str, str]:
+    """CSV drops, and workbooks if given, to every output under ``out_dir``:
 
-    - ``audit``: one row per CSV file with its delimiter, header and status;
+    - ``audit``: one row per file with its delimiter, header and status;
     - ``raw``: parsed rows with lineage, partitioned by ``_batch_id``;
     - ``clean`` and ``quarantine``: the two layers (Parquet);
     - ``calidad.xlsx``: nulls per clean column and quarantine reasons;
@@ -57,7 +57,10 @@ def run_survey_batch(files: DataFrame, ingest_ts, out_dir: str) -> dict[str, str
     paths = {k: os.path.join(out_dir, k) for k in ("audit", "raw", "clean", "quarantine", "informe")}
     paths["calidad"] = os.path.join(out_dir, "calidad.xlsx")
 
-    parsed = drops.parse_drop_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = drops.parse_drop_files(files)
+    if books is not None:
+        parsed = parsed.unionByName(xlsx.parse_workbooks(books))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     drops.audit_rows(parsed).write.mode("overwrite").parquet(paths["audit"])
     rows = drops.data_rows(parsed, ingest_ts)
     rows.write.mode("overwrite").partitionBy("_batch_id").parquet(paths["raw"])
@@ -103,6 +106,14 @@ def survey_batch_run(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(paths["clean"])
 
 
+def full_survey_run(spark: SparkSession, base: str) -> DataFrame:
+    """The batch run over CSV drops and survey workbooks together, so that a key's latest version wins wherever it came from."""
+    files, books = _files(spark, base), read_table(spark, base, "drop_workbooks")
+    clock = drops.run_clock(files.select("modification_time").unionByName(books.select("modification_time")))
+    paths = run_survey_batch(files, clock, work_dir(spark, "full-run"), books)
+    return spark.read.parquet(paths["clean"])
+
+
 def _typed(spark: SparkSession, base: str) -> DataFrame:
     return responses.normalize_export(read_table(spark, base, "survey_raw"))
 

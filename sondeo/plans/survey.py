@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeo import spec
-from sondeo.operators import audits, metrics, responses
+from sondeo.operators import audits, drivers, metrics, responses
 from sondeo.session import read_table, work_dir
 from sondeo.sinks.tables import write_table
 
@@ -168,6 +168,16 @@ def comment_word_scores(spark: SparkSession, base: str) -> DataFrame:
     return metrics.comment_word_scores(_clean(spark, base, [*_KPI, "comentario"]))
 
 
+def recoverable_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Good answers that a faulty correction pushed out of the clean layer."""
+    return responses.recoverable_responses(_raw(spark, base))
+
+
+def score_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """What each channel, product, store and agent adds to the score, the other three being equal."""
+    return drivers.score_effects(_clean(spark, base, [*_KPI, *spec.CATEGORY_COLUMNS]))
+
+
 def monthly_trend_revisions(spark: SparkSession, base: str) -> DataFrame:
     """How late responses and corrections changed the monthly trend, run by run."""
     return metrics.monthly_trend_revisions(responses.validate(responses.latest_per_run(_raw(spark, base, _KPI))))

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.corpus import documents, embeds, graph, links, mentions, render, search, site
+from sondeo.corpus import documents, embeds, faults, graph, links, mentions, render, search, site
 from sondeo.functions.slugs import simple_slug
 from sondeo.session import read_table, spread, work_dir
 from sondeo.sinks.site import publish_site
@@ -197,6 +197,19 @@ def unlinked_mentions(spark: SparkSession, base: str) -> DataFrame:
     return mentions.unlinked_mentions(pages, links.backlinks(v.resolved_rows(), published))
 
 
+def publish_check(spark: SparkSession, base: str) -> DataFrame:
+    """What to mend before the site goes out: faults of published documents that readers would meet."""
+    v = load_vault(spark, base)
+    return faults.publish_faults(v.published, v.notes)
+
+
+def note_importance(spark: SparkSession, base: str) -> DataFrame:
+    """How central each published page is, links from central pages counting more."""
+    v = load_vault(spark, base)
+    published = v.published
+    return graph.page_importance(published, links.backlinks(v.resolved_rows(), published))
+
+
 def _graph(v: Vault, seed: str, depth: int) -> tuple[DataFrame, DataFrame]:
     published = v.published
     edges = graph.graph_edges(links.backlinks(v.resolved_rows(), published), published)

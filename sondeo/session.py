@@ -68,3 +68,9 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for job outputs."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/sondeo-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet and read back: its lineage ends there, and a lost executor repeats none of it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,7 @@ PARSED_SCHEMA = (
 STATUS_OK = "ok"
 STATUS_NO_DELIMITER = "sin_separador"
 STATUS_MISSING_COLUMNS = "faltan_columnas"
+STATUS_UNREADABLE = "ilegible"
 _NULL_TOKENS = frozenset(spec.NULL_TOKENS)
 _ROWS_PER_CHUNK = 50_000
 # A last line of our own: a quote left open would swallow it.
@@ -86,24 +87,15 @@ def _value(v: str | None) -> str | None:
     return None if v is None or v in _NULL_TOKENS else v
 
 
-def parse_file(path: str, text: str | None) -> Iterator[pd.DataFrame]:
-    """Audit row, then data rows in chunks, for one CSV file."""
-    delimiter, header, body = sniff(text)
-    missing = [c for c in spec.CANONICAL if c not in header] if delimiter else list(spec.CANONICAL)
-    if delimiter is None:
-        status = STATUS_NO_DELIMITER
-    elif missing:
-        status = STATUS_MISSING_COLUMNS
-    else:
-        status = STATUS_OK
+def file_frames(path: str, status: str, delimiter: str | None, header: list[str], body: list[list], numbers=None) -> Iterator[pd.DataFrame]:
+    """Audit row of one file, then its data rows in chunks if the file is accepted. Records are numbered from 1 unless ``numbers`` are given."""
     audit = {c: None for c in ["_row_no", *ROW_COLUMNS]}
-    audit.update(
-        path=path, _kind="audit", delimiter=delimiter, header=header, missing=missing,
-        n_records=len(body) if delimiter else 0, status=status,
-    )
+    missing = [c for c in spec.CANONICAL if c not in header]
+    audit.update(path=path, _kind="audit", delimiter=delimiter, header=header, missing=missing, n_records=len(body), status=status)
     yield pd.DataFrame([audit])
     if status != STATUS_OK:
         return
+    numbers = numbers or range(1, len(body) + 1)
     positions = {}
     for i, name in enumerate(header):
         positions.setdefault(name, i)
@@ -114,24 +106,32 @@ def parse_file(path: str, text: str | None) -> Iterator[pd.DataFrame]:
             c: [_value(r[i]) if i is not None and i < len(r) else None for r in chunk]
             for c, i in zip(ROW_COLUMNS, idx)
         }
-        frame = pd.DataFrame(data)
-        frame.insert(0, "_row_no", range(start + 1, start + 1 + len(chunk)))
-        frame.insert(0, "status", None)
-        frame.insert(0, "n_records", None)
-        frame.insert(0, "missing", None)
-        frame.insert(0, "header", None)
-        frame.insert(0, "delimiter", None)
-        frame.insert(0, "_kind", "row")
-        frame.insert(0, "path", path)
+        frame = pd.DataFrame(data).assign(
+            path=path, _kind="row", delimiter=None, header=None, missing=None, n_records=None, status=None,
+            _row_no=numbers[start:start + _ROWS_PER_CHUNK],
+        )
         yield frame
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def parse_file(path: str, text: str | None) -> Iterator[pd.DataFrame]:
+    """Audit row, then data rows in chunks, for one CSV file."""
+    delimiter, header, body = sniff(text)
+    complete = all(c in header for c in spec.CANONICAL)
+    status = STATUS_NO_DELIMITER if delimiter is None else STATUS_OK if complete else STATUS_MISSING_COLUMNS
+    return file_frames(path, status, delimiter, header, body)
+
+
+def parse_each(files: DataFrame, parse: Callable[[str, object], Iterator[pd.DataFrame]]) -> DataFrame:
+    """Audit and data rows of every file (``path``, ``content``), tagged by ``_kind``."""
     cols = [f.split(" ")[0] for f in PARSED_SCHEMA.split(", ")]
-    for batch in batches:
-        for path, text in zip(batch["path"], batch["content"]):
-            for frame in parse_file(path, text):
-                yield frame[cols]
+
+    def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                for frame in parse(path, content):
+                    yield frame[cols]
+
+    return spread(files.select("path", "content")).mapInPandas(parse_batches, PARSED_SCHEMA)
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 def parse_drop_files(files: DataFrame) -> DataFrame:
     """Audit and data rows of every CSV file, tagged by ``_kind``."""
-    return spread(csv_files(files).select("path", "content")).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return parse_each(csv_files(files), parse_file)
 
 
 def file_name(path) -> F.Column:

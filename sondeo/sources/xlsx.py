@@ -3,11 +3,11 @@
 Workbooks are read with ``binaryFile`` and decoded inside ``mapInPandas``,
 in parallel across files, with the standard library (zipfile + a streaming
 XML parser). Shared strings, inline strings, rich-text runs, sparse cells,
-booleans, errors and date styles (1900 and 1904 epochs) are handled. Every
-cell becomes text, as the raw layer stores it; date cells are written
-``yyyy-mm-dd`` (with `` HH:MM:SS`` when they carry a time). Headers are
-trimmed and lower-cased, missing canonical columns are null, and the reader
-null tokens become null.
+booleans and date styles (1900 and 1904 epochs) are handled. Every cell
+becomes text, as the raw layer stores it: dates as ``yyyy-mm-dd HH:MM:SS``,
+numbers in their shortest form, errors as null. Headers are trimmed and
+lower-cased, missing canonical columns are null, and the reader null tokens
+become null. A workbook that cannot be read gives an audit row and no data.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo import spec
+from sondeo.sources import drops
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -33,8 +33,6 @@ _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 # Built-in number formats that show dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _DATE_CODE = re.compile(r"(?<![\\\"])[dmyhs]", re.IGNORECASE)
-_ROWS_PER_CHUNK = 50_000
-RAW_SCHEMA = ", ".join(f"{c} string" for c in spec.SURVEY_COLUMNS) + ", _source_file string, _row_no bigint"
 
 
 def _unescape(s: str) -> str:
@@ -89,14 +87,15 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 def _serial_to_text(value: float, epoch1904: bool) -> str:
     base = dt.datetime(1904, 1, 1) if epoch1904 else dt.datetime(1899, 12, 30)
-    stamp = base + dt.timedelta(days=value)
-    stamp = (stamp + dt.timedelta(microseconds=500)).replace(microsecond=0)
-    return stamp.strftime("%Y-%m-%d") if stamp.time() == dt.time(0) else stamp.strftime("%Y-%m-%d %H:%M:%S")
+    if not epoch1904 and value < 60:  # the 1900 calendar counts a 29 February that never was
+        value += 1
+    stamp = base + dt.timedelta(days=value, microseconds=500)
+    return stamp.replace(microsecond=0).isoformat(" ")
 
 
 def _number_text(v: str) -> str:
     x = float(v)
-    return str(int(x)) if x.is_integer() and abs(x) < 1e15 else repr(x)
+    return str(int(x)) if x.is_integer() and abs(x) < 1e16 else repr(x)
 
 
 def read_first_sheet(data: bytes) -> list[list[str | None]]:
@@ -128,14 +127,16 @@ def read_first_sheet(data: bytes) -> list[list[str | None]]:
                     if t == "inlineStr":
                         is_el = c.find(f"{_NS}is")
                         cells[idx] = _unescape(_text_of(is_el)) if is_el is not None else None
-                    elif v is None or v.text is None:
+                    elif v is None or v.text is None or t == "e":
                         cells[idx] = None
                     elif t == "s":
                         cells[idx] = shared[int(v.text)]
                     elif t == "b":
                         cells[idx] = "True" if v.text.strip() == "1" else "False"
-                    elif t in ("str", "e"):
+                    elif t == "str":
                         cells[idx] = _unescape(v.text)
+                    elif t == "d":
+                        cells[idx] = dt.datetime.fromisoformat(v.text).replace(tzinfo=None, microsecond=0).isoformat(" ")
                     elif int(c.get("s") or 0) in dated:
                         cells[idx] = _serial_to_text(float(v.text), epoch1904)
                     else:
@@ -149,37 +150,22 @@ def read_first_sheet(data: bytes) -> list[list[str | None]]:
     return [r + [None] * (width - len(r)) for r in rows]
 
 
-def workbook_rows(name: str, data: bytes) -> Iterator[pd.DataFrame]:
-    """Survey rows of one workbook: header row 1, blank rows skipped."""
-    rows = read_first_sheet(data)
-    if not rows:
-        return
-    header = [(h or "").strip().lower() for h in rows[0]]
-    positions: dict[str, int] = {}
-    for i, h in enumerate(header):
-        positions.setdefault(h, i)
-    idx = [positions.get(c) for c in spec.SURVEY_COLUMNS]
-    body = [r for r in rows[1:] if any(v is not None and v != "" for v in r)]
-    nulls = frozenset(spec.NULL_TOKENS)
-    for start in range(0, len(body), _ROWS_PER_CHUNK):
-        chunk = body[start:start + _ROWS_PER_CHUNK]
-        frame = pd.DataFrame({
-            c: [None if i is None or r[i] is None or r[i] in nulls else r[i] for r in chunk]
-            for c, i in zip(spec.SURVEY_COLUMNS, idx)
-        })
-        frame["_source_file"] = name
-        frame["_row_no"] = range(start + 1, start + 1 + len(chunk))
-        yield frame
-
-
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                rows = list(workbook_rows(posixpath.basename(path), bytes(content)))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError):
-                continue
-            yield from rows
+def parse_workbook(path: str, data: bytes | None) -> Iterator[pd.DataFrame]:
+    """Audit row, then data rows in chunks, for one workbook. Row 1 is the header, blank rows are skipped, and
+    a record's number is its sheet row minus 1."""
+    try:
+        header, *body = read_first_sheet(bytes(data or b"")) or [[]]
+    except Exception:  # files damaged in any way must not stop the others
+        return drops.file_frames(path, drops.STATUS_UNREADABLE, None, [], [])
+    numbers = [i for i, row in enumerate(body, 1) if any(row)]
+    names = [(h or "").strip().lower() for h in header]
+    return drops.file_frames(path, drops.STATUS_OK, None, names, [body[i - 1] for i in numbers], numbers)
+
+
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """Audit and data rows of every workbook, in the form of :func:`sondeo.sources.drops.parse_drop_files`. Excel lock files are left out."""
+    lock_file = drops.file_name(F.col("path")).startswith("~$")
+    return drops.parse_each(files.where(F.col("path").endswith(".xlsx") & ~lock_file), parse_workbook)
 
 
 def read_xlsx_drops(spark: SparkSession, root: str, ingest_ts) -> DataFrame:
@@ -200,14 +186,5 @@ def read_xlsx_drops(spark: SparkSession, root: str, ingest_ts) -> DataFrame:
 
 
 def read_workbooks(files: DataFrame, ingest_ts) -> DataFrame:
-    """The same for workbooks given as rows of ``path`` and ``content``.
-    Files that can't be opened as workbooks are skipped."""
-    files = files.where(F.col("path").endswith(".xlsx") & ~F.regexp_extract("path", r"([^/]*)$", 1).startswith("~$"))
-    rows = files.select("path", "content").mapInPandas(_decode, RAW_SCHEMA)
-    return rows.select(
-        *spec.SURVEY_COLUMNS,
-        "_source_file",
-        F.lit(ingest_ts).cast("timestamp_ntz").alias("_ingest_ts"),
-        F.regexp_replace("_source_file", r"\.[^.]*$", "").alias("_batch_id"),
-        "_row_no",
-    )
+    """The same for workbooks given as rows of ``path`` and ``content``."""
+    return drops.data_rows(parse_workbooks(files), ingest_ts)
