@@ -14,11 +14,13 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sondeo import spec
 from sondeo.operators import metrics, responses
 from sondeo.corpus import search, site
+from sondeo.plans import streams
 from sondeo.plans.streams import merge_run, publish_step, search_stored_index
 from sondeo.plans.vault import Vault, search_fields, site_index_rows
 from sondeo.session import read_table
@@ -227,3 +229,11 @@ def test_affected_tags_and_folders_by_hand(spark, sf001):
         parts = slug.split("/")
         expected |= {("folder", "/".join(parts[:i])) for i in range(1, len(parts))}
     assert got == expected
+
+
+@pytest.mark.parametrize("job", ["apply_note_changes"])
+def test_tables_may_be_folders_of_files(spark, sf001, scratch, job):
+    for name in ("notes", "note_events", "note_history", "survey_raw"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    whole, parts = (getattr(streams, job)(spark, base).selectExpr("to_json(struct(*))") for base in (sf001, scratch))
+    assert _bag(parts) == _bag(whole)
