@@ -65,15 +65,11 @@ def run_note_stream(
     notes: DataFrame,
     source: str,
     state_root: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     steps: Sequence[Step] = (),
 ) -> ChangeLog:
     """Apply every event file available under ``source``. ``steps`` first run on all ``notes``, once, and then on what each micro-batch changes."""
-    sample = spark.read.option("pathGlobFilter", glob).parquet(source) if glob else spark.read.parquet(source)
-    reader = spark.readStream.schema(sample.schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = ChangeLog(spark, f"{state_root.rstrip('/')}/vault")
