@@ -231,7 +231,7 @@ def test_affected_tags_and_folders_by_hand(spark, sf001):
     assert got == expected
 
 
-@pytest.mark.parametrize("job", ["apply_note_changes", "clean_layer_changes", "incremental_search_index", "incremental_site_rebuild", "incremental_survey_ingest"])
+@pytest.mark.parametrize("job", ["apply_note_changes", "clean_layer_changes", "incremental_search_index", "incremental_site_rebuild", "incremental_survey_ingest", "streaming_monthly_trend"])
 def test_tables_may_be_folders_of_files(spark, sf001, scratch, job):
     for name in ("notes", "note_events", "note_history", "survey_raw"):
         read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
