@@ -16,6 +16,9 @@ Then the texts of buckets that verified links don't connect are searched again,
 alike enough share one of their rarest shingles, so only texts that do are compared. So every two texts that
 share a bucket and reach the similarity end up in one class, however large the bucket is.
 
+These pairs settle the classes, but leave out most links within them. Where links are counted, all texts of
+a class are compared with each other, on their exact shingle sets.
+
 Case doesn't count, white space only separates words. A text of one to four words is one
 shingle. Null and empty texts have none: copies of them are one class, linked to nothing else.
 """
@@ -33,7 +36,7 @@ from pyspark.sql import types as T
 
 from sondeo.llm.components import components
 from sondeo.llm.repeats import LAST, keyed
-from sondeo.llm.shingle_links import links_between, shingle_sets, verified
+from sondeo.llm.shingle_links import link_counts, links_between, shingle_sets, verified
 from sondeo.llm.texts import (
     materialize,
     mix,
@@ -166,8 +169,8 @@ def open_texts(texts: DataFrame, links: DataFrame, known: DataFrame) -> DataFram
     return materialize(known.join(waiting.hint("shuffle_hash"), "node"), "open-texts")
 
 
-def near_copy_links(docs: DataFrame) -> DataFrame:
-    """Links between different texts: their hashes ``a`` and ``b``."""
+def near_copy_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links that connect the different texts of each class, as hashes ``a`` and ``b``, and the texts (``node``, ``text``) that may have any."""
     texts = keyed(docs.select("doc_id", "text"))
     signed = signatures(texts).groupBy("print").agg(F.min("rank").alias("rank"), *[F.first(c).alias(c) for c in ("bands", "values")])
     signed = materialize(signed, "signatures")
@@ -176,31 +179,34 @@ def near_copy_links(docs: DataFrame) -> DataFrame:
     ends = [F.col("node").alias("a"), F.col("hub").alias("b")]
     links = materialize(verified(pairs.select(F.col("a").alias("node"), F.col("b").alias("hub")), known, PERCENT), "near-copies").select(*ends)
     more = links_between(open_texts(signed, links, known), PERCENT)
-    return links.unionByName(materialize(more, "near-copies").select(*ends))
+    return links.unionByName(materialize(more, "near-copies").select(*ends)), known
 
 
-def classes(docs: DataFrame) -> DataFrame:
+def classes(docs: DataFrame, count_links: bool = False) -> DataFrame:
     """One row per document: ``rank``, ``print``, ``component`` (a text hash, unique to the class), ``class_id``,
-    ``n_copies`` of its text, and ``n_links``: other copies, and proven links of its text. Within a class, only links that connect it are proven.
+    ``n_copies`` of its text, and, with ``count_links``, ``n_links``: other copies, and all other texts that are alike enough.
 
     A class is named by its smallest id. If it has none, or a larger class has the same, its text hash names it.
     """
-    links = near_copy_links(docs)
-    degree = links.select(F.explode(F.array("a", "b")).alias("print")).groupBy("print").agg(F.count(F.lit(1)).alias("degree"))
-    known = components(links).join(degree, F.col("node") == F.col("print")).select("print", "component", "degree")
+    links, candidates = near_copy_links(docs)
+    known = components(links)
+    if count_links:
+        known = known.join(link_counts(known, candidates, PERCENT), "node")
+    known = known.withColumnRenamed("node", "print")
     rows = materialize(keyed(docs.select("doc_id", "text")).select("rank", "print"), "prints")
     texts = rows.groupBy("print").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n_copies")).join(known, "print", "left")
     texts = materialize(texts.withColumn("component", F.coalesce("component", "print")), "classes")
     sizes = texts.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("n_copies").alias("n")).where(F.col("class_id") < LAST)
     owners = sizes.groupBy("class_id").agg(F.max(F.struct("n", "component")).alias("largest")).select("class_id", "largest.component")
     named = texts.join(owners, "component", "left").withColumn("class_id", F.coalesce("class_id", "component"))
-    n_links = F.col("n_copies") - 1 + F.coalesce("degree", F.lit(0))
-    return rows.join(named.select("print", "component", "class_id", "n_copies", n_links.alias("n_links")), "print")
+    if count_links:
+        named = named.withColumn("n_links", F.col("n_copies") - 1 + F.coalesce("degree", F.lit(0)))
+    return rows.join(named.drop("first", "degree"), "print")
 
 
 def near_copy_report(spark: SparkSession, base: str) -> DataFrame:
     """The class of each document, and its links."""
-    found = classes(read_table(spark, base, "documents"))
+    found = classes(read_table(spark, base, "documents"), count_links=True)
     return found.select(F.nullif("rank", F.lit(LAST)).alias("doc_id"), "class_id", "n_copies", "n_links")
 
 

@@ -2,6 +2,7 @@
 
 ``verified`` compares given pairs. ``links_between`` finds all links between texts that aren't in one component yet,
 without comparing each with each: if two sets are alike enough, they share one of the rarest shingles of both.
+``link_counts`` compares all texts of a component with each other.
 A similarity is a percentage: shared shingles of all shingles that either text has.
 """
 
@@ -15,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sondeo.llm.texts import LOWER, NOT_SPACE, SLICE_BYTES, Rolling, over_texts, packed, slices, word_spans
+from sondeo.llm.texts import LOWER, NOT_SPACE, SLICE_BYTES, Rolling, over_texts, packed, slices, whole_groups, word_spans
 
 SHINGLE_WORDS = 5
 #: Texts compared with one hub in one task.
 HUB_TEXTS = 2_000
+#: Texts of a block. A task compares two blocks at a time, on so many shingles at once.
+BLOCK = 100
+SHINGLES_AT_ONCE = 4_096
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,3 +111,48 @@ def links_between(texts: DataFrame, percent: int) -> DataFrame:
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & near)
     pairs = met.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("hub")).distinct()
     return verified(pairs, texts.select("node", "text"), percent)
+
+
+def shared_shingles(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many shingles every two texts share."""
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    column = np.cumsum(np.concatenate([[False], hashes[1:] != hashes[:-1]])) if len(hashes) else hashes
+    shared = np.zeros((len(starts) - 1, len(starts) - 1))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLES_AT_ONCE):
+        some = slice(*np.searchsorted(column, [first, first + SHINGLES_AT_ONCE]))
+        has = np.zeros((len(shared), min(SHINGLES_AT_ONCE, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[some], column[some] - first] = 1
+        shared += has @ has.T
+    return shared
+
+
+def link_counts(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``degree``: how many other texts of its component each text is linked with.
+
+    ``members``: ``node``, ``component``. Large components are divided into blocks; every two blocks meet in one task.
+    """
+    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    blocks = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    cells = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.select("node", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    keys = ["component", "low", "high"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, keys):
+            cell = np.column_stack([table.column(c).to_numpy() for c in keys])
+            edges = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(1)) + 1), len(cell)]
+            own, degree = table.column("own").to_numpy(), np.zeros(len(cell), np.int64)
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                hashes, starts = shingle_sets(table.column("text").slice(a, b - a).combine_chunks())
+                size, shared = np.diff(starts), shared_shingles(hashes, starts)
+                linked = (shared > 0) & (shared * 100 >= percent * (size[:, None] + size - shared))
+                np.fill_diagonal(linked, False)
+                if cell[a, 1] < cell[a, 2]:
+                    linked &= own[a:b, None] != own[a:b]
+                degree[a:b] = linked.sum(1)
+            yield pa.RecordBatch.from_arrays([table.column("node").combine_chunks(), pa.array(degree)], ["node", "degree"])
+
+    met = cells.join(texts, "node").repartition(*keys).sortWithinPartitions(*keys)
+    return met.mapInArrow(run, "node long, degree long").groupBy("node").agg(F.sum("degree").alias("degree"))

@@ -23,6 +23,7 @@ from sondeo.llm import (
     quality_model,
     quality_rules,
     repeats,
+    shingle_links,
     span_dedup,
     texts,
     token_files,
@@ -194,6 +195,18 @@ def test_texts_just_below_the_similarity_hide_no_link(spark, tables, monkeypatch
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
 
 
+@pytest.mark.parametrize("block", [shingle_links.BLOCK, 7])
+def test_all_links_of_a_class_count(spark, tables, monkeypatch, block):
+    monkeypatch.setattr(shingle_links, "BLOCK", block)
+    texts = [[f"new{at}" if at < 3 * i else f"w{at}" for at in range(150)] for i in range(30)]
+    sets = [{tuple(x[i : i + 5]) for i in range(len(x) - 4)} for x in texts]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert min(want) < max(want)
+    found = near_copies.near_copy_report(spark, tables(documents=[(i, " ".join(x)) for i, x in enumerate([*texts, texts[0]])])).collect()
+    want = [n + (i in (0, 30)) for i, n in enumerate([*want, want[0]])]
+    assert {r.doc_id: r.n_links for r in found} == dict(enumerate(want))
+
+
 def test_posterior_limit_keeps_pairs_at_the_threshold():
     draws = np.random.default_rng(1).binomial(48, 0.8, 100_000)
     assert (draws >= near_copies.least_agreement(48)).mean() > 0.995
