@@ -87,16 +87,17 @@ def page_importance(pages: DataFrame, back: DataFrame) -> DataFrame:
     pages = stored(pages.select("slug").distinct(), f"{folder}/pages")
     links = back.where(F.col("slug") != F.col("source_slug")).select("slug", "source_slug").distinct()
     given = links.groupBy("source_slug").agg((DAMPING / F.count(F.lit(1))).alias("share"))
-    links = stored(links.join(given, "source_slug"), f"{folder}/links")
+    links = stored(links.join(given.hint("shuffle_hash"), "source_slug"), f"{folder}/links")
     weights, change, turn = pages.withColumn("weight", F.lit(1 / (1 - DAMPING))), 1.0, 0
     while change > IMPORTANCE_ERROR:
         new = weights
         for _ in range(IMPORTANCE_STEPS):
-            handed = links.join(new.select(F.col("slug").alias("source_slug"), "weight"), "source_slug")
+            # A broadcast would send all weights through the driver, step after step.
+            handed = links.join(new.select(F.col("slug").alias("source_slug"), "weight").hint("shuffle_hash"), "source_slug")
             handed = handed.select("slug", (F.col("share") * F.col("weight")).alias("weight"))
             new = pages.withColumn("weight", F.lit(1.0)).unionByName(handed).groupBy("slug").agg(F.sum("weight").alias("weight"))
         new = stored(new, f"{folder}/weights-{turn}")
-        both = new.join(weights.withColumnRenamed("weight", "before"), "slug")
+        both = new.join(weights.withColumnRenamed("weight", "before").hint("shuffle_hash"), "slug")
         change = both.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
         weights, turn = new, turn + 1
     total = weights.agg(F.sum("weight")).first()[0]
