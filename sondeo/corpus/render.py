@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeo.corpus.site import anchor_base
+from sondeo.functions.binding import let
 from sondeo.functions.text import col_of
 
 DESCRIPTION_TARGET = 150
@@ -68,20 +69,22 @@ _HEADING_LINE = r"^(#{1,6}) +(.*)$"
 def _section(lines: Column, anchor: Column) -> Column:
     """Lines of the section under the heading whose anchor is ``anchor``, up
     to the next heading of the same or a higher level (as one text)."""
-    depths = F.transform(
-        lines, lambda l: F.when(l.rlike(_HEADING_LINE), F.length(F.regexp_extract(l, _HEADING_LINE, 1))).otherwise(0)
-    )
-    anchors = F.transform(
-        lines, lambda l: F.when(l.rlike(_HEADING_LINE), anchor_base(F.regexp_extract(l, _HEADING_LINE, 2)))
-    )
-    start = F.array_position(anchors, anchor_base(anchor)).cast("int")
-    level = F.element_at(depths, F.greatest(start, F.lit(1)))
-    after = F.filter(
-        F.sequence(start + 1, F.size(lines) + 1),
-        lambda i: (i > F.size(lines)) | ((F.element_at(depths, F.least(i, F.size(lines))) > 0) & (F.element_at(depths, F.least(i, F.size(lines))) <= level)),
-    )
-    end = F.element_at(after, 1)
-    return F.when(start > 0, F.array_join(F.slice(lines, start, end - start), "\n"))
+
+    def heading(line: Column, i: Column) -> Column:
+        title = F.when(line.rlike(_HEADING_LINE), anchor_base(F.regexp_extract(line, _HEADING_LINE, 2)))
+        return F.struct(i.alias("at"), F.length(F.regexp_extract(line, _HEADING_LINE, 1)).alias("depth"), title.alias("anchor"))
+
+    def cut(lines: Column, headings: Column, first: Column) -> Column:
+        later = F.filter(headings, lambda h: (h["at"] > first["at"]) & (h["depth"] <= first["depth"]))
+        end = F.coalesce(F.get(later, F.lit(0))["at"], F.size(lines))
+        return F.when(first.isNotNull(), F.array_join(F.slice(lines, first["at"] + 1, end - first["at"]), "\n"))
+
+    def find(lines: Column, headings: Column) -> Column:
+        first = let(anchor_base(anchor), lambda wanted: F.get(F.filter(headings, lambda h: h["anchor"] == wanted), F.lit(0)))
+        return let(first, lambda h: cut(lines, headings, h))
+
+    # Each step is bound, so that a text is searched for headings once, not once for each of its lines.
+    return let(lines, lambda ls: let(F.filter(F.transform(ls, heading), lambda h: h["depth"] > 0), lambda hs: find(ls, hs)))
 
 
 def resolve_transclusions(resolved_rows: DataFrame, docs_by_slug: DataFrame) -> DataFrame:
@@ -89,7 +92,9 @@ def resolve_transclusions(resolved_rows: DataFrame, docs_by_slug: DataFrame) ->
     'section' or 'unresolved' (missing target, block or heading)."""
     embeds = resolved_rows.where((F.col("kind") == "embed") & (F.col("embed_type") == "note"))
     targets = docs_by_slug.select(F.col("slug").alias("_t_slug"), F.col("body").alias("_t_body"))
-    joined = embeds.join(targets, embeds["target_slug"] == targets["_t_slug"], "left")
+    # A part that many notes embed is cut out of its page once.
+    wanted = embeds.select(F.col("target_slug").alias("_t_slug"), "anchor").distinct()
+    parts = wanted.join(targets, "_t_slug").repartition("_t_slug", "anchor")
     anchor = F.col("anchor")
     is_block = anchor.startswith("^")
     block = F.expr(
@@ -104,11 +109,11 @@ def resolve_transclusions(resolved_rows: DataFrame, docs_by_slug: DataFrame) ->
         .otherwise(section)
     )
     mode = (
-        F.when(content.isNull(), "unresolved")
+        F.when(F.col("content").isNull(), "unresolved")
         .when(anchor.isNull(), "page")
         .when(is_block, "block")
         .otherwise("section")
     )
-    return joined.select(
-        "path", "pos", "target_slug", "anchor", mode.alias("mode"), content.alias("content"),
-    ).drop("_bid")
+    parts = parts.select("_t_slug", F.col("anchor").alias("_t_anchor"), content.alias("content"))
+    joined = embeds.join(parts, (F.col("target_slug") == F.col("_t_slug")) & F.col("anchor").eqNullSafe(F.col("_t_anchor")), "left")
+    return joined.select("path", "pos", "target_slug", "anchor", mode.alias("mode"), "content")

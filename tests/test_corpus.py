@@ -4,6 +4,7 @@ made up), plus slug vectors."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -219,6 +220,20 @@ def test_transclusions(spark):
     ]
 
 
+def test_section_of_a_long_page(spark):
+    """A page is searched for headings once, so the time grows with its lines, not with their square."""
+    from sondeo.corpus import render
+
+    # A made-up page of 20,000 lines, and a note that embeds one section of it.
+    page = "\n".join(f"## S{i}\ntext {i}" for i in range(10_000))
+    notes = spark.createDataFrame([("p.md", page, NOW), ("q.md", "![[p#S7000]]", NOW)], "path string, text string, modified_ts timestamp_ntz")
+    v = Vault(notes, spark.createDataFrame([], "commit_id string, path string, commit_ts timestamp_ntz"))
+    began = time.monotonic()
+    rows = render.resolve_transclusions(v.resolved_rows(), links.parse_text(v.docs)).collect()
+    assert [(r.mode, r.content) for r in rows] == [("section", "## S7000\ntext 7000")]
+    assert time.monotonic() - began < 60
+
+
 def test_descriptions(spark):
     from sondeo.corpus import render
 
