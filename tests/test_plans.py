@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from sondeo.corpus import graph
 from sondeo.plans import survey, vault
 
 
@@ -30,3 +31,12 @@ def test_kpi_scans_are_pruned(spark, sf01):
 def test_tag_listing_limits_per_task(spark, sf01):
     plan = _plan(spark, vault.tag_index(spark, sf01))
     assert len(re.findall(r"WindowGroupLimit", plan)) >= 2
+
+
+def test_importance_steps_broadcast_no_weights(spark, monkeypatch):
+    plans, store = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, path: plans.append(_plan(spark, df)) or store(df, path))
+    pages = spark.createDataFrame([("a",), ("b",), ("c",)], "slug string")
+    found = graph.page_importance(pages, spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "slug string, source_slug string"))
+    assert found.count() == 3
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
