@@ -7,7 +7,7 @@ import re
 import uuid
 
 from sondeo.corpus import graph
-from sondeo.plans import survey, vault
+from sondeo.plans import ingest, survey, vault
 
 
 def _plan(spark, df) -> str:
@@ -40,3 +40,9 @@ def test_importance_steps_broadcast_no_weights(spark, monkeypatch):
     found = graph.page_importance(pages, spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "slug string, source_slug string"))
     assert found.count() == 3
     assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_report_lines_come_from_stored_figures(spark, sf001):
+    lines = ingest.summary_report_markdown(spark, sf001)
+    assert lines.count() > 50
+    assert not any("survey_raw" in file for file in lines.inputFiles())
