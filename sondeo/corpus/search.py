@@ -1,11 +1,12 @@
 """Full-text search over the published vault, as joins.
 
 The index is a postings table ``(slug, field, token, first_pos, n)``. A batch
-of queries is answered at once: query terms are matched to the *vocabulary*
-(distinct tokens per field) by an equi-join on a short prefix plus a
-``startswith`` check, and only the matched tokens are joined to the
-postings. Terms of all queries are a small table that AQE broadcasts when
-its measured size allows; the vocabulary side never has to be.
+of queries is answered at once. The distinct query terms are matched to the
+postings by an equi-join on a short prefix plus a ``startswith`` check; then
+each document knows which terms it holds, and is checked against the queries
+whose first term is among them. Terms and queries are small tables that Spark
+broadcasts when their size allows. Postings then stay where their document is,
+and only each task's best hits of a query are moved.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ def tokens(text) -> Column:
 
 def build_search_index(docs: DataFrame, page: Sequence[str] = ("slug",)) -> DataFrame:
     """Postings of ``docs`` (title, content, all_tags), each with the columns ``page`` that name its document."""
-    fields = docs.select(
+    # Texts are shorter than their postings, so they are moved instead: all postings of a document are made in one place.
+    fields = docs.select(*page, "title", "content", "all_tags").repartition(*page).select(
         *page,
         F.explode(
             F.array(
@@ -78,35 +80,26 @@ def search(index: DataFrame, parsed: DataFrame, doc_tags: DataFrame) -> DataFram
 
     ``doc_tags``: (slug, all_tags) for the tag filter.
     """
-    terms = parsed.select("query_id", "field", "tag_filter", F.size("terms").alias("_n_terms"),
-                          F.posexplode("terms").alias("term_idx", "term"))
-    vocab = index.select("field", "token").distinct()
+    queries = parsed.distinct()
+    terms = queries.select("field", F.explode("terms").alias("term")).distinct()
     # Each token under its prefixes of 1..PREFIX_KEY characters, so a term
     # of any length finds its bucket by equality, and a term of PREFIX_KEY or
     # more characters only meets tokens that share that many characters.
-    vocab_keys = vocab.select(
-        "field", "token",
-        F.explode(F.array_distinct(F.array(*[F.substring("token", 1, i) for i in range(1, PREFIX_KEY + 1)]))).alias("_k"),
-    )
-    matched = terms.join(
-        vocab_keys, (terms["field"] == vocab_keys["field"]) & (_key(terms["term"]) == vocab_keys["_k"]), "inner"
-    ).where(F.col("token").startswith(F.col("term"))).select(
-        terms["query_id"], terms["field"], "tag_filter", "_n_terms", "term_idx", "token"
-    )
-    # A few matched tokens fan out to many postings: spread them first so the
-    # fan-out runs in parallel even when AQE packs them into one partition.
-    matched = matched.repartition("query_id", "field", "token")
-    hits = matched.join(index.select("field", "token", "slug", "first_pos"), ["field", "token"], "inner")
-    per_doc = hits.groupBy("query_id", "field", "slug", "tag_filter", "_n_terms").agg(
-        F.count_distinct("term_idx").alias("_matched"),
-        F.min(F.when(F.col("term_idx") == 0, F.col("first_pos"))).alias("_pos"),
-    ).where(F.col("_matched") == F.col("_n_terms"))
-    # '#tag words' queries keep documents carrying the tag: one left join
-    # (a null filter never matches and is kept as is).
-    tagged = doc_tags.select(F.col("slug").alias("_tslug"), F.explode("all_tags").alias("_tag"))
-    per_doc = per_doc.join(
-        tagged, (per_doc["slug"] == tagged["_tslug"]) & (per_doc["tag_filter"] == tagged["_tag"]), "left"
-    ).where(F.col("tag_filter").isNull() | F.col("_tag").isNotNull()).drop("_tslug", "_tag")
+    prefixes = F.array_distinct(F.array(*[F.substring("token", 1, i) for i in range(1, PREFIX_KEY + 1)]))
+    postings = index.select("slug", "field", "token", "first_pos", F.explode(prefixes).alias("_k"))
+    matched = postings.join(terms.withColumn("_k", _key(F.col("term"))), ["field", "_k"]).where(F.col("token").startswith(F.col("term")))
+    found = matched.groupBy("slug", "field", "term").agg(F.min("first_pos").alias("pos"))
+    found = found.groupBy("slug", "field").agg(F.collect_list(F.struct("term", "pos")).alias("_found"))
+    tags = doc_tags.groupBy("slug").agg(F.flatten(F.collect_list("all_tags")).alias("_tags"))
+    found = found.join(tags, "slug", "left").withColumn("_held", F.col("_found.term"))
+    # A document is a candidate for the queries whose first term it holds; it must hold the others too, and carry
+    # the tag that a '#tag words' query asks for.
+    firsts = found.select("slug", "field", "_tags", "_held", F.inline("_found").alias("_first", "_pos"))
+    candidates = firsts.join(queries.withColumn("_first", F.element_at("terms", 1)), ["field", "_first"])
+    per_doc = candidates.where(
+        F.forall("terms", lambda t: F.array_contains("_held", t))
+        & (F.col("tag_filter").isNull() | F.array_contains("_tags", F.col("tag_filter")))
+    ).select("query_id", "field", "slug", "_pos")
     w = Window.partitionBy("query_id", "field").orderBy("_pos", "slug")
     top = per_doc.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= HITS_PER_FIELD)
     order = F.create_map(*[x for k, v in FIELD_ORDER.items() for x in (F.lit(k), F.lit(v))])

@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from sondeo.corpus import graph
+from sondeo.corpus import graph, search
 from sondeo.plans import ingest, survey, vault
 
 
@@ -46,3 +46,15 @@ def test_report_lines_come_from_stored_figures(spark, sf001):
     lines = ingest.summary_report_markdown(spark, sf001)
     assert lines.count() > 50
     assert not any("survey_raw" in file for file in lines.inputFiles())
+
+
+def test_search_moves_only_the_best_hits(spark):
+    # Words made up for the test: every document matches every query.
+    words = " ".join(f"w{i}" for i in range(20))
+    docs = spark.range(400).selectExpr("concat('p', id) slug", "'t' title", f"'{words}' content", "array('x') all_tags")
+    queries = spark.range(10).selectExpr("id query_id", f"substr('{words}', 3 * id + 1) query")
+    hits = search.search(search.build_search_index(docs), search.parse_queries(queries), docs.select("slug", "all_tags"))
+    assert hits.count() == 80
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", _plan(spark, hits))]
+    assert "slug" in keys and "query_id, field" in keys
+    assert not any("token" in k or {"query_id", "field", "slug"} <= set(k.split(", ")) for k in keys), keys
