@@ -152,10 +152,10 @@ def snippets(hits: DataFrame, parsed: DataFrame, content: DataFrame) -> DataFram
     the words and terms to the hit."""
     content_queries = parsed.where(F.col("field") == "content").select("query_id", "terms")
     base = hits.select("query_id", "slug").join(content_queries, "query_id", "inner")
-    words = F.filter(F.split(trim_unicode("content"), WHITESPACE_RUN), lambda w: w != "")
-    base = base.join(content.select("slug", words.alias("words")), "slug", "inner")
+    base = base.join(content.select("slug", "content"), "slug", "inner")
     # Few rows, much CPU each: spread the hits before the per-row work.
-    base = base.repartition("query_id", "slug")
+    words = F.filter(F.split(trim_unicode("content"), WHITESPACE_RUN), lambda w: w != "")
+    base = base.repartition("query_id", "slug").select("query_id", "slug", "terms", words.alias("words"))
     best = _best_window_start(F.col("words"), F.col("terms"))
     start = F.greatest(best - SNIPPET_WINDOW, F.lit(0))
     out = base.withColumn("_start", start).withColumn("_n", F.size("words"))

@@ -58,3 +58,12 @@ def test_search_moves_only_the_best_hits(spark):
     keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", _plan(spark, hits))]
     assert "slug" in keys and "query_id, field" in keys
     assert not any("token" in k or {"query_id", "field", "slug"} <= set(k.split(", ")) for k in keys), keys
+
+
+def test_snippets_move_texts_as_they_are(spark):
+    content = spark.range(5).selectExpr("concat('p', id) slug", "concat('some words ', id) content")
+    queries = search.parse_queries(spark.range(2).selectExpr("id query_id", "'words' query"))
+    hits = queries.where("field = 'content'").crossJoin(content.select("slug")).select("query_id", "slug")
+    plan = _plan(spark, search.snippets(hits, queries, content))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert any("content" in columns for columns in moved) and not any("words" in columns for columns in moved), moved
