@@ -4,7 +4,8 @@ A drop folder is given as a table of files ``(path, modification_time,
 length, content)``, one row per file with its text (null for workbooks),
 or read from storage with :func:`read_drop_folder`. Each CSV is parsed in
 one task (a file is the unit of parallelism: quoted fields may span lines,
-so a file cannot be split), inside ``mapInPandas``. The delimiter is
+so a file cannot be split). Files are groups of their own, so that a task
+holds one file's text at a time, however many it parses. The delimiter is
 sniffed per file: the first of ``;`` ``,`` tab ``|`` under which the file
 parses into at least two columns and one record, where a record longer than
 the header is an error and a shorter one is padded with nulls. The same pass
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeo import spec
-from sondeo.session import spread
 
 ROW_COLUMNS = spec.SURVEY_COLUMNS
 PARSED_SCHEMA = (
@@ -125,13 +125,13 @@ def parse_each(files: DataFrame, parse: Callable[[str, object], Iterator[pd.Data
     """Audit and data rows of every file (``path``, ``content``), tagged by ``_kind``."""
     cols = [f.split(" ")[0] for f in PARSED_SCHEMA.split(", ")]
 
-    def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 for frame in parse(path, content):
                     yield frame[cols]
 
-    return spread(files.select("path", "content")).mapInPandas(parse_batches, PARSED_SCHEMA)
+    return files.select("path", "content").groupBy("path").applyInPandas(parse_files, PARSED_SCHEMA)
 
 
 def csv_files(files: DataFrame) -> DataFrame:

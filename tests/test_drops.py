@@ -7,6 +7,7 @@ malformed.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,9 @@ def test_read_drop_folder_from_storage(spark, scratch):
 @pytest.mark.parametrize(("text", "delimiter"), [('a;b\n1;"x\ny"\n', ";"), ('a;b\n1;"x\ny\n', None), ('a;b\n1;"x""', None), ('a,b\n1,x"', ",")])
 def test_a_quote_must_be_closed(text, delimiter):
     assert drops.sniff(text)[0] == delimiter
+
+
+def test_each_file_is_parsed_on_its_own(spark, files):
+    drops.parse_drop_files(files).createOrReplaceTempView("parsed_drops")
+    plan = "\n".join(r[0] for r in spark.sql("EXPLAIN SELECT * FROM parsed_drops").collect())
+    assert re.search(r"FlatMapGroupsInPandas \[path#\d+\]", plan), plan
